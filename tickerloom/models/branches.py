@@ -1,0 +1,187 @@
+"""Growing and evaluating one branch of a tree on the bounded set of rows that a task holds."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+# A branch is an array of these, root first. A leaf has ``left`` 0; a right child follows its left.
+NODE = np.dtype([("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("p_action", "<f4")])
+
+# How often a node may draw features that offer no split before it becomes a leaf.
+_ATTEMPTS = 3
+# A row's tag is twice its draws plus its label. The tally of a tag holds Hold draws in the low
+# half of an integer and Action draws in the high half, so one running sum counts both.
+_TAG_BITS, _RANK_BITS = 10, 27
+_TAGS = np.arange(1 << _TAG_BITS)
+_TALLIES = (_TAGS >> 1) << (32 * (_TAGS & 1))
+
+
+class Growth(NamedTuple):
+    """The limits of a branch and the weights of Hold and Action."""
+
+    levels: int
+    min_leaf: int
+    features_per_split: int
+    class_weights: tuple[float, float]
+
+
+class RankedRows:
+    """A task's examples with each value replaced by its rank, shared by all its branches."""
+
+    def __init__(self, values: np.ndarray, labels: np.ndarray) -> None:
+        distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in values.T))
+        self.labels = labels
+        self.ranks = np.column_stack(ranks).astype(np.int32)
+        self._values = np.concatenate(distinct)
+        self._starts = np.cumsum([0, *map(len, distinct)])
+
+    def threshold(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """A value halfway between two ranks that still separates them."""
+        low, high = (self._values[self._starts[feature] + rank] for rank in (below, above))
+        with np.errstate(invalid="ignore"):
+            middle = low / 2 + high / 2
+        return np.where((low <= middle) & (middle < high), middle, low)
+
+
+def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row per list."""
+    cells = lists.combine_chunks().flatten().to_numpy()
+    return cells.reshape(len(lists), len(cells) // max(len(lists), 1))
+
+
+def grow(
+    data: RankedRows, draws: np.ndarray, growth: Growth, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a branch by Gini splits on rows counted ``draws`` times, a whole level at a time.
+
+    Returns the nodes and, per feature, the weighted impurity that its splits removed.
+    """
+    width = data.ranks.shape[1]
+    rows = np.flatnonzero(draws)
+    tags, rows = 2 * draws[rows] + data.labels[rows], rows * width
+    nodes = np.zeros(2 * len(rows) + 1, NODE)
+    tally, size, depth, failures = np.zeros((4, len(nodes)), np.int64)
+    tally[0], size[0], used = _TALLIES[tags].sum(), len(rows), 1
+    decrease = np.zeros(width)
+
+    # Rows point at an entry of ``frontier``, the nodes that may still be split.
+    frontier, slot = np.zeros(1, np.int64), np.zeros(len(rows), np.int64)
+    while True:
+        hold, action = _weights(tally[frontier], growth)
+        is_open = (frontier >= 0) & (hold > 0) & (action > 0) & (failures[frontier] < _ATTEMPTS)
+        is_open &= (size[frontier] >= 2 * growth.min_leaf) & (depth[frontier] < growth.levels)
+        if not is_open.any():
+            break
+        staying = np.flatnonzero(is_open[slot])
+        rows, tags, slot = rows[staying], tags[staying], (is_open.cumsum() - 1)[slot[staying]]
+        frontier = frontier[is_open]
+
+        drawn = rng.random((len(frontier), width)).argsort(axis=1)[:, : growth.features_per_split].T
+        keys = np.stack([data.ranks.take(rows + features[slot]) for features in drawn], dtype=int)
+        keys <<= _TAG_BITS
+        keys |= (slot << (_RANK_BITS + _TAG_BITS)) | tags
+        cut = _best_cuts(keys, tally[frontier], size[frontier], growth)
+        feature = drawn[cut.choice, np.arange(len(frontier))]
+
+        splits = cut.gain > 0
+        parents = frontier[splits]
+        left = used + 2 * np.arange(len(parents))
+        used += 2 * len(parents)
+        nodes["feature"][parents], nodes["left"][parents] = feature[splits], left
+        nodes["threshold"][parents] = data.threshold(
+            feature[splits], cut.below[splits], cut.above[splits]
+        )
+        for total, part in ((tally, cut.tally[splits]), (size, cut.size[splits])):
+            total[left], total[left + 1] = part, total[parents] - part
+        depth[left] = depth[left + 1] = depth[parents] + 1
+        failures[frontier[~splits]] += 1
+        decrease += np.bincount(feature[splits], cut.gain[splits], width)
+
+        limit = np.where(splits, cut.below, 1 << _RANK_BITS)
+        slot = 2 * slot + (data.ranks.take(rows + feature[slot]) > limit[slot])
+        children = np.column_stack([frontier, np.full(len(frontier), -1)])
+        children[splits] = left[:, None] + [0, 1]
+        frontier = children.ravel()
+
+    hold, action = _weights(tally[:used], growth)
+    known = hold + action > 0
+    nodes["p_action"][:used] = np.divide(action, hold + action, out=np.full(used, 0.5), where=known)
+    return nodes[:used], decrease
+
+
+def descend(nodes: np.ndarray, values: np.ndarray, levels: list[int]) -> dict[int, np.ndarray]:
+    """Each row's Action probability in the branch cut off at each of the given levels."""
+    feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
+    threshold, flat = nodes["threshold"].copy(), values.ravel()
+    place = np.zeros(len(values), np.intp)
+    rows, at = np.arange(len(values)), place.copy()
+    results, level = {}, 0
+    for wanted in sorted(set(levels)):
+        while level < wanted and len(rows):
+            moving = np.flatnonzero(left[at])
+            rows, at = rows[moving], at[moving]
+            at = left[at] + (flat[rows * values.shape[1] + feature[at]] > threshold[at])
+            place[rows] = at
+            level += 1
+        results[wanted] = nodes["p_action"][place]
+    return results
+
+
+class _Cuts(NamedTuple):
+    """Per node: which drawn feature to cut, between which ranks, and what goes left."""
+
+    gain: np.ndarray
+    choice: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    tally: np.ndarray
+    size: np.ndarray
+
+
+def _best_cuts(keys: np.ndarray, tally: np.ndarray, size: np.ndarray, growth: Growth) -> _Cuts:
+    """Try every cut of every node. ``keys`` has a row of (node, rank, tag) per drawn feature."""
+    keys.sort(axis=1)
+    starts = size.cumsum() - size
+    left = _TALLIES.take(keys & _TAGS[-1])
+    left[:, starts[1:]] -= tally[:-1]
+    left.cumsum(axis=1, out=left)
+    keys >>= _TAG_BITS
+
+    n_left = np.arange(1, keys.shape[1] + 1) - starts.repeat(size)
+    allowed = np.zeros(keys.shape, bool)
+    np.not_equal(keys[:, 1:], keys[:, :-1], out=allowed[:, :-1])
+    allowed &= (n_left >= growth.min_leaf) & (n_left <= (size - growth.min_leaf).repeat(size))
+
+    # With two classes, a cut removes 2 * total * surplus^2 / (left weight * right weight) of
+    # weighted impurity, surplus being the left side's Action weight beyond its fair share.
+    hold, action = _weights(tally, growth)
+    total = hold + action
+    weight, score = _weights(left, growth)
+    weight += score
+    score -= weight * (action / total).repeat(size)
+    score *= score
+    score *= allowed
+    # The margin keeps rounding from making the right side's weight zero or negative.
+    weight *= (total * np.float32(1.000001)).repeat(size) - weight
+    score /= weight
+
+    best = score.max(axis=0)
+    node_best = np.maximum.reduceat(best, starts)
+    winners = np.flatnonzero(best == node_best.repeat(size))
+    at = winners[winners.searchsorted(starts)]
+    choice = score[:, at].argmax(axis=0)
+    below, above = (keys[choice, i % keys.shape[1]] % (1 << _RANK_BITS) for i in (at, at + 1))
+    return _Cuts(2 * total * node_best, choice, below, above, left[choice, at], n_left[at])
+
+
+def _weights(tally: np.ndarray, growth: Growth) -> tuple[np.ndarray, np.ndarray]:
+    """The Hold and the Action weight in a tally."""
+    counts = tally.astype("<i8", copy=False).view("<i4")
+    hold, action = (
+        np.multiply(counts[..., label::2], weight, dtype=np.float32)
+        for label, weight in enumerate(growth.class_weights)
+    )
+    return hold, action

@@ -1,0 +1,123 @@
+"""The top levels of a forest, which divide the examples into cells that fit one task each."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.models.branches import Growth
+from tickerloom.operators.labels import by_label
+from tickerloom.session import literal_frame
+
+# Leaves per crown. This bounds the only part of a forest that is broadcast.
+MAX_LEAVES = 16_384
+
+_ROWS_PER_PARTITION = 100_000
+
+
+class Leaf(NamedTuple):
+    """A crown's leaf. One that no split could make small enough is dealt into several cells."""
+
+    crown: int
+    leaf: int
+    depth: int
+    first_cell: int
+    n_cells: int
+
+
+@dataclass(frozen=True)
+class Crowns:
+    """Independent top trees. Without a ``model``, each is a bare root."""
+
+    count: int
+    model: RandomForestClassificationModel | None
+    leaves: list[Leaf]
+
+    @classmethod
+    def grow(
+        cls, rows: DataFrame, n_rows: int, count: int, cell_rows: int, growth: Growth, seed: int
+    ) -> tuple[Crowns, np.ndarray]:
+        """Grow crowns on ``(_ticket, _values, label)`` rows; also return each cell's class counts."""
+        model = None
+        if n_rows > cell_rows and growth.levels:
+            model = _fit(rows, n_rows, count, cell_rows, growth, seed)
+        depths = [_leaf_depths(t.toDebugString) for t in model.trees] if model else [[0]] * count
+        by_leaf = _class_counts(cls(count, model, [])._to_leaves(rows), "_crown", "_leaf")
+        leaves, n_cells = [], 0
+        for (crown, leaf), counts in sorted(by_leaf.items()):
+            parts = math.ceil(sum(counts) / cell_rows)
+            leaves.append(Leaf(crown, leaf, depths[crown][leaf], n_cells, parts))
+            n_cells += parts
+        crowns = cls(count, model, leaves)
+        if n_cells == len(leaves):
+            sizes = [by_leaf[leaf.crown, leaf.leaf] for leaf in leaves]
+        else:
+            by_cell = _class_counts(crowns.to_cells(rows, F.col("_ticket")), "cell")
+            sizes = [by_cell.get((cell,), (0, 0)) for cell in range(n_cells)]
+        return crowns, np.array(sizes, dtype=np.int64).reshape(-1, 2)
+
+    def to_cells(self, rows: DataFrame, dealer: Column) -> DataFrame:
+        """Repeat each row per crown with its ``cell``; the hash ``dealer`` picks within a leaf."""
+        table = literal_frame(
+            rows.sparkSession,
+            self.leaves,
+            "_crown int, _leaf int, _depth int, _first_cell int, _n_cells int",
+        )
+        placed = self._to_leaves(rows).join(F.broadcast(table), ["_crown", "_leaf"])
+        cell = F.col("_first_cell") + F.pmod(dealer, "_n_cells").cast("int")
+        return placed.select(*rows.columns, cell.alias("cell"))
+
+    def per_cell(self, field: str) -> np.ndarray:
+        """One field of each cell's leaf, by cell number."""
+        values = np.array([getattr(leaf, field) for leaf in self.leaves], dtype=np.int64)
+        return values.repeat([leaf.n_cells for leaf in self.leaves])
+
+    def _to_leaves(self, rows: DataFrame) -> DataFrame:
+        if self.model is None:
+            placed, leaves = rows, F.array_repeat(F.lit(0), self.count)
+        else:
+            placed = self.model.transform(rows.withColumn("_vector", array_to_vector("_values")))
+            leaves = vector_to_array("_leaves").cast("array<int>")
+        return placed.select(*rows.columns, F.posexplode(leaves).alias("_crown", "_leaf"))
+
+
+def _fit(
+    rows: DataFrame, n_rows: int, count: int, cell_rows: int, growth: Growth, seed: int
+) -> RandomForestClassificationModel:
+    # MLlib draws its samples by partition and sums weights in arrival order. A fixed layout,
+    # and weights that add up without rounding, make it give the same crowns on every run.
+    weights = tuple(round(weight * 256) / 256 for weight in growth.class_weights)
+    laid_out = rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), "_ticket")
+    examples = laid_out.sortWithinPartitions("_ticket").select(
+        "label", array_to_vector("_values").alias("_vector"), by_label(weights).alias("_weight")
+    )
+    return RandomForestClassifier(
+        featuresCol="_vector",
+        weightCol="_weight",
+        leafCol="_leaves",
+        predictionCol="",
+        probabilityCol="",
+        rawPredictionCol="",
+        numTrees=count,
+        maxDepth=growth.levels,
+        minInstancesPerNode=max(growth.min_leaf, cell_rows // 4, n_rows // MAX_LEAVES),
+        featureSubsetStrategy=str(growth.features_per_split),
+        seed=seed,
+    ).fit(examples)
+
+
+def _leaf_depths(description: str) -> list[int]:
+    """Leaf depths in MLlib's leaf order, from the indentation of a printed tree."""
+    return [line.index("Predict") - 2 for line in description.splitlines() if "Predict:" in line]
+
+
+def _class_counts(rows: DataFrame, *by: str) -> dict[tuple[int, ...], tuple[int, int]]:
+    counts = rows.groupBy(*by).agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)"))
+    return {row[:-2]: row[-2:] for row in counts.collect()}
