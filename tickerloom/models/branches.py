@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# A branch is an array of these, root first. A leaf has ``left`` 0; a right child follows its left.
+# A branch is an array of these, root first. A right child follows its left one. A leaf is its
+# own left child and has an infinite threshold, so a row that reaches it stays there.
 NODE = np.dtype([("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("p_action", "<f4")])
 
 # How often a node may draw features that offer no split before it becomes a leaf.
 _ATTEMPTS = 3
-# A row's tag is twice its draws plus its label. The tally of a tag holds Hold draws in the low
-# half of an integer and Action draws in the high half, so one running sum counts both.
-_TAG_BITS, _RANK_BITS = 10, 27
-_TAGS = np.arange(1 << _TAG_BITS)
-_TALLIES = (_TAGS >> 1) << (32 * (_TAGS & 1))
 
 
 class Growth(NamedTuple):
@@ -34,18 +31,34 @@ class RankedRows:
     def __init__(self, values: np.ndarray, labels: np.ndarray) -> None:
         distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in values.T))
         self.labels = labels
-        self.ranks = np.column_stack(ranks).astype(np.int32)
+        self.n_features = len(ranks)
+        self.rank_bits = max(map(len, distinct)).bit_length()
+        self._ranks = np.concatenate(ranks).astype(np.uint32)
         self._values = np.concatenate(distinct)
         self._starts = np.cumsum([0, *map(len, distinct)])
 
+    def ranks(self, rows: np.ndarray, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Each row's rank in the feature that its slot names."""
+        return _take(self._ranks, _take(features * len(self.labels), slots) + rows)
+
     def threshold(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
         """A value halfway between two ranks that still separates them."""
         low, high = (self._values[self._starts[feature] + rank] for rank in (below, above))
-        with np.errstate(invalid="ignore"):
-            middle = low / 2 + high / 2
+        middle = low / 2 + high / 2
         return np.where((low <= middle) & (middle < high), middle, low)
 
 
+class _Cuts(NamedTuple):
+    """Per node: the best feature to cut, between which ranks, and what then goes left."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    tally: np.ndarray
+    size: np.ndarray
+
+
 def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     cells = lists.combine_chunks().flatten().to_numpy()
@@ -55,133 +68,139 @@ def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
 def grow(
     data: RankedRows, draws: np.ndarray, growth: Growth, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a branch by Gini splits on rows counted ``draws`` times, a whole level at a time.
+    """Grow a branch by exact Gini splits on rows counted ``draws`` times, a level at a time.
 
     Returns the nodes and, per feature, the weighted impurity that its splits removed.
     """
-    width = data.ranks.shape[1]
     rows = np.flatnonzero(draws)
-    tags, rows = 2 * draws[rows] + data.labels[rows], rows * width
-    nodes = np.zeros(2 * len(rows) + 1, NODE)
+    tags = (2 * draws[rows] + data.labels[rows]).astype(np.uint32)
+    nodes, used, decrease = np.zeros(2 * len(rows) + 1, NODE), 1, np.zeros(data.n_features)
+    nodes["left"], nodes["threshold"] = np.arange(len(nodes)), np.inf
     tally, size, depth, failures = np.zeros((4, len(nodes)), np.int64)
-    tally[0], size[0], used = _TALLIES[tags].sum(), len(rows), 1
-    decrease = np.zeros(width)
+    tally[0], size[0] = _tallies(tags).sum(), len(rows)
 
-    # Rows point at an entry of ``frontier``, the nodes that may still be split.
-    frontier, slot = np.zeros(1, np.int64), np.zeros(len(rows), np.int64)
+    # ``level`` lists the nodes still being split, and ``slots`` each row's place in that list.
+    level, slots = np.zeros(1, np.intp), np.zeros(len(rows), np.intp)
     while True:
-        hold, action = _weights(tally[frontier], growth)
-        is_open = (frontier >= 0) & (hold > 0) & (action > 0) & (failures[frontier] < _ATTEMPTS)
-        is_open &= (size[frontier] >= 2 * growth.min_leaf) & (depth[frontier] < growth.levels)
-        if not is_open.any():
+        hold, action = _weights(tally[level], growth)
+        is_open = (level >= 0) & (hold > 0) & (action > 0) & (failures[level] < _ATTEMPTS)
+        is_open &= (size[level] >= 2 * growth.min_leaf) & (depth[level] < growth.levels)
+        level, slots = level[is_open], _take(np.where(is_open, is_open.cumsum() - 1, -1), slots)
+        if not len(level):
             break
-        staying = np.flatnonzero(is_open[slot])
-        rows, tags, slot = rows[staying], tags[staying], (is_open.cumsum() - 1)[slot[staying]]
-        frontier = frontier[is_open]
-
-        drawn = rng.random((len(frontier), width)).argsort(axis=1)[:, : growth.features_per_split].T
-        keys = np.stack([data.ranks.take(rows + features[slot]) for features in drawn], dtype=int)
-        keys <<= _TAG_BITS
-        keys |= (slot << (_RANK_BITS + _TAG_BITS)) | tags
-        cut = _best_cuts(keys, tally[frontier], size[frontier], growth)
-        feature = drawn[cut.choice, np.arange(len(frontier))]
-
-        splits = cut.gain > 0
-        parents = frontier[splits]
+        staying = np.flatnonzero(slots >= 0)
+        rows, tags, slots = (_take(column, staying) for column in (rows, tags, slots))
+
+        drawn = rng.random((data.n_features, len(level))).argsort(axis=0)
+        drawn = drawn[: growth.features_per_split]
+        cuts = _best_cuts(data, rows, tags, slots, drawn, tally[level], size[level], growth)
+        splits = cuts.gain > 0
+        made, parents = _Cuts(*(field[splits] for field in cuts)), level[splits]
         left = used + 2 * np.arange(len(parents))
         used += 2 * len(parents)
-        nodes["feature"][parents], nodes["left"][parents] = feature[splits], left
-        nodes["threshold"][parents] = data.threshold(
-            feature[splits], cut.below[splits], cut.above[splits]
-        )
-        for total, part in ((tally, cut.tally[splits]), (size, cut.size[splits])):
-            total[left], total[left + 1] = part, total[parents] - part
+        nodes["feature"][parents], nodes["left"][parents] = made.feature, left
+        nodes["threshold"][parents] = data.threshold(made.feature, made.below, made.above)
+        tally[left], tally[left + 1] = made.tally, tally[parents] - made.tally
+        size[left], size[left + 1] = made.size, size[parents] - made.size
         depth[left] = depth[left + 1] = depth[parents] + 1
-        failures[frontier[~splits]] += 1
-        decrease += np.bincount(feature[splits], cut.gain[splits], width)
+        failures[level[~splits]] += 1
+        decrease += np.bincount(made.feature, made.gain, data.n_features)
 
-        limit = np.where(splits, cut.below, 1 << _RANK_BITS)
-        slot = 2 * slot + (data.ranks.take(rows + feature[slot]) > limit[slot])
-        children = np.column_stack([frontier, np.full(len(frontier), -1)])
+        # A node without a split tries again in the place of its left child.
+        limits = np.where(splits, cuts.below, len(data.labels)).astype(np.uint32)
+        slots = 2 * slots + (data.ranks(rows, cuts.feature, slots) > _take(limits, slots))
+        children = np.column_stack([level, np.full(len(level), -1)])
         children[splits] = left[:, None] + [0, 1]
-        frontier = children.ravel()
+        level = children.ravel()
 
     hold, action = _weights(tally[:used], growth)
-    known = hold + action > 0
-    nodes["p_action"][:used] = np.divide(action, hold + action, out=np.full(used, 0.5), where=known)
+    nodes["p_action"][:used] = action / (hold + action) if size[0] else 0.5
     return nodes[:used], decrease
 
 
-def descend(nodes: np.ndarray, values: np.ndarray, levels: list[int]) -> dict[int, np.ndarray]:
+def descend(nodes: np.ndarray, values: np.ndarray, levels: Iterable[int]) -> dict[int, np.ndarray]:
     """Each row's Action probability in the branch cut off at each of the given levels."""
     feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
-    threshold, flat = nodes["threshold"].copy(), values.ravel()
-    place = np.zeros(len(values), np.intp)
-    rows, at = np.arange(len(values)), place.copy()
+    threshold, cells, width = nodes["threshold"].copy(), values.ravel(), values.shape[1]
+    reached = np.zeros(len(values), np.intp)
+    rows, at = np.arange(len(values)), reached.copy()
     results, level = {}, 0
     for wanted in sorted(set(levels)):
         while level < wanted and len(rows):
-            moving = np.flatnonzero(left[at])
-            rows, at = rows[moving], at[moving]
-            at = left[at] + (flat[rows * values.shape[1] + feature[at]] > threshold[at])
-            place[rows] = at
-            level += 1
-        results[wanted] = nodes["p_action"][place]
+            # Setting aside the rows that have arrived costs as much as a few steps.
+            steps, starts = min(wanted - level, 6), rows * width
+            for _ in range(steps):
+                goes_right = _take(cells, _take(feature, at) + starts) > _take(threshold, at)
+                at = _take(left, at) + goes_right
+            level += steps
+            reached[rows] = at
+            moving = np.flatnonzero(_take(left, at) != at)
+            rows, at = _take(rows, moving), _take(at, moving)
+        results[wanted] = nodes["p_action"][reached]
     return results
 
 
-class _Cuts(NamedTuple):
-    """Per node: which drawn feature to cut, between which ranks, and what goes left."""
-
-    gain: np.ndarray
-    choice: np.ndarray
-    below: np.ndarray
-    above: np.ndarray
-    tally: np.ndarray
-    size: np.ndarray
-
-
-def _best_cuts(keys: np.ndarray, tally: np.ndarray, size: np.ndarray, growth: Growth) -> _Cuts:
-    """Try every cut of every node. ``keys`` has a row of (node, rank, tag) per drawn feature."""
+def _best_cuts(
+    data: RankedRows,
+    rows: np.ndarray,
+    tags: np.ndarray,
+    slots: np.ndarray,
+    drawn: np.ndarray,
+    tally: np.ndarray,
+    size: np.ndarray,
+    growth: Growth,
+) -> _Cuts:
+    """Try every cut of every node in its drawn features, by sorting (slot, rank, tag) keys."""
+    tag_bits = int(tags.max()).bit_length()
+    key_type = np.uint32 if len(size) << data.rank_bits + tag_bits <= 2**32 else np.uint64
+    keys = np.stack([data.ranks(rows, features, slots) for features in drawn], dtype=key_type)
+    keys <<= tag_bits
+    keys |= slots.astype(key_type) << data.rank_bits + tag_bits | tags
     keys.sort(axis=1)
+
     starts = size.cumsum() - size
-    left = _TALLIES.take(keys & _TAGS[-1])
+    left = _take(_tallies(np.arange(2**tag_bits)), (keys & 2**tag_bits - 1).astype(np.intp))
     left[:, starts[1:]] -= tally[:-1]
     left.cumsum(axis=1, out=left)
-    keys >>= _TAG_BITS
-
-    n_left = np.arange(1, keys.shape[1] + 1) - starts.repeat(size)
-    allowed = np.zeros(keys.shape, bool)
-    np.not_equal(keys[:, 1:], keys[:, :-1], out=allowed[:, :-1])
-    allowed &= (n_left >= growth.min_leaf) & (n_left <= (size - growth.min_leaf).repeat(size))
+    keys >>= tag_bits
 
     # With two classes, a cut removes 2 * total * surplus^2 / (left weight * right weight) of
-    # weighted impurity, surplus being the left side's Action weight beyond its fair share.
+    # impurity, surplus being the left side's Action weight beyond its fair share. The margin
+    # keeps rounding from making the right weight zero.
     hold, action = _weights(tally, growth)
     total = hold + action
     weight, score = _weights(left, growth)
     weight += score
     score -= weight * (action / total).repeat(size)
     score *= score
-    score *= allowed
-    # The margin keeps rounding from making the right side's weight zero or negative.
     weight *= (total * np.float32(1.000001)).repeat(size) - weight
     score /= weight
+    score[:, :-1] *= keys[:, 1:] != keys[:, :-1]
 
+    n_left = np.arange(1, len(rows) + 1) - starts.repeat(size)
     best = score.max(axis=0)
+    best *= (n_left >= growth.min_leaf) & (n_left <= (size - growth.min_leaf).repeat(size))
     node_best = np.maximum.reduceat(best, starts)
     winners = np.flatnonzero(best == node_best.repeat(size))
     at = winners[winners.searchsorted(starts)]
     choice = score[:, at].argmax(axis=0)
-    below, above = (keys[choice, i % keys.shape[1]] % (1 << _RANK_BITS) for i in (at, at + 1))
-    return _Cuts(2 * total * node_best, choice, below, above, left[choice, at], n_left[at])
+    below, above = (keys[choice, i % len(rows)].astype(int) % 2**data.rank_bits for i in (at, at + 1))
+    feature = drawn[choice, np.arange(len(size))]
+    return _Cuts(2 * total * node_best, feature, below, above, left[choice, at], n_left[at])
+
 
+def _tallies(tags: np.ndarray) -> np.ndarray:
+    """A tag is twice a row's draws plus its label. Its tally has Hold draws in the low half of
+    an integer and Action draws in the high half, so that one running sum counts both."""
+    return (tags >> 1).astype(np.int64) << 32 * (tags & 1)
 
-def _weights(tally: np.ndarray, growth: Growth) -> tuple[np.ndarray, np.ndarray]:
+
+def _weights(tally: np.ndarray, growth: Growth) -> list[np.ndarray]:
     """The Hold and the Action weight in a tally."""
-    counts = tally.astype("<i8", copy=False).view("<i4")
-    hold, action = (
-        np.multiply(counts[..., label::2], weight, dtype=np.float32)
-        for label, weight in enumerate(growth.class_weights)
-    )
-    return hold, action
+    counts = tally.astype(np.int32), (tally >> 32).astype(np.int32)
+    return [n.astype(np.float32) * np.float32(w) for n, w in zip(counts, growth.class_weights)]
+
+
+def _take(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` without the bounds checks, which would double its cost."""
+    return table.take(places, mode="wrap")

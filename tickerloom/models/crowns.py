@@ -98,7 +98,7 @@ def _fit(
     examples = laid_out.sortWithinPartitions("_ticket").select(
         "label", array_to_vector("_values").alias("_vector"), by_label(weights).alias("_weight")
     )
-    return RandomForestClassifier(
+    estimator = RandomForestClassifier(
         featuresCol="_vector",
         weightCol="_weight",
         leafCol="_leaves",
@@ -107,10 +107,15 @@ def _fit(
         rawPredictionCol="",
         numTrees=count,
         maxDepth=growth.levels,
-        minInstancesPerNode=max(growth.min_leaf, cell_rows // 4, n_rows // MAX_LEAVES),
+        minInstancesPerNode=max(growth.min_leaf, cell_rows // 8, n_rows // MAX_LEAVES),
         featureSubsetStrategy=str(growth.features_per_split),
         seed=seed,
-    ).fit(examples)
+    )
+    examples.persist()
+    try:
+        return estimator.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def _leaf_depths(description: str) -> list[int]:

@@ -23,8 +23,8 @@ from tickerloom.session import literal_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first pass knows nothing of the range, so it uses 64 buckets per power of two.
-_COARSE_BUCKET = "IF(value = 0, 0, signum(value) * (floor(64 * log2(abs(double(value)))) + 70000))"
+# The first pass knows nothing of the range, so each bucket is 1% wider than the last.
+_COARSE_BUCKET = "IF(value < 0, -1, 1) * nvl(floor(100 * ln(abs(double(value)))) + 80000, 0)"
 # Later passes cut one bucket evenly, or by single values once it is small.
 _PARTS = 16_384
 _FINE_BUCKET = f"IF(size <= {_PARTS}, value - low, floor((value - low) / (high - low) * {_PARTS}))"

@@ -8,16 +8,15 @@ is shuffled once, and without hot keys the plan is an ordinary window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sqltext import quoted
+from tickerloom.functions.windows import fading_mean
 from tickerloom.operators.ordering import ascending
 from tickerloom.operators.segments import FIRST_SEGMENT, MIN_STRIDE, SEGMENT, WHOLE, Segments
 
@@ -115,18 +114,18 @@ class Series:
 
         In a ``filled`` column, a null takes the last earlier value. A ``smoothed`` column, of
         doubles without nulls, keeps its first value and continues with
-        ``(1 - alpha) * previous + alpha * value``. Only smoothing runs Python code.
+        ``(1 - alpha) * previous + alpha * value``.
         """
         if not 0 < alpha <= 1:
             raise ValueError(f"alpha must lie in (0, 1], not {alpha}")
-        frame = self._filled(self.frame, filled)
+        frame = self._within_segments(self.frame, filled, smoothed, alpha)
         if self.segments:
             frame = frame.join(F.broadcast(self._carries(filled, smoothed, alpha)), SEGMENT, "left")
             frame = frame.withColumns(
                 {name: F.coalesce(name, _carry(name)) for name in filled}
-                | {name: _resumed(name, F.col(_carry(name)), alpha) for name in smoothed}
-            ).drop(*map(_carry, (*filled, *smoothed)))
-        return replace(self, frame=self._smoothed(frame, smoothed, alpha).drop("_row"))
+                | {n: _plus_faded(F.col(n), F.col(_carry(n)), F.col("_fade")) for n in smoothed}
+            )
+        return replace(self, frame=frame.drop("_row", "_fade", *map(_carry, (*filled, *smoothed))))
 
     def _groups(self) -> list[str]:
         return [self.key, SEGMENT] if self.segments else [self.key]
@@ -167,34 +166,41 @@ class Series:
             F.lead("_head").over(_along_segments()).alias("_after"),
         )
 
+    def _within_segments(
+        self, frame: DataFrame, filled: Sequence[str], smoothed: Sequence[str], alpha: float
+    ) -> DataFrame:
+        """The running values if later segments began from nothing, and how much a past would fade."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        row = F.row_number().over(so_far)
+        fade = F.pow(F.lit(1 - alpha), row)
+        begins = F.expr(f"{SEGMENT} = {FIRST_SEGMENT}" if self.segments else "true")
+        columns = {name: F.last(name, ignorenulls=True).over(so_far) for name in filled}
+        for name in smoothed:
+            mean = fading_mean(name, alpha).over(so_far)
+            start = F.when(begins, F.first(name).over(so_far)).otherwise(0.0)
+            has_moved = F.bool_or(F.col(name) != 0).over(so_far)
+            columns[name] = _not_faded_out(mean + fade * (start - mean), has_moved)
+        return frame.withColumns(columns | {"_row": row, "_fade": fade})
+
     def _carries(self, filled: Sequence[str], smoothed: Sequence[str], alpha: float) -> DataFrame:
         """Per segment: the running values at the end of the segment before it."""
         names = (*filled, *smoothed)
-        alone = self._filled(self._split_rows(names), filled)
-        alone = alone.withColumns({name: _resumed(name, F.lit(0.0), alpha) for name in smoothed})
         ends = (
-            self._smoothed(alone, smoothed, alpha)
+            self._within_segments(self._split_rows(names), filled, smoothed, alpha)
             .groupBy(FIRST_SEGMENT, SEGMENT)
-            .agg(F.max("_row").alias("_size"), *(F.max_by(n, "_row").alias(n) for n in names))
-        )
-        if smoothed:
-            ends = ends.groupBy(FIRST_SEGMENT).applyInArrow(_chainer(smoothed, alpha), ends.schema)
-        before = _along_segments().rowsBetween(Window.unboundedPreceding, -1)
-        return ends.select(
-            SEGMENT, *(F.last(n, ignorenulls=True).over(before).alias(_carry(n)) for n in names)
+            .agg(F.min("_fade").alias("_fade"), *(F.max_by(n, "_row").alias(n) for n in names))
         )
-
-    def _filled(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
-        window = self._window()
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        columns = {name: F.last(name, ignorenulls=True).over(so_far) for name in names}
-        return frame.withColumns(columns | {"_row": F.row_number().over(window)})
-
-    def _smoothed(self, frame: DataFrame, names: Sequence[str], alpha: float) -> DataFrame:
-        if not names:
-            return frame
-        in_order = frame.sortWithinPartitions(*self._groups(), *ascending(self.order))
-        return in_order.mapInArrow(_smoother(names, alpha), frame.schema)
+        earlier = _along_segments().rowsBetween(Window.unboundedPreceding, -1)
+        carries = {name: F.last(name, ignorenulls=True).over(earlier) for name in filled}
+        # Segments further back than this have faded below the range of a double.
+        recent = _along_segments().rowsBetween(-math.ceil(1500 / alpha / MIN_STRIDE), -1)
+        for name in smoothed:
+            carries[name] = F.aggregate(
+                F.collect_list(F.struct(F.col(name).alias("own"), "_fade")).over(recent),
+                F.lit(0.0),
+                lambda past, end: _plus_faded(end["own"], past, end["_fade"]),
+            )
+        return ends.select(SEGMENT, *(carry.alias(_carry(n)) for n, carry in carries.items()))
 
 
 def _carry(name: str) -> str:
@@ -205,45 +211,11 @@ def _along_segments() -> WindowSpec:
     return Window.partitionBy(FIRST_SEGMENT).orderBy(SEGMENT)
 
 
-def _resumed(name: str, previous: Column, alpha: float) -> Column:
-    """The column, with the smoothing step already taken on the first row of a later segment."""
-    resumes = F.expr(f"_row = 1 AND {SEGMENT} != {FIRST_SEGMENT}")
-    return F.when(resumes, (1 - alpha) * previous + alpha * F.col(name)).otherwise(F.col(name))
-
-
-def _smoother(
-    names: Sequence[str], alpha: float
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Smooth a sorted partition batch by batch, starting afresh wherever ``_row`` is 1."""
-
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = np.zeros(len(names))
-        for batch in batches:
-            values = np.vstack([state, np.column_stack([batch[name] for name in names])])
-            runs = np.cumsum(np.append(False, batch["_row"].to_numpy() == 1))
-            means = pd.DataFrame(values).groupby(runs).ewm(alpha=alpha, adjust=False).mean()
-            state = means.to_numpy()[-1]
-            results = dict(zip(names, means.to_numpy()[1:].T))
-            columns = [results.get(name, batch[name]) for name in batch.schema.names]
-            yield pa.record_batch(columns, schema=batch.schema)
-
-    return smooth
-
-
-def _chainer(names: Sequence[str], alpha: float) -> Callable[[pa.Table], pa.Table]:
-    """Add to each segment's final smoothed value what is left of the segments before it."""
-
-    def chain(ends: pa.Table) -> pa.Table:
-        ends = ends.sort_by(SEGMENT)
-        decays = (1 - alpha) ** ends["_size"].to_numpy().astype(float)
-        for name in names:
-            totals = ends[name].to_pylist()
-            for index in range(1, len(totals)):
-                total = totals[index] + decays[index] * totals[index - 1]
-                # Step by step, a slowly fading value stops at the smallest double, not at zero.
-                faded = total == 0 and totals[index - 1] != 0
-                totals[index] = np.nextafter(0, totals[index - 1]) if faded else total
-            ends = ends.set_column(ends.column_names.index(name), ends.field(name), [totals])
-        return ends
-
-    return chain
+def _plus_faded(own: Column, past: Column, fade: Column) -> Column:
+    """A segment's own smoothed value plus what remains of the value before it, if any."""
+    return _not_faded_out(own + F.coalesce(fade * past, F.lit(0.0)), past != 0)
+
+
+def _not_faded_out(value: Column, has_moved: Column) -> Column:
+    """Fading never quite reaches zero, so an underflow must not look like 'never moved'."""
+    return F.when((value == 0) & has_moved, math.ulp(0)).otherwise(value)

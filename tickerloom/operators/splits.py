@@ -138,5 +138,5 @@ def _split(examples: DataFrame, ids: Sequence[str], holdout: Holdout, stratum: C
     )
     held_out = F.lit(False)
     for (value, _), last in last_numbers.items():
-        held_out |= (stratum == value) & (number <= last)
+        held_out |= stratum.isin(value) & (number <= last)
     return examples.withColumn("split", F.when(held_out, "test").otherwise("train"))

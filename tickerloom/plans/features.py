@@ -9,16 +9,18 @@ per price, and use only what was known on its date.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import relative_change
-from tickerloom.operators.cleaning import impute_median
+from tickerloom.operators.cleaning import fill_numbers
 from tickerloom.operators.indicators import WINDOW, mean_and_deviation, with_indicators
 from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.labels import LabelRule
 from tickerloom.operators.ordering import latest_rows, sort_rows
+from tickerloom.operators.quantiles import exact_medians
 from tickerloom.operators.series import Series
 from tickerloom.plans.cleaning import Market, read_cleaned
 from tickerloom.plans.companies import (
@@ -34,8 +36,10 @@ from tickerloom.schemas import (
     LOGISTIC_INDICATORS,
     MERGED_IDS,
     REPORT_FEATURES,
+    REPORT_MEASURES,
     RISK_FEATURES,
 )
+from tickerloom.session import concurrently
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import Table
 
@@ -95,11 +99,14 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     A report joins only the price dated at its period's end. The many gaps this leaves, and
     those of unrated symbols, are filled with medians.
     """
-    reports = keyed_reports(cleaned["fundamentals"]).dropna(subset=["period_ending"])
-    midnight = F.col("period_ending").cast("timestamp_ntz").alias("date")
-    reports = reports.withColumn("_day", F.struct("symbol", midnight))
+    # Few prices have a report, so its measures travel as one mostly null struct.
+    reports = keyed_reports(cleaned["fundamentals"]).where("period_ending IS NOT NULL").select(
+        F.expr("struct(symbol, CAST(period_ending AS timestamp_ntz) AS date) AS _day"),
+        "report_id",
+        F.struct(*REPORT_MEASURES).alias("report"),
+    )
     prices = cleaned["prices"].withColumn("_day", F.struct("symbol", "date"))
-    prices = lookup_join(prices, reports.drop("symbol", "period_ending"), "_day").drop("_day")
+    prices = lookup_join(prices, reports, "_day").drop("_day")
 
     ratings = keyed_ratings(cleaned["esg_ratings"], RISK_FEATURES)
     series = Series.of(prices, "symbol", (*PRICE_ORDER, "report_id"), joined=ratings)
@@ -109,8 +116,16 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     indicators = dict(zip(LOGISTIC_INDICATORS, returns + mean_and_deviation(["close", *lags])))
     examples = rule.apply(rows).fillna({"label": 0}).withColumns(indicators)
     examples = examples.dropna(subset=LOGISTIC_INDICATORS)
-    examples = materialize(examples.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label"))
-    return impute_median(examples, LOGISTIC_FEATURES)
+
+    dense = [name for name in LOGISTIC_FEATURES if name not in REPORT_MEASURES]
+    examples = materialize(examples.select(*ROW_KEYS, *dense, "report.*", "label"))
+    reported = examples.where("report_id IS NOT NULL")
+    dense_medians, report_medians = concurrently(
+        examples.sparkSession,
+        [partial(exact_medians, examples, dense), partial(exact_medians, reported, REPORT_MEASURES)],
+    )
+    filled = fill_numbers(examples, dense_medians | report_medians)
+    return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label")
 
 
 def store_features(features: DataFrame, path: str) -> DataFrame:

@@ -26,6 +26,9 @@ class Location:
         matches = self._system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
     def signature(self) -> list[int]:
         """File count, total size and modification time: enough to notice changed input."""
         content = self._system.getContentSummary(self._path)

@@ -20,8 +20,10 @@ from tickerloom.operators.ordering import latest_rows
 from tickerloom.sources.csv_files import read_csv, write_csv
 from tickerloom.sources.filesystem import Location
 
-# Upserts are folded into the main data once this many have piled up.
+# Upserts are folded into the main data once they outweigh it, or once this many have piled up.
 MAX_PATCHES = 16
+# The column that tells versions of a row apart: 0 in the main data, then rising.
+PATCH = "_patch"
 
 
 class Versions:
@@ -88,6 +90,12 @@ class Table:
         """The current rows. Later writes do not change the returned frame."""
         return self._rows(self._versions.required())
 
+    def read_versions(self) -> DataFrame:
+        """Every stored version of every row, for a reader that picks the newest on its way."""
+        manifest = self._versions.required()
+        main = self._scan(manifest, manifest["parts"]).withColumn(PATCH, F.lit(0))
+        return main.unionByName(self._patches(manifest)) if manifest["patches"] else main
+
     def replace(
         self, rows: DataFrame, file_format: str = "parquet", batch: Batch | None = None
     ) -> Table:
@@ -104,7 +112,8 @@ class Table:
         if _applied(manifest, batch):
             return
         if manifest:
-            changes = {"parts": [*manifest["parts"], self._write_like(rows, manifest)]}
+            part = self._write(self._like(rows, manifest), manifest["format"])
+            changes = {"parts": [*manifest["parts"], part]}
         else:
             changes = self._whole(rows, "parquet")
         self._versions.publish(manifest, **changes, batches=_noting(manifest, batch))
@@ -118,9 +127,10 @@ class Table:
         if _applied(manifest, batch):
             return
         if manifest:
-            patches = [*manifest["patches"], self._write_like(rows, manifest)]
+            patch = self._like(rows, manifest).withColumn(PATCH, F.lit(manifest["version"]))
+            patches = [*manifest["patches"], self._write(patch, "parquet")]
             changes = {"patches": patches, "key": list(key)}
-            if len(patches) >= MAX_PATCHES:
+            if len(patches) >= MAX_PATCHES or self._size(patches) > self._size(manifest["parts"]):
                 changes = self._whole(self._rows(manifest | changes), manifest["format"])
         else:
             changes = self._whole(rows, "parquet")
@@ -134,9 +144,11 @@ class Table:
             "patches": [],
         }
 
-    def _write_like(self, rows: DataFrame, manifest: dict[str, Any]) -> str:
-        schema = StructType.fromJson(manifest["schema"])
-        return self._write(conform(rows, schema, self.path), manifest["format"])
+    def _like(self, rows: DataFrame, manifest: dict[str, Any]) -> DataFrame:
+        return conform(rows, StructType.fromJson(manifest["schema"]), self.path)
+
+    def _size(self, parts: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.path}/{part}").size() for part in parts)
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         part = Versions.new_part()
@@ -155,17 +167,18 @@ class Table:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _patches(self, manifest: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add(PATCH, "integer")
+        paths = [f"{self.path}/{part}" for part in manifest["patches"]]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _rows(self, manifest: dict[str, Any]) -> DataFrame:
         main = self._scan(manifest, manifest["parts"])
-        patches = manifest["patches"]
-        if not patches:
+        if not manifest["patches"]:
             return main
-        key = manifest["key"]
-        patched = self._scan(manifest, patches)
-        part = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        numbered = patched.withColumn("_patch", F.array_position(F.lit(patches), part))
-        newest = latest_rows(numbered, key, ["_patch"]).drop("_patch")
-        return newest.unionByName(main.join(patched.select(*key), key, "left_anti"))
+        key, patches = manifest["key"], self._patches(manifest)
+        newest = latest_rows(patches, key, [PATCH]).drop(PATCH)
+        return newest.unionByName(main.join(patches.select(*key), key, "left_anti"))
 
 
 def _applied(manifest: dict[str, Any], batch: Batch | None) -> bool:

@@ -73,6 +73,6 @@ def track_labels(
 
     def apply(changes: DataFrame, batch: Batch) -> None:
         history.merge(changes, batch)
-        labels.restate(history.bars.read(), changes, batch)
+        labels.restate(history.bars, changes, batch)
 
     return start(updates, apply, output_dir, every)
