@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.made_up import write_market
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS, build_session
 
 _AT_SCALE = {
@@ -19,6 +20,8 @@ def spark():
     options = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Tests run many small plans, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -32,6 +35,14 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    """A folder of small made-up source tables with a hot symbol and every kind of dirt."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_market(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Split every key of over 80 rows, and broadcast no table that grows with the data."""

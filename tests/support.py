@@ -1,5 +1,7 @@
 """Comparing results, and running SQL over a folder of source tables."""
 
+import contextlib
+import io
 import math
 import os
 
@@ -57,3 +59,10 @@ def assert_matches_sql(frame, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(records(frame), expected.to_pylist())
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
