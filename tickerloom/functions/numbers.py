@@ -7,15 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.sqltext import quoted
+from tickerloom.functions.sqltext import double, is_finite, quoted
 
-# An ASCII decimal with optional sign, point, exponent and outer spaces.
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# An ASCII decimal with optional sign, point and exponent.
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def finite(name: str) -> Column:
-    """The column with NaN and both infinities replaced by null."""
-    return F.expr(f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
+def finite(name: str, otherwise: float | None = None) -> Column:
+    """The column with null, NaN and both infinities replaced by ``otherwise``."""
+    return F.expr(f"IF({is_finite(name)}, {quoted(name)}, {double(otherwise)})")
 
 
 def with_finite(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -23,12 +23,14 @@ def with_finite(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in names})
 
 
-def parse_decimal(text: Column) -> Column:
-    """Read a plain decimal, or give null; one too large for a double comes back infinite.
+def parse_decimal(text: Column, padding: str = " ") -> Column:
+    """Read a plain decimal between any ``padding`` characters, or give null.
 
-    A bare cast would also accept ``1.5d``, ``0x1p3`` and ``nan``.
+    A bare cast would also accept ``1.5d``, ``0x1p3`` and ``nan``. A number too large for a
+    double comes back infinite.
     """
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    pattern = rf"\A[{padding}]*+({_DECIMAL})[{padding}]*+\z"
+    return F.regexp_extract(text, pattern, 1).try_cast("double")
 
 
 def safe_ratio(dividend: Column | str, divisor: Column | str) -> Column:

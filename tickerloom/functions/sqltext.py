@@ -15,3 +15,8 @@ def quoted(name: str) -> str:
 def double(value: float | None) -> str:
     """Write a double so that it is read back bit for bit."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def is_finite(name: str) -> str:
+    """Test a column for a real number. Spark sorts NaN above infinity, so NaN fails too."""
+    return f"abs({quoted(name)}) < double('inf')"

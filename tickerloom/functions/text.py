@@ -24,8 +24,7 @@ def strip(text: Column | str) -> Column:
 
 def normalize_ticker(text: Column | str) -> Column:
     """A typed ticker as a symbol: stripped and upper-cased, null if nothing remains."""
-    stripped = strip(text)
-    return F.when(stripped != "", F.upper(stripped))
+    return F.nullif(F.upper(strip(text)), F.lit(""))
 
 
 def label_text(label: Column) -> Column:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A branch is an array of these, root first. A right child follows its left one. A leaf is its
 # own left child and has an infinite threshold, so a row that reaches it stays there.

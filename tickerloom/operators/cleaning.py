@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import with_finite
-from tickerloom.functions.sqltext import double, quoted
+from tickerloom.functions.numbers import finite, with_finite
+from tickerloom.functions.sqltext import double, is_finite, quoted
 from tickerloom.operators.columns import stack_numbers
 from tickerloom.operators.quantiles import exact_medians
 from tickerloom.session import concurrently, literal_frame
@@ -104,11 +104,11 @@ def fill_numbers(
     rows: DataFrame, values: Mapping[str, float | None], count_as: str | None = None
 ) -> DataFrame:
     """Fill each named column's gaps with its value; ``count_as`` adds the fills per row."""
-    fills = {name: value for name, value in values.items() if value is not None}
-    columns = {n: F.expr(f"coalesce({quoted(n)}, {double(value)})") for n, value in fills.items()}
+    columns = {name: finite(name, otherwise=value) for name, value in values.items()}
     if count_as:
-        columns[count_as] = F.expr("0" + "".join(f" + int(isnull({quoted(n)}))" for n in fills))
-    return with_finite(rows, values).withColumns(columns)
+        gaps = (f"IF({is_finite(n)}, 0, 1)" for n, value in values.items() if value is not None)
+        columns[count_as] = F.expr(" + ".join(gaps) or "0")
+    return rows.withColumns(columns)
 
 
 def fill_text(rows: DataFrame, values: Mapping[str, str | None]) -> DataFrame:
@@ -123,7 +123,11 @@ def z_scores(moments: Mapping[str, Moments]) -> dict[str, Column]:
 
 def is_outlier(moments: Mapping[str, Moments], z_limit: float = Z_LIMIT) -> Column:
     """Whether any column lies ``z_limit`` or more deviations out. Constant ones reject nothing."""
-    tests = [f"abs({_z_score(n, m)}) >= {double(z_limit)}" for n, m in moments.items() if m.sd]
+    tests = (
+        f"abs({quoted(name)} - {double(column.mean)}) >= {double(z_limit * column.sd)}"
+        for name, column in moments.items()
+        if column.sd
+    )
     return F.expr(" OR ".join(tests) or "false")
 
 

@@ -47,7 +47,7 @@ def transform_series(
 
     def calculate(group: pa.Table) -> pa.Table:
         series = group.sort_by(in_order)
-        results = calculation(series.select(inputs).to_pandas())
+        results = calculation(series.select(inputs).to_pandas(use_threads=False))
         if len(results) != len(series):
             raise ValueError(f"the calculation turned {len(series)} rows into {len(results)}")
         extended = series.select(inputs)

@@ -77,7 +77,7 @@ class Segments:
         lasts = {value: span[-1] for value, span in self.spans.items()}
         other = tag_keys(self._with_first(other), self.key, lasts, "_last_segment", WHOLE)
         every = F.explode(F.sequence(FIRST_SEGMENT, "_last_segment"))
-        return other.withColumn(SEGMENT, every).drop(FIRST_SEGMENT, "_last_segment")
+        return other.withColumn(SEGMENT, every).drop("_last_segment")
 
     def _with_first(self, rows: DataFrame) -> DataFrame:
         firsts = {value: span.start for value, span in self.spans.items()}
@@ -90,13 +90,7 @@ def with_positions(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFr
     Rows are numbered within segments and shifted by the sizes of earlier segments, so no task
     sees more than one segment at a time. ``n_rows`` only serves to size the segments.
     """
-    spark = rows.sparkSession
-    size = min(setting(spark, SEGMENT_ROWS), n_rows // spark.sparkContext.defaultParallelism)
-    gap = _sampling_gaps([HotKey(None, n_rows, n_rows)], size, MIN_STRIDE)[None]
-    remainder = F.pmod(F.xxhash64(*order), F.lit(gap))
-    cuts, points = _cuts(rows.select(*order).where(remainder == 0), remainder, order, MIN_STRIDE)
-    rows = _bisect(rows.withColumn(SEGMENT, F.lit(0)), _sort_key(order), cuts, len(points))
-
+    rows, _ = _in_ranges(rows, order, rows, n_rows)
     sizes = dict(sorted(rows.groupBy(SEGMENT).count().collect()))
     offsets = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     within = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*ascending(order))) - 1
@@ -104,6 +98,30 @@ def with_positions(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFr
     return rows.withColumn("position", F.expr("position + _offset")).drop(SEGMENT, "_offset")
 
 
+def sort_like(rows: DataFrame, order: Sequence[str], guide: DataFrame) -> DataFrame:
+    """Sort a table that is costly to compute, taking the range boundaries from a cheap one.
+
+    ``orderBy`` computes its input twice, the first time only to sample it. ``guide`` has leading
+    columns of ``order``, distributed about as in ``rows``.
+    """
+    ranged, n_ranges = _in_ranges(rows, guide.columns, guide, guide.count())
+    parts = ranged.repartitionById(n_ranges, SEGMENT).drop(SEGMENT)
+    return parts.sortWithinPartitions(*ascending(order))
+
+
+def _in_ranges(
+    rows: DataFrame, order: Sequence[str], guide: DataFrame, n_rows: int
+) -> tuple[DataFrame, int]:
+    """Cut a whole table into segments that each hold an equal part of the guide's rows."""
+    spark = rows.sparkSession
+    size = min(5 * setting(spark, SEGMENT_ROWS), n_rows // spark.sparkContext.defaultParallelism)
+    gap = _sampling_gaps([HotKey(None, n_rows, n_rows)], size, MIN_STRIDE)[None]
+    remainder = F.pmod(F.xxhash64(*order), F.lit(gap))
+    cuts, points = _cuts(guide.select(*order).where(remainder == 0), remainder, order, MIN_STRIDE)
+    ranged = _bisect(rows.withColumn(SEGMENT, F.lit(0)), _sort_key(order), cuts, len(points))
+    return ranged, max(len(points), 1)
+
+
 def _sampling_gaps(keys: Sequence[HotKey], segment_rows: int, stride: int) -> dict[Any, int]:
     """Per key, sample one row in this many to get ``stride`` samples per segment."""
     load_per_sample = max(segment_rows / stride, sum(key.load for key in keys) / SAMPLE_ROWS)

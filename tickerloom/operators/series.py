@@ -19,6 +19,7 @@ from tickerloom.functions.sqltext import quoted
 from tickerloom.functions.windows import fading_mean
 from tickerloom.operators.ordering import ascending
 from tickerloom.operators.segments import FIRST_SEGMENT, MIN_STRIDE, SEGMENT, WHOLE, Segments
+from tickerloom.sources.scratch import materialize
 
 # The name of a column and a distance in rows.
 Offset = tuple[str, int]
@@ -98,7 +99,7 @@ class Series:
         }
         frame = (
             self.frame.withColumns(near | {"_row": F.row_number().over(window)})
-            .join(F.broadcast(self._edges(earlier, later)), SEGMENT, "left")
+            .transform(_with_summaries, self._edges(earlier, later))
             .withColumn("_left", F.expr("_size - _row"))
             .withColumns({name: F.expr(text) for name, text in far.items()})
         )
@@ -120,7 +121,7 @@ class Series:
             raise ValueError(f"alpha must lie in (0, 1], not {alpha}")
         frame = self._within_segments(self.frame, filled, smoothed, alpha)
         if self.segments:
-            frame = frame.join(F.broadcast(self._carries(filled, smoothed, alpha)), SEGMENT, "left")
+            frame = _with_summaries(frame, self._carries(filled, smoothed, alpha))
             frame = frame.withColumns(
                 {name: F.coalesce(name, _carry(name)) for name in filled}
                 | {n: _plus_faded(F.col(n), F.col(_carry(n)), F.col("_fade")) for n in smoothed}
@@ -128,13 +129,14 @@ class Series:
         return replace(self, frame=frame.drop("_row", "_fade", *map(_carry, (*filled, *smoothed))))
 
     def _groups(self) -> list[str]:
-        return [self.key, SEGMENT] if self.segments else [self.key]
+        # With the first segment among them, a filter for split keys is pushed below the windows.
+        return [self.key, FIRST_SEGMENT, SEGMENT] if self.segments else [self.key]
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._groups()).orderBy(*ascending(self.order))
 
     def _split_rows(self, names: Sequence[str]) -> DataFrame:
-        wanted = dict.fromkeys((*self._groups(), FIRST_SEGMENT, *self.order, *names))
+        wanted = dict.fromkeys((*self._groups(), *self.order, *names))
         return self.frame.where(F.col(FIRST_SEGMENT) != WHOLE).select(*wanted)
 
     def _edges(self, earlier: Mapping[str, Offset], later: Mapping[str, Offset]) -> DataFrame:
@@ -154,7 +156,7 @@ class Series:
             row = F.struct(depth.alias("_depth"), *sources)
             return F.sort_array(F.collect_list(F.when(wanted, row)))
 
-        edges = placed.groupBy(*self._groups(), FIRST_SEGMENT).agg(
+        edges = placed.groupBy(*self._groups()).agg(
             F.max("_row").alias("_rows"),
             edge(F.col("_row"), later).alias("_head"),
             edge(F.expr("_size - _row + 1"), earlier).alias("_tail"),
@@ -172,7 +174,7 @@ class Series:
         """The running values if later segments began from nothing, and how much a past would fade."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         row = F.row_number().over(so_far)
-        fade = F.pow(F.lit(1 - alpha), row)
+        fade = F.exp(row * (math.log1p(-alpha) if alpha < 1 else -math.inf))
         begins = F.expr(f"{SEGMENT} = {FIRST_SEGMENT}" if self.segments else "true")
         columns = {name: F.last(name, ignorenulls=True).over(so_far) for name in filled}
         for name in smoothed:
@@ -187,7 +189,7 @@ class Series:
         names = (*filled, *smoothed)
         ends = (
             self._within_segments(self._split_rows(names), filled, smoothed, alpha)
-            .groupBy(FIRST_SEGMENT, SEGMENT)
+            .groupBy(*self._groups())
             .agg(F.min("_fade").alias("_fade"), *(F.max_by(n, "_row").alias(n) for n in names))
         )
         earlier = _along_segments().rowsBetween(Window.unboundedPreceding, -1)
@@ -203,6 +205,11 @@ class Series:
         return ends.select(SEGMENT, *(carry.alias(_carry(n)) for n, carry in carries.items()))
 
 
+def _with_summaries(frame: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Attach one row per segment. The number of segments is bounded, so they are broadcast."""
+    return frame.join(F.broadcast(materialize(summaries)), SEGMENT, "left")
+
+
 def _carry(name: str) -> str:
     return f"_carry_{name}"
 
@@ -217,5 +224,5 @@ def _plus_faded(own: Column, past: Column, fade: Column) -> Column:
 
 
 def _not_faded_out(value: Column, has_moved: Column) -> Column:
-    """Fading never quite reaches zero, so an underflow must not look like 'never moved'."""
-    return F.when((value == 0) & has_moved, math.ulp(0)).otherwise(value)
+    """Add the smallest double, so that an underflow does not look like 'never moved'."""
+    return value + F.when(has_moved, math.ulp(0)).otherwise(0.0)

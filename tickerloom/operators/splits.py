@@ -1,6 +1,6 @@
 """Dividing examples into train and test rows, and drawing samples of them.
 
-All randomness is a hash of the seed and a row's ids. The outcome therefore does not depend on
+All randomness follows from the seed and the rows' ids. The outcome therefore does not depend on
 how the input is ordered or partitioned, nor on which tasks are retried.
 """
 
@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.functions.dates import moment
-from tickerloom.operators.labels import by_label, class_counts
+from tickerloom.operators.labels import LABELS, class_counts
 from tickerloom.operators.quantiles import values_at_ranks
+from tickerloom.operators.resampling import local_draws
 from tickerloom.operators.segments import with_positions
 
 # Where train dates end and test dates begin, unless a caller says otherwise.
@@ -26,7 +30,8 @@ DEFAULT_CUT = datetime(2020, 1, 1)
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
 
-_DRAWS_PER_TASK = 2_000_000
+_BUCKET_ROWS = 200_000
+_MAX_BUCKETS = 500_000
 
 
 @dataclass(frozen=True)
@@ -108,25 +113,33 @@ def balanced_bootstrap(
 ) -> DataFrame:
     """For each ``bag``, draw the rarer label's count from both labels, with replacement.
 
-    One row per bag and drawn example, with its number of ``draws``. Each draw picks a position
-    among its label's examples, so the totals are exact. The examples are read several times.
+    One row per bag and drawn example, with its number of ``draws``. The examples are counted
+    and then shuffled once, into hash buckets, however many bags there are.
     """
-    spark = examples.sparkSession
-    n_hold, n_action = class_counts(examples)
-    n_draws = n_bags * 2 * min(n_hold, n_action)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_draws // _DRAWS_PER_TASK)
-    draws = spark.range(0, n_draws, numPartitions=n_tasks).selectExpr(
-        "id", "int(id % 2) AS label", f"int(id DIV 2 % {n_bags}) AS bag"
-    )
-    pick = F.pmod(lottery(["id"], seed, "bootstrap"), by_label((n_hold, n_action)))
-    draws = draws.select("bag", (by_label((0, n_hold)) + pick).alias("position"))
-    tallies = (
-        draws.repartition("position")
-        .groupBy("position", "bag")
-        .agg(F.count("*").cast("int").alias("draws"))
-    )
-    numbered = with_positions(examples, ["label", *ids], n_hold + n_action)
-    return tallies.join(numbered, "position").drop("position")
+    counts = class_counts(examples)
+    total = min(counts)
+    n_buckets = min(max(sum(counts) // _BUCKET_ROWS, 16), _MAX_BUCKETS)
+    bucket = F.pmod(lottery(ids, seed, "bootstrap"), F.lit(n_buckets)).cast("int")
+    placed = examples.where(F.lit(total > 0)).withColumn("_bucket", bucket)
+    sizes = np.zeros((len(LABELS), n_buckets), np.int64)
+    for label, number, size in placed.groupBy("label", "_bucket").count().collect():
+        sizes[label, number] = size
+
+    def draw(rows: pa.Table) -> pa.Table:
+        number = rows["_bucket"][0].as_py()
+        rows = rows.drop_columns("_bucket").sort_by([(n, "ascending") for n in ("label", *ids)])
+        by_label = [
+            [local_draws(total, sizes[label], number, [seed, bag, label]) for bag in range(n_bags)]
+            for label in LABELS
+        ]
+        draws = np.hstack(by_label, dtype=np.int32)
+        bags, drawn = draws.nonzero()
+        rows = rows.take(drawn).append_column("bag", [bags.astype(np.int32)])
+        return rows.append_column("draws", [draws[bags, drawn]])
+
+    schema = StructType([*examples.schema]).add("bag", "integer").add("draws", "integer")
+    buckets = placed.repartitionById(n_buckets, "_bucket").groupBy("_bucket")
+    return buckets.applyInArrow(draw, schema)
 
 
 def _split(examples: DataFrame, ids: Sequence[str], holdout: Holdout, stratum: Column) -> DataFrame:

@@ -19,8 +19,9 @@ from tickerloom.operators.cleaning import fill_numbers
 from tickerloom.operators.indicators import WINDOW, mean_and_deviation, with_indicators
 from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.labels import LabelRule
-from tickerloom.operators.ordering import latest_rows, sort_rows
+from tickerloom.operators.ordering import latest_rows
 from tickerloom.operators.quantiles import exact_medians
+from tickerloom.operators.segments import sort_like
 from tickerloom.operators.series import Series
 from tickerloom.plans.cleaning import Market, read_cleaned
 from tickerloom.plans.companies import (
@@ -128,16 +129,18 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label")
 
 
-def store_features(features: DataFrame, path: str) -> DataFrame:
-    """Replace a feature table, sorted so that one symbol's rows can be read without the rest."""
+def store_features(features: DataFrame, prices: DataFrame, path: str) -> DataFrame:
+    """Replace the feature table of these prices, sorted so that one symbol can be read alone."""
+    guide = prices.select(F.upper("symbol").alias("symbol"), *PRICE_ORDER)
     rows = features.select(*FEATURE_COLUMNS, "period_ending")
-    table = Table(rows.sparkSession, path).replace(sort_rows(rows, ("symbol", *_MERGED_ORDER)))
-    return table.read()
+    ordered = sort_like(rows, ("symbol", *_MERGED_ORDER), guide)
+    return Table(rows.sparkSession, path).replace(ordered).read()
 
 
 def build_feature_table(spark: SparkSession, cleaned_dir: str, path: str) -> tuple[int, int]:
     """Build the serving table from the cleaned tables; return its row and column counts."""
-    stored = store_features(merged_features(read_cleaned(spark, cleaned_dir)), path)
+    cleaned = read_cleaned(spark, cleaned_dir)
+    stored = store_features(merged_features(cleaned), cleaned["prices"], path)
     shape = stored.count(), len(stored.columns)
     log.info("stored %d rows of %d columns at %s", *shape, path)
     return shape

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate, product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,8 +57,9 @@ def drawdowns(prices: DataFrame) -> DataFrame:
     """Each bar's running ``peak`` and its ``drawdown`` from it, as a custom calculation."""
 
     def from_peak(series: pd.DataFrame) -> pd.DataFrame:
-        peak = series["close"].cummax().ffill()
-        return pd.DataFrame({"peak": peak, "drawdown": series["close"] / peak.mask(peak == 0) - 1})
+        close = series["close"].to_numpy()
+        peak = np.fmax.accumulate(close)
+        return pd.DataFrame({"peak": peak, "drawdown": close / np.where(peak, peak, np.nan) - 1})
 
     def highest_row(stretch: pd.DataFrame) -> pd.DataFrame:
         return stretch.nlargest(1, "close")

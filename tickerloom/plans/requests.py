@@ -34,7 +34,7 @@ def with_status(requests: DataFrame, known: DataFrame) -> DataFrame:
 def replay_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Each request with the latest priced bar at its time, and that bar's age in days."""
     bars = placed_bars(prices).dropna(subset=["close"]).withColumn("symbol", F.upper("symbol"))
-    asked = distinct_requests(requests)
+    asked = materialize(distinct_requests(requests))
     seen = asof_join(asked, bars, "symbol", ("requested_at", "request_id"), PRICE_ORDER).rows
     age = F.datediff(calendar_day("requested_at"), calendar_day("date")).alias("age_days")
     return seen.select("request_id", "symbol", "price_id", "date", "close", age)

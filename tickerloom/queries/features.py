@@ -59,8 +59,10 @@ def join_reports_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point-in-time table: 16 features in real units, one row per price."""
-    rows = features.point_in_time_features(load_market(spark, data_dir))
-    return features.store_features(rows, scratch_folder(spark)).select(*FEATURE_COLUMNS)
+    market = load_market(spark, data_dir)
+    rows = features.point_in_time_features(market)
+    stored = features.store_features(rows, market["prices"], scratch_folder(spark))
+    return stored.select(*FEATURE_COLUMNS)
 
 
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

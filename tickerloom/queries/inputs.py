@@ -25,7 +25,7 @@ def cleaned_folder(spark: SparkSession, data_dir: str, file_format: str = "parqu
 def stored_features(cleaned: Market) -> str:
     """The path of a newly stored serving table."""
     path = scratch_folder(cleaned["prices"].sparkSession)
-    store_features(merged_features(cleaned), path)
+    store_features(merged_features(cleaned), cleaned["prices"], path)
     return path
 
 

@@ -96,14 +96,10 @@ class Table:
         main = self._scan(manifest, manifest["parts"]).withColumn(PATCH, F.lit(0))
         return main.unionByName(self._patches(manifest)) if manifest["patches"] else main
 
-    def replace(
-        self, rows: DataFrame, file_format: str = "parquet", batch: Batch | None = None
-    ) -> Table:
-        """Make ``rows`` the whole table, at most once per batch."""
+    def replace(self, rows: DataFrame, file_format: str = "parquet") -> Table:
+        """Make ``rows`` the whole table."""
         manifest = self._versions.current()
-        if not _applied(manifest, batch):
-            changes = self._whole(rows, file_format)
-            self._versions.publish(manifest, **changes, batches=_noting({}, batch))
+        self._versions.publish(manifest, **self._whole(rows, file_format), batches={})
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -12,7 +12,7 @@ from tickerloom.plans.history import IndicatorTable, MaturedLabels, PriceHistory
 from tickerloom.plans.prices import PRICE_ORDER, placed_bars
 from tickerloom.schemas import BAR_NUMBERS
 from tickerloom.sources.table import Batch, Table
-from tickerloom.streaming.runtime import start
+from tickerloom.streaming.runtime import first_deliveries, start, with_stored_rows
 
 
 def track_latest_bars(
@@ -20,21 +20,18 @@ def track_latest_bars(
 ) -> StreamingQuery:
     """Keep ``latest_bars``: each symbol's newest bar and its number of distinct updates."""
     table = Table(updates.sparkSession, f"{output_dir}/latest_bars")
-    newest = F.max(F.struct("date", "update_id", *BAR_NUMBERS)).alias("bar")
-    latest = (
-        with_finite(updates, BAR_NUMBERS)
-        .dropna(subset=["symbol", "date"])
-        .dropDuplicates(["update_id"])
-        .groupBy("symbol")
-        .agg(newest, F.count("*").alias("n_updates"))
-        .select("symbol", "bar.*", "n_updates")
-        .select("symbol", "update_id", "date", *BAR_NUMBERS, "n_updates")
-    )
-
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(changed, ["symbol"], batch)
-
-    return start(latest, apply, output_dir, every, "update")
+    bar = ("update_id", "date", *BAR_NUMBERS)
+
+    def apply(new: DataFrame, batch: Batch) -> None:
+        rows = with_finite(new, BAR_NUMBERS).select("symbol", *bar, F.lit(1).alias("n_updates"))
+        latest = with_stored_rows(rows, table, ["symbol"]).groupBy("symbol").agg(
+            F.max_by(F.struct(*bar), F.struct("date", "update_id")).alias("bar"),
+            F.sum("n_updates").alias("n_updates"),
+        )
+        table.upsert(latest.select("symbol", "bar.*", "n_updates"), ["symbol"], batch)
+
+    placed = updates.select("symbol", *bar).dropna(subset=["symbol", "date"])
+    return start(first_deliveries(placed), apply, output_dir, every)
 
 
 def indicator_table(spark: SparkSession, output_dir: str) -> IndicatorTable:

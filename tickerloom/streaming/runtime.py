@@ -1,7 +1,7 @@
 """Reading a source table as a stream, and running a stream into tables exactly once.
 
 No row is ever too late for these jobs, so there are no watermarks. Repeated deliveries are
-recognised by id in Spark's state store, which is kept in RocksDB rather than on the heap.
+recognised in Spark's state store, which is kept in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.schemas import TABLES
 from tickerloom.sources.catalog import table_path
 from tickerloom.sources.filesystem import Location
 from tickerloom.sources.scratch import temporary_folder
-from tickerloom.sources.table import Batch
+from tickerloom.sources.table import Batch, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,12 +35,30 @@ def read_stream(
     return reader.parquet(path)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one
+    row does not land on one task. The current timestamp is that of the micro-batch, also in a
+    replay.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def with_stored_rows(rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
+    """A batch's rows together with the table's rows for the same keys, ready to be aggregated."""
+    if not table.exists():
+        return rows
+    return rows.unionByName(table.read().join(rows.select(*key).distinct(), key, "left_semi"))
+
+
 def start(
     stream: DataFrame,
     apply: Callable[[DataFrame, Batch], None],
     output_dir: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``apply``, keeping the checkpoint beside the job's tables.
 
@@ -56,7 +75,7 @@ def start(
             apply(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), Batch("stream", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
     if spark.conf.get(_STATE_STORE, None):
         return writer.start()

@@ -11,16 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.dates import calendar_day, hour_start
 from tickerloom.functions.text import normalize_ticker
 from tickerloom.operators.forms import unpack_features, validate_fields
-from tickerloom.operators.joins import lookup_join
 from tickerloom.plans.features import latest_features
 from tickerloom.plans.linear import DEFAULT_SCORE_CUT, model_in_use, with_scores
 from tickerloom.plans.requests import priced_symbols, with_status
 from tickerloom.plans.serving import failed_forms
 from tickerloom.schemas import FEATURES
 from tickerloom.session import concurrently
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialize, materialized
 from tickerloom.sources.table import Batch, Table
-from tickerloom.streaming.runtime import start
+from tickerloom.streaming.runtime import first_deliveries, start, with_stored_rows
 
 
 def answer_stream(
@@ -41,7 +40,7 @@ def answer_stream(
         columns = ("request_id", "symbol", "status", "date", "score", "recommendation")
         table.append(answers.select(*columns), batch)
 
-    return start(_first_deliveries(requests), apply, output_dir, every)
+    return start(_new_requests(requests), apply, output_dir, every)
 
 
 def count_requests(
@@ -49,34 +48,28 @@ def count_requests(
 ) -> StreamingQuery:
     """Keep ``hourly_counts``: requests and distinct symbols per hour and status.
 
-    Streams cannot count distinct values, so the stream keeps ``symbol_counts`` per hour and
-    symbol, and each batch totals the hours that it touched.
+    Distinct counts cannot be added up, so the job also keeps ``hourly_symbols``, the symbols
+    that each hour has seen, and counts one only when it is new there.
     """
     known = priced_symbols(prices)
-    per_symbol = Table(prices.sparkSession, f"{output_dir}/symbol_counts")
-    per_status = Table(prices.sparkSession, f"{output_dir}/hourly_counts")
-
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        # Blank requests have no symbol; they are keyed by the empty one.
-        classed = with_status(changed, known).fillna({"symbol": ""})
-        per_symbol.upsert(classed, ["hour_start", "symbol"], batch)
-        hours = changed.select("hour_start").distinct()
-        totals = (
-            lookup_join(per_symbol.read(), hours, "hour_start", "inner")
-            .groupBy("hour_start", "status")
-            .agg(
-                F.sum("n_requests").alias("n_requests"),
-                F.count_if(F.col("symbol") != "").alias("n_symbols"),
+    seen = Table(prices.sparkSession, f"{output_dir}/hourly_symbols")
+    counts = Table(prices.sparkSession, f"{output_dir}/hourly_counts")
+    pair, cell = ["hour_start", "symbol"], ["hour_start", "status"]
+
+    def apply(asked: DataFrame, batch: Batch) -> None:
+        per_symbol = asked.groupBy(hour_start("requested_at").alias("hour_start"), "symbol").count()
+        with materialized(with_status(per_symbol, known)) as classed:
+            new = classed.where("symbol IS NOT NULL")
+            if seen.exists():
+                new = new.join(seen.read(), pair, "left_anti")
+            gains = classed.selectExpr(*cell, "count AS n_requests", "0 AS n_symbols").unionByName(
+                new.selectExpr(*cell, "0 AS n_requests", "1 AS n_symbols")
             )
-        )
-        per_status.upsert(totals, ["hour_start", "status"], batch)
+            # The counts go first: a replay must not find this batch's symbols already seen.
+            counts.upsert(_summed(with_stored_rows(gains, counts, cell), cell), cell, batch)
+            seen.append(new.select(*pair), batch)
 
-    counts = (
-        _first_deliveries(requests)
-        .groupBy(hour_start("requested_at").alias("hour_start"), "symbol")
-        .agg(F.count("*").alias("n_requests"))
-    )
-    return start(counts, apply, output_dir, every, "update")
+    return start(_new_requests(requests), apply, output_dir, every)
 
 
 def route_forms(forms: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -90,23 +83,24 @@ def route_forms(forms: DataFrame, output_dir: str, every: str | None = None) ->
 
     def apply(checked: DataFrame, batch: Batch) -> None:
         dated = checked.withColumn("submit_day", calendar_day("submitted_at"))
-        totals = dated.fillna({"bad_field": "none"}).select(*cell, F.lit(1).alias("n_forms"))
-        if counts.exists():
-            totals = totals.unionByName(counts.read())
-        totals = totals.groupBy(cell).agg(F.sum("n_forms").alias("n_forms"))
+        gains = dated.fillna({"bad_field": "none"}).select(*cell, F.lit(1).alias("n_forms"))
+        totals = _summed(with_stored_rows(gains, counts, cell), cell)
         concurrently(
             spark,
             [
                 partial(valid.append, unpack_features(checked, FEATURES), batch),
                 partial(failed.append, failed_forms(checked), batch),
-                partial(counts.replace, totals, batch=batch),
+                partial(counts.upsert, totals, cell, batch),
             ],
         )
 
-    checked = validate_fields(forms.dropDuplicates(["form_id"]), FEATURES)
-    return start(checked, apply, output_dir, every)
+    return start(validate_fields(first_deliveries(forms), FEATURES), apply, output_dir, every)
 
 
-def _first_deliveries(requests: DataFrame) -> DataFrame:
+def _new_requests(requests: DataFrame) -> DataFrame:
     symbol = normalize_ticker("ticker").alias("symbol")
-    return requests.select("request_id", "requested_at", symbol).dropDuplicates(["request_id"])
+    return first_deliveries(requests.select("request_id", "requested_at", symbol))
+
+
+def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(n).alias(n) for n in rows.columns if n not in key))
