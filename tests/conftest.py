@@ -5,14 +5,8 @@ import os
 import pytest
 
 from tests.made_up import write_market
-from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS, build_session
-
-_AT_SCALE = {
-    SEGMENT_ROWS: "40",
-    BROADCAST_BYTES: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
-}
+from tests.support import as_if_large
+from tickerloom.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +39,8 @@ def odd_data(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Split every key of over 80 rows, and broadcast no table that grows with the data."""
-    for name, value in _AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in _AT_SCALE:
-        spark.conf.unset(name)
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "at_scale"])

@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickerloom.schemas import FEATURES, REPORT_MEASURES, TABLES
 
 START = datetime(2018, 10, 1)
+# This time does not exist in the zone of the tests' session.
+SKIPPED_HOUR = datetime(2019, 3, 10, 2, 30)
 SYMBOLS = ["AAA", "aaa", "BBB.B", " CCC", "DDD", "EEE", "FFF", "GGG", "RISER", "ONCE"]
 GAPS = [None, math.nan, math.inf, -math.inf]
 
@@ -73,7 +75,7 @@ def _prices(rng):
     """A third of the rows belong to HOT, and many of those share one timestamp."""
     weekly = [START + timedelta(days=7 * week) for week in range(110)]
     hot = [START + timedelta(hours=50 * step, microseconds=step) for step in range(380)]
-    bars = _walk(rng, "HOT", sorted(hot + [datetime(2019, 3, 10, 2, 30)] * 120))
+    bars = _walk(rng, "HOT", sorted(hot + [SKIPPED_HOUR] * 120))
     for symbol in SYMBOLS:
         bars += _walk(rng, symbol, weekly[:1] if symbol == "ONCE" else weekly)
     bars += rng.sample(bars, 20)
@@ -90,8 +92,9 @@ def _updates(rng, prices):
         places += [(symbol, datetime(2021, 1, 4) + timedelta(hours=hour)) for hour in range(30)]
     places += rng.sample(places, 25) + [(None, START), ("AAA", None)]
     rng.shuffle(places)
+    evenings = [datetime(2021, 1, day, 23, 59) for day in (4, 5, 6)]
     rows = [
-        (index, datetime(2021, 1, rng.randint(4, 6), 23, 59), *place, *_bar(rng, rng.uniform(20, 90)))
+        (index, rng.choice(evenings), *place, *_bar(rng, rng.uniform(20, 90)))
         for index, place in enumerate(places)
     ]
     return _redelivered(rng, rows)
@@ -119,8 +122,7 @@ def _ratings(rng):
 
 def _requests(rng):
     typed = ["HOT", " hot\u3000", "Hot\r\n", "aaa", "CCC", "bbb.b", "nan", "NOPE", "", "\xa0", None]
-    # This hour does not exist in the tests' time zone.
-    times = [datetime(2019, 3, 10, 2, 30), START, START - timedelta(seconds=1), datetime(2021, 1, 5)]
+    times = [SKIPPED_HOUR, START, START - timedelta(seconds=1), datetime(2021, 1, 5)]
     return _redelivered(rng, [(i, rng.choice(times), rng.choice(typed)) for i in range(400)])
 
 

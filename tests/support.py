@@ -8,6 +8,25 @@ import os
 import duckdb
 
 from tickerloom.schemas import TABLES
+from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
+
+_AS_IF_LARGE = {
+    SEGMENT_ROWS: "40",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextlib.contextmanager
+def as_if_large(spark):
+    """Split every key of over 80 rows, and broadcast no table that grows with the data."""
+    for name, value in _AS_IF_LARGE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in _AS_IF_LARGE:
+            spark.conf.unset(name)
 
 
 def records(frame):

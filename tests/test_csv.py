@@ -18,17 +18,20 @@ from tickerloom.schemas import SOURCE_HEADERS, TABLES
 from tickerloom.session import literal_frame
 from tickerloom.sources.catalog import load
 from tickerloom.sources.csv_files import MISSING_TOKENS, read_csv, read_raw_csv, write_csv
-from tickerloom.sources.csv_records import parse_records
+from tickerloom.sources.csv_records import column_types, parse_records
 from tickerloom.sources.table import Table
 
 HEADER = "date,symbol,open,close,low,high,volume"
 SCHEMA = StructType().add("name", "string").add("period_ending", "date").add("eps", "double")
 
 
-def parse(spark, header, *lines):
-    rows = [(number, "file", line) for number, line in enumerate((header, *lines))]
-    frame = literal_frame(spark, rows, "line_id long, file_name string, line string")
-    return [row[3:] for row in sorted(parse_records(frame, SCHEMA).collect())]
+def one_file(spark, *lines):
+    rows = [(number, "file", line) for number, line in enumerate(lines)]
+    return literal_frame(spark, rows, "line_id long, file_name string, line string")
+
+
+def parse(spark, *lines):
+    return [row[3:] for row in sorted(parse_records(one_file(spark, *lines), SCHEMA).collect())]
 
 
 def test_each_record_gets_its_verdict(spark):
@@ -90,18 +93,31 @@ def read_plainly(header, line, kinds):
 def test_the_sample_files_load_as_a_plain_reader_sees_them(spark, small_data, dataset):
     loaded = getattr(ingest, f"ingest_{dataset}_csv")(spark, small_data)
     kinds, headers, expected = dict(loaded.dtypes[3:]), {}, []
-    for row in sorted(load(spark, small_data, "csv_lines").where(f"dataset = '{dataset}'").collect()):
+    lines = load(spark, small_data, "csv_lines").where(f"dataset = '{dataset}'")
+    for row in sorted(lines.collect()):
         if headers.setdefault(row.file_name, row) != row and row.line:
             status, values = read_plainly(headers[row.file_name].line, row.line, kinds)
-            expected.append({"line_id": row.line_id, "status": status} | dict.fromkeys(kinds) | values)
+            verdict = {"line_id": row.line_id, "status": status}
+            expected.append(verdict | dict.fromkeys(kinds) | values)
     assert_same_rows(records(loaded), expected)
 
 
+def test_one_unreadable_value_turns_a_column_into_text(spark):
+    lines = one_file(spark, ",Net Income,Note,Gap", '1,"2.5",7,', "NA,3,12.5x,n/a", "cut,off", "")
+    assert [row[1:] for row in sorted(column_types(lines).collect())] == [
+        (0, "", "bigint", 1, 1, 0),
+        (1, "net_income", "double", 2, 0, 0),
+        (2, "note", "string", 2, 0, 1),
+        (3, "gap", "double", 0, 2, 0),
+    ]
+
+
 def test_a_rerun_adds_only_new_lines(spark, tmp_path):
     lines = [HEADER, "2020-01-02,A,1,2,3,4,5", "cut,off", "2020-01-02,A,1,2,3,4,5"]
     rows = [(number, "prices", "file", line) for number, line in enumerate(lines)]
     for arrived in (rows[:3], rows, rows):
-        loaded = ingest_lines(literal_frame(spark, arrived, TABLES["csv_lines"]), "prices", tmp_path)
+        csv_lines = literal_frame(spark, arrived, TABLES["csv_lines"])
+        loaded = ingest_lines(csv_lines, "prices", str(tmp_path))
     assert column(loaded, "status", "line_id") == ["ok", "bad_shape", "ok"]
     assert column(Table(spark, f"{tmp_path}/prices_quarantine").read(), "line", "line_id") == [
         "cut,off"
@@ -121,7 +137,8 @@ def test_written_files_read_back_exactly(spark, tmp_path):
 
 
 def test_columns_are_found_by_header_in_any_case_order_and_padding(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(" Earnings Per Share ,extra,NAME,Period Ending\n2,?,x,2020-01-31\n")
+    header = " Earnings Per Share ,extra,NAME,Period Ending"
+    (tmp_path / "a.csv").write_text(f"{header}\n2,?,x,2020-01-31\n")
     assert read_csv(spark, str(tmp_path), SCHEMA).collect() == [("x", date(2020, 1, 31), 2.0)]
     with pytest.raises(SchemaError, match="lacks the columns: other"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("other int"))
@@ -142,6 +159,7 @@ def test_types_of_unknown_files_are_inferred_despite_missing_tokens(spark, tmp_p
 
 
 def test_imported_files_become_a_source_table_in_file_order(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text(f"{HEADER}\r\n2020-01-03,B,1,2,3,4,NA\r\n2020-01-02,A,1,2,3,4,5")
+    lines = [HEADER, "2020-01-03,B,1,2,3,4,NA", "2020-01-02,A,1,2,3,4,5"]
+    (tmp_path / "raw.csv").write_text("\r\n".join(lines))
     import_files(spark, f"{tmp_path}/raw.csv", "prices", str(tmp_path))
     assert column(load(spark, str(tmp_path), "prices"), "volume", "price_id") == [None, 5.0]

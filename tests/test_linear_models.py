@@ -42,7 +42,8 @@ def row_weights(rows):
 def random_rows(count=300):
     rng = np.random.default_rng(3)
     rows = pd.DataFrame(rng.normal(size=(count, 6)), columns=X)
-    return rows.assign(label=(rows.ret_1d + rng.normal(size=count) > 0.7).astype(int), split="train")
+    labels = rows.ret_1d + rng.normal(size=count) > 0.7
+    return rows.assign(label=labels.astype(int), split="train")
 
 
 def test_least_squares_match_numpy(spark, odd_data, examples):
@@ -134,4 +135,5 @@ def test_a_model_of_standardised_features_can_be_restated_in_raw_units(spark):
     model = fit_balanced_regression(standardize(frame, X), X).in_raw_units(column_moments(frame, X))
     design = (rows[X] / rows[X].std()).assign(one=1.0)
     expected = design @ np.linalg.lstsq(design.mul(scale, axis=0), rows.label * scale)[0]
-    assert [row[0] for row in frame.select(model.score()).collect()] == pytest.approx(list(expected))
+    scores = [row[0] for row in frame.select(model.score()).collect()]
+    assert scores == pytest.approx(list(expected))

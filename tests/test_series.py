@@ -154,7 +154,8 @@ def test_a_custom_calculation_must_keep_the_length(spark):
     def shorter(frame):
         return pd.DataFrame({"total": frame["close"][1:]})
 
-    result = transform_series(table(spark, a=[1, 2, 3]), "symbol", ["date"], shorter, "total double")
+    rows = table(spark, a=[1, 2, 3])
+    result = transform_series(rows, "symbol", ["date"], shorter, "total double")
     with pytest.raises(PythonException, match="turned 3 rows into 2"):
         result.collect()
 

@@ -24,7 +24,9 @@ def held_out_ids(split):
     return {row.id for row in split.where(TEST).collect()}
 
 
-@pytest.mark.parametrize(("count", "held_out"), [(0, 0), (1, 1), (15, 3), (16, 4), (50_001, 10_001)])
+@pytest.mark.parametrize(
+    ("count", "held_out"), [(0, 0), (1, 1), (15, 3), (16, 4), (50_001, 10_001)]
+)
 def test_a_random_split_holds_out_a_fifth_rounded_up(spark, count, held_out):
     assert len(held_out_ids(splits.random_split(examples(spark, count), ["id"]))) == held_out
 

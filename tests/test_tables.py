@@ -38,6 +38,15 @@ def test_a_batch_is_applied_once(spark, tmp_path):
     assert table.has(Batch("feed", 1)) and not table.has(Batch("other feed", 0))
 
 
+def test_many_appends_are_merged_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.sources.table.MAX_PARTS", 4)
+    table = Table(spark, str(tmp_path))
+    for number in range(6):
+        table.append(pairs(spark, (number, "x")))
+    assert sorted(row.key for row in table.read().collect()) == list(range(6))
+    assert len(table.folders()) == 3
+
+
 def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickerloom.sources.table.MAX_PATCHES", 3)
     expected = {key: str(key) for key in range(5000)}

@@ -13,9 +13,9 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.models.forest import ForestSettings
 from tickerloom.models.linear import Descent
 from tickerloom.models.search import draw_candidates
+from tickerloom.models.settings import ForestSettings
 from tickerloom.operators.cleaning import Z_LIMIT
 from tickerloom.operators.labels import LabelRule
 from tickerloom.operators.metrics import classification_report

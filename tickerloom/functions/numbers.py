@@ -23,6 +23,11 @@ def with_finite(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in names})
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether the text is a plain decimal, with or without outer spaces."""
+    return text.rlike(rf"\A *+{_DECIMAL} *+\z")
+
+
 def parse_decimal(text: Column, padding: str = " ") -> Column:
     """Read a plain decimal between any ``padding`` characters, or give null.
 

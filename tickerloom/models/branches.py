@@ -189,7 +189,7 @@ def _best_cuts(
     winners = np.flatnonzero(best == node_best.repeat(size))
     at = winners[winners.searchsorted(starts)]
     choice = score[:, at].argmax(axis=0)
-    below, above = (keys[choice, i % len(rows)].astype(int) % 2**data.rank_bits for i in (at, at + 1))
+    below, above = keys[choice, [at, (at + 1) % len(rows)]].astype(int) % 2**data.rank_bits
     feature = drawn[choice, np.arange(len(size))]
     return _Cuts(2 * total * node_best, feature, below, above, left[choice, at], n_left[at])
 

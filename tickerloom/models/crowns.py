@@ -44,14 +44,15 @@ class Crowns:
     def grow(
         cls, rows: DataFrame, n_rows: int, count: int, cell_rows: int, growth: Growth, seed: int
     ) -> tuple[Crowns, np.ndarray]:
-        """Grow crowns on ``(_ticket, _values, label)`` rows; also return each cell's class counts."""
+        """Grow crowns on ``(_ticket, _values, label)`` rows, with the class counts per cell."""
         model = None
         if n_rows > cell_rows and growth.levels:
             model = _fit(rows, n_rows, count, cell_rows, growth, seed)
         depths = [_leaf_depths(t.toDebugString) for t in model.trees] if model else [[0]] * count
         by_leaf = _class_counts(cls(count, model, [])._to_leaves(rows), "_crown", "_leaf")
         leaves, n_cells = [], 0
-        for (crown, leaf), counts in sorted(by_leaf.items()):
+        # Numbered from large to small, cells dealt out in turn make tasks of similar size.
+        for (crown, leaf), counts in sorted(by_leaf.items(), key=lambda i: (-sum(i[1]), i[0])):
             parts = math.ceil(sum(counts) / cell_rows)
             leaves.append(Leaf(crown, leaf, depths[crown][leaf], n_cells, parts))
             n_cells += parts

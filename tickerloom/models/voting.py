@@ -1,0 +1,92 @@
+"""Scoring rows with a forest by bringing them together with the branches of their cells."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tickerloom.models.branches import NODE, as_matrix, descend
+from tickerloom.models.settings import ForestSettings
+from tickerloom.operators.skew import tag_keys
+
+# Votes are added up in these integer units, which makes the sum independent of its order.
+_VOTE_UNITS = 2**24
+
+
+class Pruning(NamedTuple):
+    """A smaller forest inside a larger one: its first trees, cut off at a depth."""
+
+    n_trees: int
+    levels: int
+
+
+def mean_votes(
+    placed: DataFrame,
+    keep: Sequence[str],
+    branches: DataFrame,
+    cell_depths: np.ndarray,
+    prunings: Mapping[str, Pruning],
+    settings: ForestSettings,
+) -> DataFrame:
+    """Per row, the trees' mean Action probability under each named pruning.
+
+    ``placed`` has each row once per crown, with its ``cell`` and ``_values``. A cell that many
+    rows fall into is scored by several tasks, each with a copy of the cell's branches.
+    """
+    crowds = dict(sorted(placed.groupBy("cell").count().collect()))
+    n_placed = sum(crowds.values())
+    parts = {cell: math.ceil(n / settings.rows_per_cell(n_placed)) for cell, n in crowds.items()}
+    first_tasks = dict(zip(parts, accumulate(parts.values(), initial=0)))
+
+    def in_tasks(side: DataFrame, part: Column) -> GroupedData:
+        side = tag_keys(side, "cell", parts, "_parts", 0).where("_parts > 0")
+        side = tag_keys(side.withColumn("_part", part), "cell", first_tasks, "_task", 0)
+        side = side.withColumn("_task", F.expr("int(_task + _part)")).drop("_parts", "_part")
+        return side.repartitionById(settings.partitions(n_placed), "_task").groupBy("_task")
+
+    schema, means = placed.select(*keep).schema.toNullable(), []
+    for index, name in enumerate(prunings):
+        schema = schema.add(f"_votes_{index}", "long").add(f"_trees_{index}", "long")
+        mean = F.try_divide(F.sum(f"_votes_{index}"), F.sum(f"_trees_{index}") * _VOTE_UNITS)
+        means.append(F.coalesce(mean, F.lit(0.5)).alias(name))
+    rows = in_tasks(placed, F.pmod(F.xxhash64(*keep), "_parts"))
+    every_part = F.expr("explode(sequence(0, _parts - 1))")
+    trees = in_tasks(branches.select("cell", "tree", "nodes"), every_part)
+    votes = rows.cogroup(trees).applyInArrow(_voter(keep, prunings, cell_depths), schema)
+    return votes.groupBy(*keep).agg(*means)
+
+
+def _voter(
+    keep: Sequence[str], prunings: Mapping[str, Pruning], cell_depths: np.ndarray
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task that adds up, for some rows of one cell, the votes of the cell's branches."""
+    limits = [tuple(pruning) for pruning in prunings.values()]
+
+    def vote(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        votes = np.zeros((len(limits), len(rows)), np.int64)
+        voters = np.zeros(len(limits), np.int64)
+        values = as_matrix(rows["_values"])
+        for tree in trees.to_pylist():
+            depths = {
+                index: levels - cell_depths[tree["cell"]]
+                for index, (n_trees, levels) in enumerate(limits)
+                if tree["tree"] < n_trees
+            }
+            answers = descend(np.frombuffer(tree["nodes"], NODE), values, depths.values())
+            for index, depth in depths.items():
+                votes[index] += np.rint(answers[depth] * _VOTE_UNITS).astype(np.int64)
+                voters[index] += 1
+        result = rows.select(keep)
+        for index, total in enumerate(votes):
+            result = result.append_column(f"_votes_{index}", [total])
+            result = result.append_column(f"_trees_{index}", [np.full(len(rows), voters[index])])
+        return result
+
+    return vote

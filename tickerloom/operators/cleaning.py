@@ -36,14 +36,18 @@ class Moments(NamedTuple):
     mean: float | None = None
     sd: float | None = None
 
+    @property
+    def n_rows(self) -> int:
+        """Values and gaps together."""
+        return self.n + self.n_missing
+
     def after_filling(self, value: float | None) -> Moments:
         """The moments the column has once every gap holds ``value``, a value within its range."""
         if value is None or not self.n_missing:
             return self
-        n = self.n + self.n_missing
-        share, shift = self.n_missing / n, value - self.mean
+        share, shift = self.n_missing / self.n_rows, value - self.mean
         sd = math.sqrt(1 - share) * math.hypot(self.sd, math.sqrt(share) * shift)
-        return Moments(n, 0, self.low, self.high, self.mean + share * shift, sd)
+        return Moments(self.n_rows, 0, self.low, self.high, self.mean + share * shift, sd)
 
 
 def column_moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:

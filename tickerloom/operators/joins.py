@@ -74,7 +74,8 @@ def asof_join(
     series = Series(segments.assign(merged) if segments else merged, key, order, reach, segments)
     matched = series.accumulate(filled=["_entry"]).frame.where(is_row)
     entry = F.when(F.isnotnull("_time"), F.col("_entry"))
-    return replace(series, frame=matched.withColumns({n: entry[n] for n in attached}).drop("_entry"))
+    unpacked = matched.withColumns({name: entry[name] for name in attached})
+    return replace(series, frame=unpacked.drop("_entry"))
 
 
 def measured_bytes(table: DataFrame) -> int:

@@ -97,7 +97,7 @@ def approximate_box_stats(
 
 
 def profile_by_label(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: count, mean and population deviation by class, and correlation with the label."""
+    """Per feature: count, mean and population sd by class, and correlation with the label."""
     value, label = F.col("value"), F.col("label")
     hold, action = F.when(label == 0, value), F.when(label == 1, value)
     spread = F.stddev_pop(value) * F.stddev_pop(label)

@@ -112,8 +112,9 @@ def approximate_quantiles(
     rows: DataFrame, names: Sequence[str], levels: Sequence[float], rank_error: float = 0.001
 ) -> dict[str, list[float | None]]:
     """One-pass quantile estimates whose rank is off by at most ``rank_error * n``."""
-    numbers = with_finite(rows.select(*map(quoted, names)), names)
-    estimates = numbers.approxQuantile([quoted(n) for n in names], list(levels), sketch_error(rank_error))
+    columns = [quoted(name) for name in names]
+    numbers = with_finite(rows.select(*columns), names)
+    estimates = numbers.approxQuantile(columns, list(levels), sketch_error(rank_error))
     return {name: found or [None] * len(levels) for name, found in zip(names, estimates)}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.sqltext import quoted
 from tickerloom.operators.ordering import ascending
 from tickerloom.operators.skew import HotKey, hot_keys, tag_keys
-from tickerloom.session import SEGMENT_ROWS, setting
+from tickerloom.session import SEGMENT_ROWS, pinned, setting
 
 SEGMENT = "_segment"
 FIRST_SEGMENT = "_first_segment"
@@ -143,7 +143,7 @@ def _cuts(
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*ascending(names))) - 1
     ranked = sample.select(_sort_key(names).alias("point"), rank.alias("rank"))
     cuts = ranked.where(F.col("rank") % stride == 0).agg(F.sort_array(F.collect_list("point")))
-    fixed = sample.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
+    fixed = pinned(cuts)
     return fixed, fixed.first()[0]
 
 

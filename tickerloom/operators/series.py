@@ -19,7 +19,7 @@ from tickerloom.functions.sqltext import quoted
 from tickerloom.functions.windows import fading_mean
 from tickerloom.operators.ordering import ascending
 from tickerloom.operators.segments import FIRST_SEGMENT, MIN_STRIDE, SEGMENT, WHOLE, Segments
-from tickerloom.sources.scratch import materialize
+from tickerloom.session import pinned
 
 # The name of a column and a distance in rows.
 Offset = tuple[str, int]
@@ -171,7 +171,7 @@ class Series:
     def _within_segments(
         self, frame: DataFrame, filled: Sequence[str], smoothed: Sequence[str], alpha: float
     ) -> DataFrame:
-        """The running values if later segments began from nothing, and how much a past would fade."""
+        """Running values as if later segments had no past, and ``_fade``, the weight of a past."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         row = F.row_number().over(so_far)
         fade = F.exp(row * (math.log1p(-alpha) if alpha < 1 else -math.inf))
@@ -195,7 +195,8 @@ class Series:
         earlier = _along_segments().rowsBetween(Window.unboundedPreceding, -1)
         carries = {name: F.last(name, ignorenulls=True).over(earlier) for name in filled}
         # Segments further back than this have faded below the range of a double.
-        recent = _along_segments().rowsBetween(-math.ceil(1500 / alpha / MIN_STRIDE), -1)
+        n_recent = math.ceil(min(1500 / alpha / MIN_STRIDE, 2**30))
+        recent = _along_segments().rowsBetween(-n_recent, -1)
         for name in smoothed:
             carries[name] = F.aggregate(
                 F.collect_list(F.struct(F.col(name).alias("own"), "_fade")).over(recent),
@@ -207,7 +208,7 @@ class Series:
 
 def _with_summaries(frame: DataFrame, summaries: DataFrame) -> DataFrame:
     """Attach one row per segment. The number of segments is bounded, so they are broadcast."""
-    return frame.join(F.broadcast(materialize(summaries)), SEGMENT, "left")
+    return frame.join(F.broadcast(pinned(summaries)), SEGMENT, "left")
 
 
 def _carry(name: str) -> str:

@@ -8,9 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.models.forest import Forest, ForestSettings
+from tickerloom.models.forest import Forest
 from tickerloom.models.linear import LinearModel, fit_balanced_regression
 from tickerloom.models.logistic import fit_logistic
+from tickerloom.models.settings import ForestSettings
 from tickerloom.operators.cleaning import column_moments, z_scores
 from tickerloom.operators.metrics import Confusion, classification_report
 from tickerloom.operators.splits import DEFAULT_CUT, TEST, TRAIN, time_split

@@ -85,8 +85,8 @@ def clean_sources(
     for source, cleaner in zip(market, concurrently(spark, jobs)):
         for name, median in cleaner.medians.items():
             raw, kept = cleaner.raw[name], cleaner.kept[name]
-            n_rows, n_kept = raw.n + raw.n_missing, kept.n + kept.n_missing
-            summary.append((source, name, n_rows, raw.n_missing, median, n_kept, kept.mean, kept.sd))
+            figures = raw.n_rows, raw.n_missing, median, kept.n_rows, kept.mean, kept.sd
+            summary.append((source, name, *figures))
     return literal_frame(
         spark,
         summary,

@@ -121,10 +121,11 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     dense = [name for name in LOGISTIC_FEATURES if name not in REPORT_MEASURES]
     examples = materialize(examples.select(*ROW_KEYS, *dense, "report.*", "label"))
     reported = examples.where("report_id IS NOT NULL")
-    dense_medians, report_medians = concurrently(
-        examples.sparkSession,
-        [partial(exact_medians, examples, dense), partial(exact_medians, reported, REPORT_MEASURES)],
-    )
+    fits = [
+        partial(exact_medians, examples, dense),
+        partial(exact_medians, reported, REPORT_MEASURES),
+    ]
+    dense_medians, report_medians = concurrently(examples.sparkSession, fits)
     filled = fill_numbers(examples, dense_medians | report_medians)
     return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label")
 

@@ -34,10 +34,10 @@ SELECT * FROM (
 ) USING (source, column_name)"""
 
 _HISTORY_MEDIAN = "coalesce({0}, (SELECT median({0}) FROM prices_raw)) AS {0}"
-_HISTORY_SCALE = """({0} - (SELECT favg({0}) FROM prices_kept))
-    / (SELECT stddev_pop({0}) FROM prices_kept) AS {0}"""
-_HISTORY_OUTLIER = """abs({0} - (SELECT favg({0}) FROM prices_filled))
-    / (SELECT stddev_pop({0}) FROM prices_filled) >= 3.5"""
+_HISTORY_SCALE = """coalesce(({0} - (SELECT favg({0}) FROM prices_kept))
+    / (SELECT nullif(stddev_pop({0}), 0) FROM prices_kept), {0} - {0}) AS {0}"""
+_HISTORY_OUTLIER = """coalesce(abs({0} - (SELECT favg({0}) FROM prices_filled))
+    / (SELECT nullif(stddev_pop({0}), 0) FROM prices_filled) >= 3.5, false)"""
 
 CLEAN_UPDATES_WITH_FITTED_STATS = f"""
 WITH {CLEANED},

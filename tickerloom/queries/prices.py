@@ -79,7 +79,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled bars in three time-ordered folds, each training on all that precedes its test."""
+    """The labelled bars in three time-ordered folds, each training on all before its test."""
     folds = splits.expanding_folds(_examples(spark, data_dir).drop("symbol"), PRICE_ORDER)
     return folds.select("fold", "price_id", "date", "label", "position", "split")
 

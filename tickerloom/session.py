@@ -63,3 +63,8 @@ def literal_frame(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def pinned(summary: DataFrame) -> DataFrame:
+    """Compute a frame of bounded size now, and return a copy that needs no job to read."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema.toNullable())

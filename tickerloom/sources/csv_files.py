@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from tickerloom.functions.numbers import is_decimal
 from tickerloom.functions.sqltext import quoted
 from tickerloom.operators.columns import canonical_names, conform, require_columns
 
@@ -62,8 +63,8 @@ def read_raw_csv(spark: SparkSession, path: str, dates: Sequence[str] = ()) -> D
     """
     text = read_text_fields(spark, path)
     require_columns(text.columns, dates, path)
-    others = [name for name in text.columns if name not in dates]
-    kinds = dict(zip(others, _narrowest_types(text, others))) | dict.fromkeys(dates, "timestamp_ntz")
+    inferred = text.agg(*(narrowest_type(F.col(quoted(name))) for name in text.columns)).first()
+    kinds = dict(zip(text.columns, inferred)) | dict.fromkeys(dates, "timestamp_ntz")
     return text.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in kinds.items()})
 
 
@@ -79,16 +80,8 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def _narrowest_types(text: DataFrame, names: Sequence[str]) -> list[str]:
-    if not names:
-        return []
-    kinds = ("bigint", "double", "string")
-    fields = text.select(F.posexplode(F.array(*map(quoted, names))).alias("column", "field"))
-    field = F.col("field")
-    needed = (
-        F.when(field.try_cast("bigint").isNotNull(), 0)
-        .when(field.try_cast("double").isNotNull(), 1)
-        .otherwise(2)
-    )
-    widest = dict(fields.dropna().groupBy("column").agg(F.max(needed)).collect())
-    return [kinds[widest.get(index, 1)] for index in range(len(names))]
+def narrowest_type(field: Column) -> Column:
+    """An aggregate: 'bigint' or 'double' if all non-null fields can be one, else 'string'."""
+    is_whole = field.rlike(r"\A *[+-]?\d{1,18} *\z")
+    has_text = ~F.every(is_decimal(field))
+    return F.when(has_text, "string").when(F.every(is_whole), "bigint").otherwise("double")

@@ -22,6 +22,8 @@ from tickerloom.sources.filesystem import Location
 
 # Upserts are folded into the main data once they outweigh it, or once this many have piled up.
 MAX_PATCHES = 16
+# Once appends have made this many parts, the smaller half of them is merged into one.
+MAX_PARTS = 64
 # The column that tells versions of a row apart: 0 in the main data, then rising.
 PATCH = "_patch"
 
@@ -109,7 +111,7 @@ class Table:
             return
         if manifest:
             part = self._write(self._like(rows, manifest), manifest["format"])
-            changes = {"parts": [*manifest["parts"], part]}
+            changes = {"parts": self._consolidated(manifest, [*manifest["parts"], part])}
         else:
             changes = self._whole(rows, "parquet")
         self._versions.publish(manifest, **changes, batches=_noting(manifest, batch))
@@ -140,6 +142,13 @@ class Table:
             "patches": [],
         }
 
+    def _consolidated(self, manifest: dict[str, Any], parts: list[str]) -> list[str]:
+        if len(parts) < MAX_PARTS:
+            return parts
+        by_size = sorted(parts, key=lambda part: self._size([part]))
+        small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
+        return [*large, self._write(self._scan(manifest, small), manifest["format"])]
+
     def _like(self, rows: DataFrame, manifest: dict[str, Any]) -> DataFrame:
         return conform(rows, StructType.fromJson(manifest["schema"]), self.path)
 

@@ -39,7 +39,9 @@ def indicator_table(spark: SparkSession, output_dir: str) -> IndicatorTable:
     return IndicatorTable(Table(spark, f"{output_dir}/indicators"), PRICE_ORDER)
 
 
-def track_indicators(prices: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def track_indicators(
+    prices: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``indicators`` for every bar; a late bar restates the rows after it.
 
     A bar may be late by any amount, so the state is the table itself. Keeping each symbol's
@@ -63,7 +65,7 @@ def track_labels(
     rule: LabelRule = LabelRule(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge updates into a copy of the history, and keep the ``labels`` they complete or correct."""
+    """Merge updates into a copy of the history, keeping the ``labels`` they complete or change."""
     history = PriceHistory(prices.sparkSession, output_dir)
     history.initialize(prices)
     labels = label_table(prices.sparkSession, output_dir, rule)
