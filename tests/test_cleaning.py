@@ -80,9 +80,10 @@ def test_standardising_uses_the_population_deviation_and_zeroes_constants(spark)
     assert column(scaled, "constant", "id") == [0.0] * 4
 
 
-def test_moments_stay_accurate_far_from_zero(spark):
+def test_moments_ignore_gaps_and_stay_accurate_far_from_zero(spark):
     values = 1e9 + np.random.default_rng(1).random(5000)
-    moments = cleaning.column_moments(numbers(spark, values.tolist()), ["x"])["x"]
+    moments = cleaning.column_moments(numbers(spark, [*values, None, math.nan]), ["x"])["x"]
+    assert (moments.n, moments.n_missing) == (5000, 2)
     assert moments.mean == pytest.approx(math.fsum(values) / len(values), rel=1e-15)
     assert moments.sd == pytest.approx(values.std(), rel=1e-6)
 

@@ -58,7 +58,7 @@ def column_moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     """
     # The leading bits of the values add up without rounding, which keeps the mean exact to the
     # last place. Ratios of standardised values near zero would magnify any error in it.
-    leading = F.expr("IF(abs(value) < 1e38, double(float(value)), 0D)")
+    leading = F.expr("IF(abs(value) > 1e38, 0D, double(float(value)))")
     partials = (
         stack_numbers(rows, names)
         .withColumn("part", F.spark_partition_id())
