@@ -128,6 +128,15 @@ def test_a_flood_of_rows_with_one_key_and_date_is_spread_evenly(spark):
     ).isEmpty()
 
 
+def test_a_short_series_is_split_if_a_join_will_multiply_it(spark):
+    rows = spark.range(600).selectExpr("id % 2 AS key", "id")
+    matches = spark.range(2001).selectExpr("bigint(id = 0) AS key", "id AS copy")
+    joined = Series.of(rows, "key", ["id"], joined=matches).join(matches, "inner", ["copy"])
+    assert joined.frame.groupBy("key", SEGMENT).count().agg(F.max("count")).first()[0] < 200_000
+    shifted = joined.shift(earlier={"before": ("copy", 1)}).rows.where("key = 0 AND id > 0")
+    assert shifted.where("NOT before <=> IF(copy = 1, 2000, copy - 1)").isEmpty()
+
+
 @pytest.mark.usefixtures("either_scale")
 @pytest.mark.parametrize("length", [0, 3, 700])
 def test_positions_follow_the_order_with_nulls_last(spark, length):

@@ -52,7 +52,7 @@ class Segments:
         joined: DataFrame | None = None,
     ) -> Segments | None:
         """Choose cuts at least ``stride`` rows apart, or return ``None`` if no key needs any."""
-        hot = hot_keys(rows, key, joined)
+        hot = hot_keys(rows, key, joined, ids=order)
         if not hot:
             return None
         gaps = _sampling_gaps(hot, setting(rows.sparkSession, SEGMENT_ROWS), stride)

@@ -2,45 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickerloom.functions.sqltext import quoted
 from tickerloom.session import SEGMENT_ROWS, literal_frame, setting
 
 # A key that is not among this many largest holds under 0.01% of the rows, and is left whole.
 MAX_HOT_KEYS = 10_000
+# A key on the verge of being hot is sampled this often, which estimates its size within 10%.
+_SAMPLES_AT_LIMIT = 500
 
 
 class HotKey(NamedTuple):
-    """A large key, its row count, and the row count it will have after a pending join."""
+    """A large key, its estimated row count, and the count it will have after a pending join."""
 
     value: Any
     rows: int
     load: int
 
 
-def hot_keys(rows: DataFrame, key: str, joined: DataFrame | None = None) -> list[HotKey]:
+def hot_keys(
+    rows: DataFrame, key: str, joined: DataFrame | None = None, ids: Sequence[str] = ()
+) -> list[HotKey]:
     """The keys with over twice the rows that a task should get, largest first.
 
-    With ``joined``, a row counts once for each row of that table with the same key.
+    Sizes are estimated from a thin sample, so this is a scan with next to no shuffle. They only
+    decide how work is divided. With ``ids`` the sample is the same for any partitioning. With
+    ``joined``, a row counts once for each row of that table with the same key.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    load = F.col("_rows")
+    limit = 2 * setting(rows.sparkSession, SEGMENT_ROWS)
+    gap = max(limit // _SAMPLES_AT_LIMIT, 1)
+    sample = rows.where(F.xxhash64(*ids) % gap == 0) if ids else rows.sample(1 / gap, seed=0)
+    sides = sample.selectExpr(quoted(key), "1 AS _sampled")
     if joined is not None:
-        sizes = sizes.join(joined.groupBy(key).agg(F.count("*").alias("_copies")), key, "left")
-        load = load * F.coalesce("_copies", F.lit(1))
-    sizes = sizes.select(key, "_rows", load.alias("_load"))
-    large = sizes.where(F.col("_load") > 2 * setting(rows.sparkSession, SEGMENT_ROWS))
-    return [HotKey(*row) for row in large.orderBy(F.desc("_load"), key).head(MAX_HOT_KEYS)]
+        sides = sides.unionByName(joined.selectExpr(quoted(key), "0 AS _sampled"))
+    # Rounding up catches a key that the sample missed but that the join multiplies greatly.
+    estimate = f"(sum(_sampled) * {gap} + {gap - 1})"
+    sizes = sides.groupBy(key).agg(
+        F.expr(estimate), F.expr(f"{estimate} * greatest(count_if(_sampled = 0), 1) AS _load")
+    )
+    large = sizes.where(F.col("_load") > limit).orderBy(F.desc("_load"), key)
+    return [HotKey(*row) for row in large.head(MAX_HOT_KEYS)]
+
 
+def tag_keys(rows: DataFrame, key: str, tags: dict[Any, int], name: str, default: int) -> DataFrame:
+    """Add the column ``name``: a key's tag, or ``default``. Null counts as a key.
 
-def tag_keys(
-    rows: DataFrame, key: str, tags: dict[Any, int], name: str, default: int
-) -> DataFrame:
-    """Add the column ``name``: a hot key's tag, or ``default``. Null counts as a key."""
+    The tags are broadcast, so there must be at most one per hot key, segment or task.
+    """
     schema = StructType(
         [StructField("_tagged", rows.schema[key].dataType), StructField(name, LongType())]
     )

@@ -22,6 +22,7 @@ _DEFAULT_SETTINGS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,6 +30,8 @@ _SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which the 22 report measures would otherwise give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,7 +43,10 @@ def build_session(
     builder = SparkSession.builder.appName("tickerloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def setting(spark: SparkSession, name: str) -> int:
