@@ -11,6 +11,6 @@ def fading_mean(name: str, alpha: float) -> Column:
     """The running mean in which each row weighs ``1 - alpha`` times as much as the next.
 
     This is the built-in behind ``pyspark.pandas.Series.ewm``. Calling it directly lets it share
-    a window with other columns, and is twice as fast as passing the rows through pandas.
+    a window with other columns, and keeps the rows out of Python.
     """
     return InternalFunction.ewm(F.col(name), float(alpha), False)

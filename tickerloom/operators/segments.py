@@ -58,11 +58,10 @@ class Segments:
         gaps = _sampling_gaps(hot, setting(rows.sparkSession, SEGMENT_ROWS), stride)
         sample = tag_keys(rows.select(key, *order), key, gaps, "_gap", 0).where("_gap > 0")
         sample = sample.where(F.try_mod(F.xxhash64(*order), "_gap") == 0)
-        cuts, points = _cuts(sample, F.col(key), (key, *order), stride)
+        cuts = _cuts(sample, F.col(key), (key, *order), stride)
         spans: dict[Any, range] = {}
-        for index, point in enumerate(points):
-            start = spans[point["v0"]].start if point["v0"] in spans else index
-            spans[point["v0"]] = range(start, index + 1)
+        for index, value in enumerate(cuts.select("points.v0").first()[0]):
+            spans[value] = range(spans[value].start if value in spans else index, index + 1)
         return cls(key, tuple(order), cuts, spans) if spans else None
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -117,9 +116,9 @@ def _in_ranges(
     size = min(5 * setting(spark, SEGMENT_ROWS), n_rows // spark.sparkContext.defaultParallelism)
     gap = _sampling_gaps([HotKey(None, n_rows, n_rows)], size, MIN_STRIDE)[None]
     remainder = F.pmod(F.xxhash64(*order), F.lit(gap))
-    cuts, points = _cuts(guide.select(*order).where(remainder == 0), remainder, order, MIN_STRIDE)
-    ranged = _bisect(rows.withColumn(SEGMENT, F.lit(0)), _sort_key(order), cuts, len(points))
-    return ranged, max(len(points), 1)
+    cuts = _cuts(guide.select(*order).where(remainder == 0), remainder, order, MIN_STRIDE)
+    n_ranges = max(cuts.select(F.size("points")).first()[0], 1)
+    return _bisect(rows.withColumn(SEGMENT, F.lit(0)), _sort_key(order), cuts, n_ranges), n_ranges
 
 
 def _sampling_gaps(keys: Sequence[HotKey], segment_rows: int, stride: int) -> dict[Any, int]:
@@ -136,19 +135,16 @@ def _sort_key(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
-def _cuts(
-    sample: DataFrame, group: Column, names: Sequence[str], stride: int
-) -> tuple[DataFrame, list[Any]]:
-    """Every ``stride``-th sampled sort key of each group, as a one-cell frame and as a list."""
+def _cuts(sample: DataFrame, group: Column, names: Sequence[str], stride: int) -> DataFrame:
+    """One row of sorted ``points``: every ``stride``-th sort key per group of a bounded sample."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*ascending(names))) - 1
     ranked = sample.select(_sort_key(names).alias("point"), rank.alias("rank"))
-    cuts = ranked.where(F.col("rank") % stride == 0).agg(F.sort_array(F.collect_list("point")))
-    fixed = pinned(cuts)
-    return fixed, fixed.first()[0]
+    points = F.sort_array(F.collect_list("point")).alias("points")
+    return pinned(ranked.where(F.col("rank") % stride == 0).agg(points))
 
 
 def _bisect(rows: DataFrame, place: Column, cuts: DataFrame, most: int) -> DataFrame:
-    """Advance each row's segment, by under ``most``, to the last cut at or before its place."""
+    """Binary search: move each row's segment, by under ``most``, to the last cut it has reached."""
     rows = rows.withColumn("_place", place)
     segment = F.col(SEGMENT)
     for power in reversed(range(max(most - 1, 1).bit_length())):
