@@ -13,7 +13,7 @@ from tickerloom.models.linear import LinearModel, fit_balanced_regression
 from tickerloom.models.logistic import fit_logistic
 from tickerloom.models.settings import ForestSettings
 from tickerloom.operators.cleaning import column_moments, z_scores
-from tickerloom.operators.metrics import Confusion, classification_report
+from tickerloom.operators.metrics import Confusion, cell_counts
 from tickerloom.operators.splits import DEFAULT_CUT, TEST, TRAIN, time_split
 from tickerloom.plans.prices import BAR_KEYS
 from tickerloom.plans.training import write_tables
@@ -33,7 +33,7 @@ def walk_forward(
 ) -> DataFrame:
     """Predict each year with a forest grown on the labels that were known before it began.
 
-    A year is skipped unless both labels were. Writes ``predictions`` and ``report_<year>``.
+    A year is skipped unless both labels were. Writes ``predictions`` and yearly ``reports``.
     """
     spark = examples.sparkSession
     with materialized(examples) as stored, temporary_folder(spark) as folder:
@@ -49,9 +49,8 @@ def walk_forward(
         nothing = literal_frame(spark, [], _BACKTEST_COLUMNS)
         table = Table(spark, f"{output_dir}/predictions")
         predictions = table.replace(reduce(DataFrame.unionByName, scored, nothing)).read()
-    for year in years:
-        report = classification_report(predictions.where(F.col("test_year") == year))
-        write_tables(output_dir, **{f"report_{year}": report})
+    if years:
+        write_tables(output_dir, reports=_yearly_reports(predictions))
     return predictions
 
 
@@ -111,5 +110,14 @@ def _testable_years(examples: DataFrame) -> dict[int, int]:
     return years
 
 
+def _yearly_reports(predictions: DataFrame) -> DataFrame:
+    counts = predictions.groupBy("test_year").agg(*cell_counts(F.col("label"), F.col("prediction")))
+    reports = (
+        Confusion(*cells).report(predictions.sparkSession).withColumn("test_year", F.lit(year))
+        for year, *cells in counts.collect()
+    )
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _confusion(model: LinearModel, test: DataFrame) -> Confusion:
     return Confusion.of(test.withColumn("prediction", (model.score() > 0.5).cast("int")))
