@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -16,25 +16,33 @@ from tickerloom.operators.skew import hot_keys, tag_keys
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS, setting
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Left- or inner-join distinct ``rows`` to a lookup ``table`` on one column.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Left- or inner-join distinct ``rows`` to a lookup ``table``.
 
     The table is measured first, so materialize it if it is costly to compute. A small one is
     broadcast. Otherwise the rows of each hot key are salted over as many tasks as they need,
     and only the table's rows for those keys are repeated.
     """
-    spark = rows.sparkSession
+    spark, on = rows.sparkSession, [on] if isinstance(on, str) else on
     if measured_bytes(table) <= setting(spark, BROADCAST_BYTES):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), on, how)
+    keyed_rows, keyed_table = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, table))
     task_rows = setting(spark, SEGMENT_ROWS)
-    salts = {hot.value: math.ceil(hot.load / task_rows) for hot in hot_keys(rows, key, table)}
+    hot = hot_keys(keyed_rows, "_key", keyed_table)
+    salts = {key.value: math.ceil(key.load / task_rows) for key in hot}
     if not salts:
-        return rows.join(table, key, how)
+        return rows.join(table, on, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        tagged = tag_keys(side, "_key", salts, "_salts", 1)
+        return tagged.withColumn("_salt", salt).drop("_key", "_salts")
+
     one_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    rows = tag_keys(rows, key, salts, "_salts", 1).withColumn("_salt", one_salt)
-    table = tag_keys(table, key, salts, "_salts", 1).withColumn("_salt", every_salt)
-    return rows.drop("_salts").join(table.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    joined = salted(keyed_rows, one_salt).join(salted(keyed_table, every_salt), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def asof_join(

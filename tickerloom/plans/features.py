@@ -53,6 +53,8 @@ FEATURE_COLUMNS = (*ROW_KEYS, *FEATURES)
 _COPY_ORDER = ("period_ending", "report_id", "rating_id")
 _MERGED_ORDER = (*PRICE_ORDER, *_COPY_ORDER)
 
+_DENSE_FEATURES = tuple(name for name in LOGISTIC_FEATURES if name not in REPORT_MEASURES)
+
 
 def merge_sources(cleaned: Market) -> DataFrame:
     """Every price with each report and each rating of its symbol; unmatched sides are null."""
@@ -100,33 +102,23 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     A report joins only the price dated at its period's end. The many gaps this leaves, and
     those of unrated symbols, are filled with medians.
     """
-    # Few prices have a report, so its measures travel as one mostly null struct.
-    reports = keyed_reports(cleaned["fundamentals"]).where("period_ending IS NOT NULL").select(
-        F.expr("struct(symbol, CAST(period_ending AS timestamp_ntz) AS date) AS _day"),
-        "report_id",
-        F.struct(*REPORT_MEASURES).alias("report"),
+    reports = keyed_reports(cleaned["fundamentals"])
+    examples = materialize(_next_row_examples(cleaned, reports, LabelRule(1, threshold)))
+    # Few prices have a report, so only those few are widened by its 22 measures.
+    reported = materialize(
+        lookup_join(
+            examples.where("report_id IS NOT NULL"),
+            reports.select("report_id", *REPORT_MEASURES),
+            "report_id",
+        )
     )
-    prices = cleaned["prices"].withColumn("_day", F.struct("symbol", "date"))
-    prices = lookup_join(prices, reports, "_day").drop("_day")
-
-    ratings = keyed_ratings(cleaned["esg_ratings"], RISK_FEATURES)
-    series = Series.of(prices, "symbol", (*PRICE_ORDER, "report_id"), joined=ratings)
-    rule, lags = LabelRule(1, threshold), {f"_lag_{n}": ("close", n) for n in range(1, WINDOW)}
-    rows = series.join(ratings, "left", ["rating_id"]).shift(lags, rule.look_ahead()).rows
-    returns = (relative_change("close", "_lag_1"), relative_change("close", "_lag_3"))
-    indicators = dict(zip(LOGISTIC_INDICATORS, returns + mean_and_deviation(["close", *lags])))
-    examples = rule.apply(rows).fillna({"label": 0}).withColumns(indicators)
-    examples = examples.dropna(subset=LOGISTIC_INDICATORS)
-
-    dense = [name for name in LOGISTIC_FEATURES if name not in REPORT_MEASURES]
-    examples = materialize(examples.select(*ROW_KEYS, *dense, "report.*", "label"))
-    reported = examples.where("report_id IS NOT NULL")
     fits = [
-        partial(exact_medians, examples, dense),
+        partial(exact_medians, examples, _DENSE_FEATURES),
         partial(exact_medians, reported, REPORT_MEASURES),
     ]
     dense_medians, report_medians = concurrently(examples.sparkSession, fits)
-    filled = fill_numbers(examples, dense_medians | report_medians)
+    whole = reported.unionByName(examples.where("report_id IS NULL"), allowMissingColumns=True)
+    filled = fill_numbers(whole, dense_medians | report_medians)
     return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label")
 
 
@@ -153,6 +145,22 @@ def latest_features(features: DataFrame) -> DataFrame:
     return latest.select("symbol", "date", *MERGED_IDS, *FEATURES)
 
 
+def _next_row_examples(cleaned: Market, reports: DataFrame, rule: LabelRule) -> DataFrame:
+    """The logistic set before filling, with the id of a row's report but not its measures."""
+    ends = reports.selectExpr("symbol", "CAST(period_ending AS timestamp_ntz) AS date", "report_id")
+    prices = lookup_join(cleaned["prices"], ends, ["symbol", "date"])
+    ratings = keyed_ratings(cleaned["esg_ratings"], RISK_FEATURES)
+    series = Series.of(prices, "symbol", (*PRICE_ORDER, "report_id"), joined=ratings)
+    lags = {f"_lag_{n}": ("close", n) for n in range(1, WINDOW)}
+    rows = series.join(ratings, "left", ["rating_id"]).shift(lags, rule.look_ahead()).rows
+    returns = (relative_change("close", "_lag_1"), relative_change("close", "_lag_3"))
+    indicators = dict(zip(LOGISTIC_INDICATORS, returns + mean_and_deviation(["close", *lags])))
+    examples = rule.apply(rows).fillna({"label": 0}).withColumns(indicators)
+    # std5 exists wherever ma5 does; testing it too would inline its long formula in the filter.
+    complete = examples.dropna(subset=["ret_1", "ret_3", "ma5"])
+    return complete.select(*ROW_KEYS, *_DENSE_FEATURES, "label")
+
+
 def _complete_rows(series: Series, rule: LabelRule | None, has_gaps: bool) -> DataFrame:
     """Incomplete rows count towards every offset, so they are dropped only at the end."""
     rows = with_indicators(series, rule.look_ahead() if rule else None, has_gaps).rows
