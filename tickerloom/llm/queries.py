@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import contamination_report
 from tickerloom.llm.exact_duplicates import exact_duplicates
+from tickerloom.llm.language_id import fit_languages
+from tickerloom.llm.language_model import score_documents
 from tickerloom.llm.mixing import MixSettings, fit_mix
+from tickerloom.llm.near_duplicates import near_duplicate_classes
+from tickerloom.llm.packing import pack_documents
 from tickerloom.llm.personal_data import RECOGNIZERS, find_personal_data
+from tickerloom.llm.repeated_passages import remove_repeats
 from tickerloom.sources.catalog import table_path
+from tickerloom.sources.scratch import scratch_folder
 
 PRODUCTION_MIX = MixSettings(weights=(5, 2, 1), budget=1.5, max_copies=2)
 
@@ -23,6 +29,40 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(table_path(folder, name))
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document's id falls into one of so many folds; a null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the corpus."""
+    scores = score_documents(read_table(spark, folder), train_on=~_in_fold(5, 1))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by models learned from the labels of three quarters of them."""
+    docs, held_out = read_table(spark, folder), _in_fold(4, 2)
+    found = fit_languages(docs.where(~held_out)).identify(F.col("text"))
+    judged = docs.select("doc_id", held_out.alias("held_out"), F.inline(F.array(found)))
+    return judged.withColumnRenamed("lang", "lang_pred")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
+    classes = near_duplicate_classes(read_table(spark, folder))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     report = contamination_report(read_table(spark, folder), read_table(spark, folder, "benchmark"))
@@ -38,12 +78,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every repeated passage of 400 bytes is cut out."""
+    return remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with its text, and how many they are."""
     groups = exact_duplicates(read_table(spark, folder))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus as rows of 2,048 token ids; their NumPy files go to the shared scratch folder."""
+    return pack_documents(read_table(spark, folder), folder=scratch_folder(spark))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts of the kinds that are always reported."""
     kinds = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.always]

@@ -50,7 +50,7 @@ class Workspace:
     """The intermediate tables of one job. They are removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folders: dict[DataFrame, OwnedFolder] = {}
 
     def __enter__(self) -> Workspace:
@@ -61,14 +61,14 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and cut their lineage."""
-        folder = OwnedFolder(self._spark, shared_folder(self._spark))
+        folder = OwnedFolder(self.spark, shared_folder(self.spark))
         table = write_table(rows, f"{folder.path}/rows")
         self._folders[table] = folder
         return table
 
     def discard(self, *tables: DataFrame) -> None:
-        """Give back the space of tables from :meth:`store` that nothing will read again."""
-        for table in tables:
+        """Give back the space of tables that nothing will read again, if they were stored here."""
+        for table in self._folders.keys() & tables:
             self._folders.pop(table).remove()
 
 
