@@ -168,8 +168,9 @@ _FOREST = {
     "--min-leaf": {"type": int},
     "--max-features": {"help": "sqrt, log2 or a number"},
     "--balanced": {"action": "store_true"},
-    "--n-crowns": {"type": int},
-    "--cell-rows": {"type": int},
+    "--max-train-rows": {"type": int, "help": "most rows to fit on; 0 for all"},
+    "--trees-per-grove": {"type": int},
+    "--max-bins": {"type": int},
     "--seed": {"type": int},
 }
 _DESCENT = {

@@ -19,7 +19,7 @@ from tickerloom.plans.prices import BAR_KEYS
 from tickerloom.plans.training import write_tables
 from tickerloom.schemas import FEATURES
 from tickerloom.session import concurrently, literal_frame
-from tickerloom.sources.scratch import materialized, temporary_folder
+from tickerloom.sources.scratch import materialized
 from tickerloom.sources.table import Table
 
 _BACKTEST_COLUMNS = (
@@ -36,12 +36,13 @@ def walk_forward(
     A year is skipped unless both labels were. Writes ``predictions`` and yearly ``reports``.
     """
     spark = examples.sparkSession
-    with materialized(examples) as stored, temporary_folder(spark) as folder:
+    with materialized(examples) as stored:
 
         def predict(year: int, n_train: int) -> DataFrame:
             train = stored.where(F.year("label_date") < year)
-            forest = Forest.fit(train, FEATURES, ["price_id"], f"{folder}/{year}", settings)
-            scored = forest.predict(stored.where(F.year("date") == year), [*BAR_KEYS, "label"])
+            forest = Forest.fit(train, FEATURES, ["price_id"], settings)
+            scored = forest.predict(stored.where(F.year("date") == year))
+            scored = scored.select(*BAR_KEYS, "label", "p_action", "prediction")
             return scored.withColumns({"test_year": F.lit(year), "n_train": F.lit(n_train)})
 
         years = _testable_years(stored)
@@ -66,27 +67,24 @@ def compare_models(
     and then restated in raw units. Trees are unaffected by that scaling. So whichever model is
     saved takes unscaled features.
     """
-    spark, best_path = examples.sparkSession, f"{output_dir}/model"
-    with materialized(time_split(examples, cut)) as split, temporary_folder(spark) as folder:
+    spark = examples.sparkSession
+    with materialized(time_split(examples, cut)) as split:
         train, test = split.where(TRAIN), split.where(TEST)
         moments = column_moments(train, FEATURES)
         scaled = train.withColumns(z_scores(moments))
         forest, linear, logistic = concurrently(
             spark,
             [
-                partial(Forest.fit, train, FEATURES, ["price_id"], folder, settings),
+                partial(Forest.fit, train, FEATURES, ["price_id"], settings),
                 lambda: fit_balanced_regression(scaled, FEATURES).in_raw_units(moments),
                 lambda: fit_logistic(scaled, FEATURES).in_raw_units(moments),
             ],
         )
-        formulas = {"linear": linear, "logistic": logistic}
-        results = {"forest": Confusion.of(forest.predict(test, ["price_id", "label"]))}
-        results |= {name: _confusion(model, test) for name, model in formulas.items()}
+        models = {"forest": forest, "linear": linear, "logistic": logistic}
+        results = {"forest": Confusion.of(forest.predict(test))}
+        results |= {name: _confusion(models[name], test) for name in ("linear", "logistic")}
         best = max(sorted(results), key=lambda name: results[name].balanced_accuracy)
-        if best == "forest":
-            forest.save(best_path)
-        else:
-            formulas[best].save(spark, best_path)
+        models[best].save(spark, f"{output_dir}/model")
     n_train = moments[FEATURES[0]].n
     return literal_frame(
         spark,
