@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -148,15 +149,24 @@ def test_positions_follow_the_order_with_nulls_last(spark, length):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_custom_calculation_gives_the_same_whole_or_in_segments(spark):
-    def total(frame):
-        return pd.DataFrame({"total": frame["close"].rolling(3).sum()})
+@pytest.mark.parametrize(
+    "formula, memory",
+    [
+        (lambda close: close.rolling(200, 1).mean(), lambda rows: rows.tail(199)),
+        (lambda close: close.cumsum(), lambda rows: rows.tail(1).assign(close=rows.close.sum())),
+        (lambda close: close.rank(), None),
+    ],
+    ids=["200-row mean", "running sum", "indivisible"],
+)
+def test_a_custom_calculation_on_a_hot_series_equals_one_call(spark, formula, memory):
+    def calculation(frame):
+        return pd.DataFrame({"result": formula(frame["close"])})
 
-    arguments = table(spark, hot=gappy_walk(600), cold=[1, 2, 3]), "symbol", ["date"], total
-    whole = records(transform_series(*arguments, "total double"))
-    split = transform_series(*arguments, "total double", memory=lambda frame: frame.tail(2))
-    assert {"symbol": "cold", "date": 2, "close": 3, "total": 6} in whole
-    assert_same_rows(records(split), whole)
+    rows = table(spark, hot=gappy_walk(600), cold=[1, 2, 3])
+    whole = rows.toPandas().sort_values("date")
+    expected = whole.assign(result=whole.groupby("symbol")["close"].transform(formula))
+    found = transform_series(rows, "symbol", ["date"], calculation, "result double", memory)
+    assert_same_rows(records(found), pa.table(expected.reset_index(drop=True)).to_pylist())
 
 
 def test_a_custom_calculation_must_keep_the_length(spark):
@@ -167,9 +177,3 @@ def test_a_custom_calculation_must_keep_the_length(spark):
     result = transform_series(rows, "symbol", ["date"], shorter, "total double")
     with pytest.raises(PythonException, match="turned 3 rows into 2"):
         result.collect()
-
-
-def test_an_indivisible_long_series_is_refused(spark):
-    rows = table(spark, a=[1, 2, 3])
-    with pytest.raises(ValueError, match="pass `memory`"):
-        transform_series(rows, "symbol", ["date"], pd.DataFrame, "x double", max_whole_rows=2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +16,8 @@ from tickerloom.operators.segments import FIRST_SEGMENT, SEGMENT, WHOLE, Segment
 
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
-# The longest series handed to a calculation in one piece.
-MAX_WHOLE_ROWS = 5_000_000
-# The most rows a calculation may ask to remember.
-MAX_MEMORY_ROWS = 64
+# A remembered row's place in its summary; null in the rows of the table itself.
+_RECALLED = "_recalled"
 
 
 def transform_series(
@@ -28,22 +27,21 @@ def transform_series(
     calculation: FrameFunction,
     outputs: StructType | str,
     memory: FrameFunction | None = None,
-    max_whole_rows: int = MAX_WHOLE_ROWS,
 ) -> DataFrame:
-    """Add the ``outputs`` columns that ``calculation`` gives for each key's ordered rows.
+    """Add the ``outputs`` columns that ``calculation`` gives for each key's whole, ordered series.
 
     ``calculation`` takes a series and returns one row per row; any other length is an error.
 
-    ``memory`` takes a stretch of a series and returns the few rows of it that later results can
-    depend on, such as the last four rows or the row with the highest value. With it, a hot
-    series is processed in parallel segments, each preceded by what is remembered of its whole
-    past, and the results equal those of a single call. Without it a series cannot be divided,
-    so one longer than ``max_whole_rows`` is refused rather than sent to one task.
+    ``memory`` never changes the result; it only lets many tasks share a hot series. It condenses
+    any stretch of a series into rows that, put in its place, give all later rows the same results:
+    the last 199 rows for a 200-row mean, say, or one made-up row with the total for a running sum.
+    It may return any number of rows, but must keep their key. A calculation without it cannot be
+    divided, and needs a task with room for the longest series.
     """
     outputs = StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
     schema = StructType(rows.schema.fields + outputs.fields)
     inputs, result_fields = rows.columns, to_arrow_schema(outputs)
-    in_order = [(name, "ascending") for name in order]
+    in_order = [(name, "ascending") for name in (_RECALLED, *order)]
 
     def calculate(group: pa.Table) -> pa.Table:
         series = group.sort_by(in_order)
@@ -53,51 +51,45 @@ def transform_series(
         extended = series.select(inputs)
         for field in result_fields:
             extended = extended.append_column(field, pa.array(results[field.name], field.type))
-        return extended.filter(series["_own"])
+        return extended.filter(series[_RECALLED].is_null())
 
-    if memory is None:
-        _refuse_long_series(rows, key, max_whole_rows)
+    own = rows.withColumn(_RECALLED, F.lit(None).cast("long"))
     segments = Segments.plan(rows, key, order) if memory else None
     if segments is None:
-        return rows.withColumn("_own", F.lit(True)).groupBy(key).applyInArrow(calculate, schema)
-    placed = segments.assign(rows)
-    remembered = _remembered(placed, segments, inputs, memory).withColumn("_own", F.lit(False))
-    extended = placed.withColumn("_own", F.lit(True)).unionByName(remembered)
+        return own.groupBy(key).applyInArrow(calculate, schema)
+    placed = segments.assign(own)
+    extended = placed.unionByName(_pasts(placed, segments, inputs, memory))
     return extended.groupBy(key, SEGMENT).applyInArrow(calculate, schema)
 
 
-def _refuse_long_series(rows: DataFrame, key: str, limit: int) -> None:
-    too_long = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    for value, length in too_long.head(1):
-        raise ValueError(f"series {value!r} has {length} rows; pass `memory` so it can be split")
-
-
-def _remembered(
+def _pasts(
     placed: DataFrame, segments: Segments, inputs: Sequence[str], memory: FrameFunction
 ) -> DataFrame:
-    """For each segment, copies of the earlier rows that it must see."""
+    """For each segment, the rows that stand for everything before it."""
     in_order = [(name, "ascending") for name in segments.order]
     last_segments = {span.start: span[-1] for span in segments.spans.values()}
-
-    def condense(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by(in_order)
-        kept = memory(stretch.select(inputs).to_pandas()).index if len(stretch) else []
-        if len(kept) > MAX_MEMORY_ROWS:
-            raise ValueError(f"a calculation may remember at most {MAX_MEMORY_ROWS} rows")
-        return stretch.take(pa.array(kept, pa.int64()))
-
-    def hand_on(kept: pa.Table) -> pa.Table:
-        kept = kept.sort_by(SEGMENT)
-        numbers, place = kept[SEGMENT].to_numpy(), kept.column_names.index(SEGMENT)
-        first = kept[FIRST_SEGMENT][0].as_py()
-        pasts = [kept.slice(0, 0)]
+    schema = placed.select(*inputs, FIRST_SEGMENT, SEGMENT, _RECALLED).schema.toNullable()
+
+    def condense(stretch: pa.Table, first: int, segment: int) -> pa.Table:
+        kept = stretch.select(inputs)
+        if len(kept):
+            kept = pa.Table.from_pandas(memory(kept.to_pandas()), kept.schema, preserve_index=False)
+        marks = np.full(len(kept), first), np.full(len(kept), segment), np.arange(len(kept))
+        return pa.table([*kept.columns, *marks], schema.names)
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        return condense(rows.sort_by(in_order), rows[FIRST_SEGMENT][0].as_py(), rows[SEGMENT][0].as_py())
+
+    def hand_on(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by([(SEGMENT, "ascending"), (_RECALLED, "ascending")])
+        numbers, first = summaries[SEGMENT].to_numpy(), summaries[FIRST_SEGMENT][0].as_py()
+        pasts = [summaries.slice(0, 0)]
         for segment in range(first, last_segments[first]):
             start, end = numbers.searchsorted([segment, segment + 1])
-            past = condense(pa.concat_tables([pasts[-1], kept[start:end]]))
-            following = pa.array([segment + 1] * len(past), pa.int64())
-            pasts.append(past.set_column(place, kept.field(SEGMENT), following))
+            stretch = pa.concat_tables([pasts[-1], summaries[start:end]])
+            pasts.append(condense(stretch, first, segment + 1))
         return pa.concat_tables(pasts)
 
     split = placed.where(F.col(FIRST_SEGMENT) != WHOLE)
-    per_segment = split.groupBy(SEGMENT).applyInArrow(condense, placed.schema)
-    return per_segment.groupBy(FIRST_SEGMENT).applyInArrow(hand_on, placed.schema)
+    per_segment = split.groupBy(SEGMENT).applyInArrow(summarize, schema)
+    return per_segment.groupBy(FIRST_SEGMENT).applyInArrow(hand_on, schema)
