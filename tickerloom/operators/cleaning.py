@@ -128,7 +128,7 @@ def z_scores(moments: Mapping[str, Moments]) -> dict[str, Column]:
 def is_outlier(moments: Mapping[str, Moments], z_limit: float = Z_LIMIT) -> Column:
     """Whether any column lies ``z_limit`` or more deviations out. Constant ones reject nothing."""
     tests = (
-        f"abs({quoted(name)} - {double(column.mean)}) >= {double(z_limit * column.sd)}"
+        f"abs({_z_score(name, column)}) >= {double(z_limit)}"
         for name, column in moments.items()
         if column.sd
     )
