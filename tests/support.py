@@ -18,17 +18,22 @@ _AS_IF_LARGE = {
 
 
 @contextlib.contextmanager
-def as_if_large(spark):
-    """Split every key of over 80 rows, and broadcast no table that grows with the data."""
-    for name, value in _AS_IF_LARGE.items():
+def configured(spark, settings):
+    """Change session settings for a ``with`` block."""
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in _AS_IF_LARGE:
+        for name in settings:
             spark.conf.unset(name)
 
 
+def as_if_large(spark):
+    """Split every key of over 80 rows, and broadcast no table that grows with the data."""
+    return configured(spark, _AS_IF_LARGE)
+
+
 def records(frame):
     """A Spark frame as a list of dicts."""
     return frame.toArrow().to_pylist()

@@ -1,10 +1,12 @@
 """Versioned tables and scratch space."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.support import plan_of
 from tickerloom.session import literal_frame
 from tickerloom.sources.scratch import materialized, shared_folder, temporary_folder
 from tickerloom.sources.table import Batch, Table, Versions
@@ -58,7 +60,24 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path, mon
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
         n_folders.append(len(table.folders()))
-    assert n_folders == [2, 3, 1, 2]
+    assert n_folders == [2, 3, 3, 3]
+    expected = {key: f"all new {key}" for key in range(10_000)}
+    table.upsert(pairs(spark, *expected.items()), ["key"])
+    assert dict(table.read().collect()) == expected and len(table.folders()) == 1
+
+
+def test_tiny_batches_read_one_partition_and_never_rewrite_the_main_data(spark, tmp_path):
+    table = Table(spark, str(tmp_path), bucket_by="key")
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    (main,) = table.folders()
+    for number in range(20):
+        table.upsert(pairs(spark, (number % 3, f"version {number}")), ["key"])
+    table.upsert(pairs(spark), ["key"])
+    assert table.folders()[0] == main and len(table.folders()) < 17
+    nearby = table.read(touched_by=pairs(spark, (1, None)))
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket", plan_of(nearby))
+    assert dict(nearby.collect())[1] == "version 19"
+    assert nearby.count() < 4000 and table.read().count() == 20_000
 
 
 def test_of_two_writers_the_second_fails(spark, tmp_path):

@@ -23,15 +23,19 @@ from tickerloom.operators.splits import DEFAULT_CUT, Holdout
 from tickerloom.plans import (
     backtests,
     cleaning,
+    daily,
     end_to_end,
     features,
     history,
     ingest,
     linear,
+    plain_csv,
     profiling,
+    refresh,
     serving,
     training,
 )
+from tickerloom.queries.features import feature_drift_report
 from tickerloom.schemas import MARKET_SOURCES, TABLES
 from tickerloom.session import build_session, literal_frame
 from tickerloom.sources.catalog import load, load_market
@@ -60,6 +64,21 @@ def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     return cleaning.clean_sources(spark, args.input, _cleaned(args), args.z_limit, args.format)
 
 
+def clean_csv(spark: SparkSession, args: Namespace) -> None:
+    """Clean an input folder of raw CSV files into three plain CSV tables."""
+    plain_csv.clean_raw_folder(spark, args.input, f"{args.output}/csv", args.z_limit)
+
+
+def export_cleaned(spark: SparkSession, args: Namespace) -> None:
+    """Publish the cleaned tables as three plain CSV tables for other tools."""
+    plain_csv.write_cleaned_files(cleaning.read_cleaned(spark, _cleaned(args)), f"{args.output}/csv")
+
+
+def daily_bars(spark: SparkSession, args: Namespace) -> None:
+    """Store one bar per symbol and trading day."""
+    daily.build_daily_bars(load(spark, args.input, "prices"), f"{args.output}/daily_bars")
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write histograms and box-plot figures beside the cleaned tables."""
     profiling.write_histograms(spark, _cleaned(args))
@@ -68,7 +87,7 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_features(spark: SparkSession, args: Namespace) -> None:
     """Build the serving table from the cleaned tables."""
-    features.build_feature_table(spark, _cleaned(args), f"{args.output}/features")
+    features.build_feature_table(_cleaned_tables(spark, args), f"{args.output}/features")
 
 
 def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -93,7 +112,7 @@ def train_linear(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and evaluate the logistic model of the next row's move."""
     folder = f"{args.output}/logistic"
-    examples = features.logistic_set(cleaning.read_cleaned(spark, _cleaned(args)))
+    examples = features.logistic_set(_cleaned_tables(spark, args))
     training.train_logistic(examples, folder, _settings(Holdout, args))
     return Table(spark, f"{folder}/report").read()
 
@@ -115,6 +134,19 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run_all(spark, args.input, args.output, args.z_limit, *options)
 
 
+def refresh_recommendations(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the price_updates table to the results of run-all, and show whose answer changed."""
+    live = refresh.LiveRecommendations(spark, args.output)
+    live.apply(load(spark, args.input, "price_updates"))
+    return live.read().where("changed").select("symbol", "date", "previous", "recommendation")
+
+
+def drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report how far each feature has drifted, month by month, since the cut date."""
+    report = feature_drift_report(spark, args.input, args.cut_date)
+    return Table(spark, f"{args.output}/drift").replace(report).read().sort("psi", ascending=False)
+
+
 def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Predict each year with a forest trained on earlier years only."""
     folder, settings = f"{args.output}/backtest", _settings(ForestSettings, args)
@@ -173,7 +205,10 @@ _FOREST = {
     "--max-bins": {"type": int},
     "--seed": {"type": int},
 }
+_CLEANED_CSV = {"--cleaned-csv": {"metavar": "FOLDER", "help": "start from plain cleaned CSV tables"}}
+_CUT_DATE = {"--cut-date": {"type": datetime.fromisoformat, "default": DEFAULT_CUT}}
 _DESCENT = {
+    "--max-draws": {"type": int},
     "--rate": {"type": float},
     "--steps": {"type": int},
     "--batch-size": {"type": int},
@@ -186,17 +221,20 @@ _COMMANDS: dict[Any, dict[str, dict[str, Any]]] = {
     import_csv: {"source": {"choices": MARKET_SOURCES}, "path": {}},
     ingest_lines: {"dataset": {"choices": list(ingest.DATASETS)}},
     clean: _Z_LIMIT | {"--format": {"choices": ("csv", "parquet"), "default": "csv"}},
+    clean_csv: _Z_LIMIT,
+    export_cleaned: {},
+    daily_bars: {},
     profile: {},
-    build_features: {},
-    train_forest: _LABELS | _HOLDOUT | _FOREST | {"--search": {"type": int, "metavar": "N"}},
-    train_linear: _LABELS | _HOLDOUT | _DESCENT,
-    train_logistic: _HOLDOUT,
+    build_features: _CLEANED_CSV,
+    train_forest: _CLEANED_CSV | _LABELS | _HOLDOUT | _FOREST | {"--search": {"type": int}},
+    train_linear: _CLEANED_CSV | _LABELS | _HOLDOUT | _DESCENT,
+    train_logistic: _CLEANED_CSV | _HOLDOUT,
     recommend: {"tickers": {"nargs": "*"}},
     run_all: _Z_LIMIT | _LABELS | _HOLDOUT | _FOREST,
     backtest: _LABELS | _FOREST,
-    compare_models: _LABELS
-    | _FOREST
-    | {"--cut-date": {"type": datetime.fromisoformat, "default": DEFAULT_CUT}},
+    compare_models: _LABELS | _FOREST | _CUT_DATE,
+    refresh_recommendations: {},
+    drift: _CUT_DATE,
     merge_updates: {},
     refresh_indicators: {},
     stream: {"name": {"choices": _STREAMS}, "--every": {"metavar": "INTERVAL"}},
@@ -233,9 +271,14 @@ def _cleaned(args: Namespace) -> str:
     return f"{args.output}/cleaned"
 
 
+def _cleaned_tables(spark: SparkSession, args: Namespace) -> cleaning.Market:
+    if args.cleaned_csv:
+        return plain_csv.read_cleaned_files(spark, args.cleaned_csv)
+    return cleaning.read_cleaned(spark, _cleaned(args))
+
+
 def _examples(spark: SparkSession, args: Namespace) -> DataFrame:
-    cleaned = cleaning.read_cleaned(spark, _cleaned(args))
-    return features.training_set(cleaned, _settings(LabelRule, args))
+    return features.training_set(_cleaned_tables(spark, args), _settings(LabelRule, args))
 
 
 def _dated(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_ISO_TIMESTAMP = r"\A *\d{4}-\d\d-\d\d(?:[ T][\d:.]+)? *\z"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -16,6 +17,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """Like :func:`parse_timestamp`, but also with a ``T``, fractions of a second or padding."""
+    return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
 def parse_date(text: Column) -> Column:
     """Like :func:`parse_timestamp`, dropping the time of day."""
     return parse_timestamp(text).cast("date")

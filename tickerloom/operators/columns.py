@@ -18,9 +18,16 @@ from pyspark.sql.types import (
 
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.sqltext import quoted
-from tickerloom.schemas import SOURCE_HEADERS
+from tickerloom.schemas import FEATURES, LOGISTIC_FEATURES, MARKET_SOURCES, SOURCE_HEADERS, TABLES
 
 _INTERCHANGEABLE = (NumericType, (DateType, TimestampType, TimestampNTZType))
+# Names that the jobs give a meaning of their own once prices are joined, labelled and scored.
+_TAKEN = frozenset().union(
+    *(TABLES[name].names for name in MARKET_SOURCES),
+    FEATURES,
+    LOGISTIC_FEATURES,
+    ("update_id", "is_outlier", "forward_return", "label_date", "label", "split", "p_action", "prediction"),
+)
 
 
 class SchemaError(ValueError):
@@ -75,6 +82,24 @@ def conform(rows: DataFrame, schema: StructType, table: str, parse_text: bool =
     return rows.selectExpr(*columns)
 
 
+def conform_source(rows: DataFrame, table: str) -> DataFrame:
+    """A source table under its declared schema. Prices also keep any further columns.
+
+    Of those, numbers become doubles, and one with a name that is taken gets the prefix ``extra_``.
+    """
+    schema = StructType([*TABLES[table]])
+    further = [f for f in rows.schema if f.name not in schema.names] if table == "prices" else []
+    for field in further:
+        schema.add(field.name, "double" if isinstance(field.dataType, NumericType) else field.dataType)
+    taken = [f.name for f in further if f.name in _TAKEN or f.name.startswith("_")]
+    return conform(rows, schema, table).withColumnsRenamed({n: f"extra_{n}" for n in taken})
+
+
+def further_price_columns(rows: DataFrame, kind: type[DataType] = DataType) -> list[str]:
+    """The undeclared price columns, of one kind, among prices or the examples made from them."""
+    return columns_of_type(rows, kind, exclude=_TAKEN)
+
+
 def columns_of_type(
     rows: DataFrame, kind: type[DataType], exclude: Collection[str] = ()
 ) -> list[str]:

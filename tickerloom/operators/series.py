@@ -66,16 +66,22 @@ class Series:
         """Remove columns that are no longer needed."""
         return replace(self, frame=self.frame.drop(*names))
 
-    def join(self, other: DataFrame, how: str, then_by: Sequence[str] = ()) -> Series:
-        """Left- or inner-join a table by key; ``then_by`` orders a row's several matches.
+    def join(
+        self, other: DataFrame, how: str, then_by: Sequence[str] = (), also: Column | None = None
+    ) -> Series:
+        """Left- or inner-join a table by key and ``also``; ``then_by`` orders a row's matches.
 
         The segment doubles as the join's salt, so one shuffle of the unmultiplied rows serves
         both the join and the windows, whether or not ``other`` is small.
         """
         if self.segments:
             other = self.segments.replicate(other)
-        joined = self.frame.repartition(*self._groups()).join(other, self._groups(), how)
-        return replace(self, frame=joined, order=(*self.order, *then_by))
+        theirs = {name: f"_other_{name}" for name in self._groups()}
+        conditions = [F.col(own) == F.col(their) for own, their in theirs.items()]
+        joined = self.frame.repartition(*self._groups()).join(
+            other.withColumnsRenamed(theirs), conditions + ([] if also is None else [also]), how
+        )
+        return replace(self, frame=joined.drop(*theirs.values()), order=(*self.order, *then_by))
 
     def shift(
         self, earlier: Mapping[str, Offset] | None = None, later: Mapping[str, Offset] | None = None

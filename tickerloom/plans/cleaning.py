@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from tickerloom.operators.cleaning import Z_LIMIT, Cleaner, fill_numbers, z_scores
-from tickerloom.operators.columns import columns_of_type, conform, normalize_headers
+from tickerloom.operators.columns import columns_of_type, conform_source, normalize_headers
 from tickerloom.operators.ordering import sort_rows
 from tickerloom.operators.quantiles import approximate_quantiles, exact_medians
-from tickerloom.schemas import BAR_NUMBERS, MARKET_SOURCES, REPORT_MEASURES, TABLES
+from tickerloom.schemas import BAR_NUMBERS, MARKET_SOURCES, REPORT_MEASURES
 from tickerloom.session import concurrently, literal_frame
 from tickerloom.sources.catalog import load_market
 from tickerloom.sources.table import Table
@@ -22,7 +22,7 @@ from tickerloom.sources.table import Table
 # Prices, company reports and risk ratings, by table name.
 Market = Mapping[str, DataFrame]
 
-_STORED_ORDER = {
+STORED_ORDER = {
     "prices": ("symbol", "date", "price_id"),
     "fundamentals": ("ticker_symbol", "period_ending", "report_id"),
     "esg_ratings": ("symbol", "rating_id"),
@@ -57,7 +57,7 @@ def clean_source(
     """Store one cleaned source as the sorted table ``<name>``, with ``<name>_statistics``."""
     spark = source.sparkSession
     cleaner = fit_cleaner(source, z_limit)
-    cleaned = sort_rows(cleaner.transform(source), _STORED_ORDER[name])
+    cleaned = sort_rows(cleaner.transform(source), STORED_ORDER[name])
     concurrently(
         spark,
         [
@@ -100,7 +100,7 @@ def read_cleaned(spark: SparkSession, cleaned_dir: str) -> Market:
 
     def read(name: str) -> DataFrame:
         stored = Table(spark, f"{cleaned_dir}/{name}").read()
-        return conform(normalize_headers(stored), TABLES[name], name)
+        return conform_source(normalize_headers(stored), name)
 
     reads = [partial(read, name) for name in MARKET_SOURCES]
     return dict(zip(MARKET_SOURCES, concurrently(spark, reads)))
@@ -119,7 +119,8 @@ def load_cleaner(spark: SparkSession, cleaned_dir: str, name: str) -> Cleaner:
 def clean_updates(updates: DataFrame, cleaned_dir: str) -> DataFrame:
     """Put new price rows on the history's scale, from its saved statistics, and flag outliers."""
     cleaner = load_cleaner(updates.sparkSession, cleaned_dir, "prices")
-    return cleaner.flag(updates.drop("sent_at").distinct())
+    absent = {name: F.lit(None).cast("double") for name in cleaner.medians.keys() - updates.columns}
+    return cleaner.flag(updates.drop("sent_at").distinct().withColumns(absent))
 
 
 def audit_price_outliers(prices: DataFrame, output_dir: str, z_limit: float = Z_LIMIT) -> DataFrame:

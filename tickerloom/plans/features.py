@@ -11,11 +11,13 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import relative_change
+from tickerloom.functions.sqltext import quoted
 from tickerloom.operators.cleaning import fill_numbers
+from tickerloom.operators.columns import further_price_columns
 from tickerloom.operators.indicators import WINDOW, mean_and_deviation, with_indicators
 from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.labels import LabelRule
@@ -23,7 +25,7 @@ from tickerloom.operators.ordering import latest_rows
 from tickerloom.operators.quantiles import exact_medians
 from tickerloom.operators.segments import sort_like
 from tickerloom.operators.series import Series
-from tickerloom.plans.cleaning import Market, read_cleaned
+from tickerloom.plans.cleaning import Market
 from tickerloom.plans.companies import (
     current_ratings,
     keyed_ratings,
@@ -58,9 +60,13 @@ _DENSE_FEATURES = tuple(name for name in LOGISTIC_FEATURES if name not in REPORT
 
 def merge_sources(cleaned: Market) -> DataFrame:
     """Every price with each report and each rating of its symbol; unmatched sides are null."""
-    merged = lookup_join(cleaned["prices"], keyed_reports(cleaned["fundamentals"]), "symbol")
-    merged = lookup_join(merged, keyed_ratings(cleaned["esg_ratings"]), "symbol")
-    return merged.select(*ROW_KEYS, *(name for name in merged.columns if name not in ROW_KEYS))
+    reports, ratings = keyed_reports(cleaned["fundamentals"]), keyed_ratings(cleaned["esg_ratings"])
+    reported = reports.select("symbol", F.lit(True).alias("_reported")).distinct()
+    only_rated = lookup_join(ratings, reported, "symbol").where("_reported IS NULL").drop("_reported")
+    # The two small sides are combined first, so that the prices meet a single join.
+    companies = lookup_join(reports, ratings, "symbol").unionByName(only_rated, allowMissingColumns=True)
+    merged = lookup_join(cleaned["prices"], materialize(companies), "symbol")
+    return merged.select(*ROW_KEYS, *(quoted(name) for name in merged.columns if name not in ROW_KEYS))
 
 
 def merged_features(cleaned: Market, rule: LabelRule | None = None) -> DataFrame:
@@ -100,10 +106,10 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     """The logistic model's examples, labelled from the next row.
 
     A report joins only the price dated at its period's end. The many gaps this leaves, and
-    those of unrated symbols, are filled with medians.
+    those of unrated symbols, are filled with medians. Further price columns are carried along.
     """
     reports = keyed_reports(cleaned["fundamentals"])
-    examples = materialize(_next_row_examples(cleaned, reports, LabelRule(1, threshold)))
+    examples = materialize(next_row_examples(cleaned, reports, LabelRule(1, threshold)))
     # Few prices have a report, so only those few are widened by its 22 measures.
     reported = materialize(
         lookup_join(
@@ -119,7 +125,8 @@ def logistic_set(cleaned: Market, threshold: float = 0.01) -> DataFrame:
     dense_medians, report_medians = concurrently(examples.sparkSession, fits)
     whole = reported.unionByName(examples.where("report_id IS NULL"), allowMissingColumns=True)
     filled = fill_numbers(whole, dense_medians | report_medians)
-    return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, "label")
+    further = map(quoted, further_price_columns(cleaned["prices"]))
+    return filled.select(*ROW_KEYS, *LOGISTIC_FEATURES, *further, "label")
 
 
 def store_features(features: DataFrame, prices: DataFrame, path: str) -> DataFrame:
@@ -130,9 +137,8 @@ def store_features(features: DataFrame, prices: DataFrame, path: str) -> DataFra
     return Table(rows.sparkSession, path).replace(ordered).read()
 
 
-def build_feature_table(spark: SparkSession, cleaned_dir: str, path: str) -> tuple[int, int]:
+def build_feature_table(cleaned: Market, path: str) -> tuple[int, int]:
     """Build the serving table from the cleaned tables; return its row and column counts."""
-    cleaned = read_cleaned(spark, cleaned_dir)
     stored = store_features(merged_features(cleaned), cleaned["prices"], path)
     shape = stored.count(), len(stored.columns)
     log.info("stored %d rows of %d columns at %s", *shape, path)
@@ -145,20 +151,23 @@ def latest_features(features: DataFrame) -> DataFrame:
     return latest.select("symbol", "date", *MERGED_IDS, *FEATURES)
 
 
-def _next_row_examples(cleaned: Market, reports: DataFrame, rule: LabelRule) -> DataFrame:
+def next_row_examples(cleaned: Market, reports: DataFrame, rule: LabelRule) -> DataFrame:
     """The logistic set before filling, with the id of a row's report but not its measures."""
-    ends = reports.selectExpr("symbol", "CAST(period_ending AS timestamp_ntz) AS date", "report_id")
-    prices = lookup_join(cleaned["prices"], ends, ["symbol", "date"])
+    ends = reports.selectExpr("symbol", "CAST(period_ending AS timestamp_ntz) AS _end", "report_id")
     ratings = keyed_ratings(cleaned["esg_ratings"], RISK_FEATURES)
-    series = Series.of(prices, "symbol", (*PRICE_ORDER, "report_id"), joined=ratings)
+    # An equality would make the date a key of the join, which would then need a shuffle of its own.
+    on_last_day = F.expr("date >= _end AND date <= _end")
+    series = Series.of(cleaned["prices"], "symbol", PRICE_ORDER, joined=ratings)
+    series = series.join(ends, "left", ["report_id"], on_last_day).join(ratings, "left", ["rating_id"])
     lags = {f"_lag_{n}": ("close", n) for n in range(1, WINDOW)}
-    rows = series.join(ratings, "left", ["rating_id"]).shift(lags, rule.look_ahead()).rows
+    rows = series.shift(lags, rule.look_ahead()).rows
     returns = (relative_change("close", "_lag_1"), relative_change("close", "_lag_3"))
     indicators = dict(zip(LOGISTIC_INDICATORS, returns + mean_and_deviation(["close", *lags])))
     examples = rule.apply(rows).fillna({"label": 0}).withColumns(indicators)
     # std5 exists wherever ma5 does; testing it too would inline its long formula in the filter.
     complete = examples.dropna(subset=["ret_1", "ret_3", "ma5"])
-    return complete.select(*ROW_KEYS, *_DENSE_FEATURES, "label")
+    further = map(quoted, further_price_columns(cleaned["prices"]))
+    return complete.select(*ROW_KEYS, *_DENSE_FEATURES, *further, "label")
 
 
 def _complete_rows(series: Series, rule: LabelRule | None, has_gaps: bool) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -20,15 +21,15 @@ from tickerloom.functions.numbers import (
 from tickerloom.operators.custom import transform_series
 from tickerloom.operators.indicators import with_returns
 from tickerloom.operators.labels import LABELS, LabelRule, action_labels
-from tickerloom.operators.ordering import ascending, sort_rows, top_k
+from tickerloom.operators.ordering import sort_rows, top_k
 from tickerloom.operators.profiling import approximate_box_stats
 from tickerloom.operators.series import Series
-from tickerloom.operators.skew import tag_keys
 from tickerloom.plans.companies import current_ratings
 from tickerloom.schemas import BAR_NUMBERS
 from tickerloom.session import literal_frame
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import Table
+from tickerloom.sources.text_files import in_file_order
 
 # Within a symbol; a repeated bar counts as a row of its own.
 PRICE_ORDER = ("date", "price_id")
@@ -83,19 +84,17 @@ def daily_movers(prices: DataFrame, k: int = 10) -> DataFrame:
 def export_sorted(prices: DataFrame, path: str) -> DataFrame:
     """Write the history as sorted CSV files and read it back with each row's ``position``.
 
-    The sort leaves files of similar size whose names follow the order, so a position is the
-    row's rank in its file plus the sizes of the files before it.
+    Files hold a bounded number of rows and their names follow the order, so a position is the
+    row's place in its file plus the sizes of the files before it.
     """
-    order = ("symbol", *PRICE_ORDER)
-    ordered = sort_rows(with_finite(prices, BAR_NUMBERS), order)
+    ordered = sort_rows(with_finite(prices, BAR_NUMBERS), ("symbol", *PRICE_ORDER))
     exported = Table(prices.sparkSession, path).replace(ordered, "csv").read()
-    exported = exported.withColumn("_file", F.col("_metadata.file_name"))
-    sizes = dict(exported.groupBy("_file").count().collect())
-    files = sorted(sizes, key=lambda name: (len(name), name))
-    offsets = dict(zip(files, accumulate(map(sizes.get, files), initial=0)))
-    rank = F.row_number().over(Window.partitionBy("_file").orderBy(*ascending(order)))
-    ranked = tag_keys(exported.withColumn("_rank", rank), "_file", offsets, "_offset", 0)
-    return ranked.select(F.expr("_offset + _rank - 1 AS position"), *prices.columns)
+    return in_file_order(exported, _part_number).select("position", *prices.columns)
+
+
+def _part_number(path: str) -> list[int]:
+    """The task that wrote one of Spark's part files, and the file's place among that task's."""
+    return list(map(int, re.search(r"part-(\d+)-[^/]*-c(\d+)\.csv$", path).groups()))
 
 
 def label_balance(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.operators.drift import monthly_drift
 from tickerloom.operators.profiling import profile_by_label
+from tickerloom.operators.splits import DEFAULT_CUT
 from tickerloom.plans import audits, features
 from tickerloom.plans.cleaning import read_cleaned
 from tickerloom.plans.companies import with_reports_asof
@@ -18,7 +22,7 @@ from tickerloom.queries.inputs import (
 )
 from tickerloom.schemas import FEATURES, REPORT_FEATURES
 from tickerloom.sources.catalog import load, load_market
-from tickerloom.sources.scratch import scratch_folder
+from tickerloom.sources.scratch import materialize, scratch_folder
 from tickerloom.sources.table import Table
 
 
@@ -30,7 +34,7 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored serving table: every merged row that has all 16 features."""
     path = scratch_folder(spark)
-    features.build_feature_table(spark, cleaned_folder(spark, data_dir), path)
+    features.build_feature_table(read_cleaned(spark, cleaned_folder(spark, data_dir)), path)
     return Table(spark, path).read().select(*FEATURE_COLUMNS)
 
 
@@ -70,6 +74,14 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_by_label(features.point_in_time_examples(load_market(spark, data_dir)), FEATURES)
 
 
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_CUT
+) -> DataFrame:
+    """Month by month, how far each point-in-time feature has drifted from the training period."""
+    rows = features.point_in_time_features(load_market(spark, data_dir))
+    return monthly_drift(materialize(rows.select("date", *FEATURES)), FEATURES, training_end)
+
+
 def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw prices reach the training set, and where the others are lost."""
     return audits.row_attrition(load_market(spark, data_dir))

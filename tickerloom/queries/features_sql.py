@@ -3,6 +3,7 @@
 from tickerloom.queries.inputs_sql import (
     BARS,
     CLEANED,
+    CUT,
     FEATURE_LIST,
     FEATURE_ROW,
     MERGED,
@@ -39,6 +40,26 @@ SELECT price_id, report_id, rating_id, symbol, date,
     {each("coalesce({0}, median({0}) OVER ()) AS {0}", LOGISTIC_FEATURES)}, label
 FROM joined"""
 
+FEATURE_DRIFT_REPORT = f"""
+WITH {POINT_IN_TIME},
+cells AS (
+    SELECT if(date < {CUT}, NULL, date_trunc('month', date)::DATE) AS month,
+        unnest({list(FEATURES)}) AS feature, unnest([{FEATURE_LIST}]) AS value
+    FROM point_in_time),
+deciles AS (
+    SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, list_sort(list(value)) AS sorted FROM cells WHERE month IS NULL GROUP BY 1)),
+counts AS (
+    SELECT feature, month, count(*) AS n, [{each("count(*) FILTER (bin = {0})", "0123456789")}] AS bins
+    FROM (
+        SELECT *, len([e FOR e IN edges IF value - e > 1e-9]) AS bin
+        FROM cells JOIN deciles USING (feature))
+    GROUP BY feature, month),
+shares AS (SELECT *, [(c + 0.5) / (n + 5) FOR c IN bins] AS p FROM counts)
+SELECT feature, m.month, b.n AS n_base, m.n, b.bins AS base_counts, m.bins AS month_counts,
+    list_sum([(m.p[k] - b.p[k]) * ln(m.p[k] / b.p[k]) FOR k IN range(1, 11)]) AS psi
+FROM shares m JOIN shares b USING (feature) WHERE b.month IS NULL AND m.month IS NOT NULL"""
+
 FEATURE_PROFILE_BY_LABEL = f"""
 WITH {POINT_IN_TIME}
 SELECT feature, count(*) FILTER (label = 0) AS n_hold, count(*) FILTER (label = 1) AS n_action,

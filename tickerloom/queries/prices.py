@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from tickerloom.operators import indicators, labels, metrics, splits
 from tickerloom.operators.series import Series
 from tickerloom.plans import prices
+from tickerloom.plans.daily import build_daily_bars
 from tickerloom.plans.prices import BAR_KEYS, PRICE_ORDER
 from tickerloom.sources.catalog import load
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialize, scratch_folder
+
+
+def daily_bars_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one stored bar per normalised symbol and trading day, gaps filled."""
+    return build_daily_bars(load(spark, data_dir, "prices"), scratch_folder(spark))
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the queries on unscaled prices, in DuckDB's SQL."""
 
-from tickerloom.queries.inputs_sql import BARS, CUT, RATINGS, smoothing
+from tickerloom.queries.inputs_sql import BARS, CUT, FINITE, RATINGS, STRIP, each, smoothing
+from tickerloom.schemas import BAR_NUMBERS
 
 _KEYS = "price_id, symbol, date"
 _SERIES = "WINDOW w AS (PARTITION BY symbol ORDER BY date, price_id)"
@@ -11,6 +12,25 @@ PRICE_CHANGES = f"WITH {BARS} SELECT {_KEYS}, delta, gain, loss, accel FROM seri
 RELATIVE_STRENGTH = f"WITH {BARS} SELECT {_KEYS}, avg_gain, avg_loss, rsi_14 FROM series"
 ACTION_LABELS = f"WITH {BARS} SELECT {_KEYS}, label_date, forward_return, label FROM labelled"
 
+DAILY_BARS_BUILD = f"""
+WITH counted AS (
+    SELECT upper({STRIP.format("symbol")}) AS ticker, date, date::DATE AS trade_day,
+        {each(FINITE, BAR_NUMBERS)}
+    FROM prices WHERE ticker != '' AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY price_id DESC) = 1),
+grid AS (
+    SELECT ticker, trade_day
+    FROM (SELECT ticker, min(trade_day) AS first, max(trade_day) AS last FROM counted GROUP BY 1)
+    JOIN (SELECT DISTINCT trade_day FROM counted) ON trade_day BETWEEN first AND last),
+days AS (
+    SELECT ticker AS symbol, trade_day, count(date) AS n_bars, arg_min(open, date) AS open,
+        arg_max(close, date) AS own, min(low) AS low, max(high) AS high, sum(volume) AS volume
+    FROM grid LEFT JOIN counted USING (ticker, trade_day) GROUP BY ALL)
+SELECT symbol, trade_day, n_bars, open,
+    last_value(own IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_day) AS close,
+    low, high, volume, own IS NULL AND close IS NOT NULL AS close_filled
+FROM days"""
+
 SMOOTHED_CLOSE = f"""
 WITH {BARS},
 inflows AS (

@@ -1,6 +1,19 @@
 """The results of the request and form queries, in DuckDB's SQL."""
 
-from tickerloom.queries.inputs_sql import FEATURE_ROW, FORMS, LINEAR_SCORE, MERGED, REQUESTS
+from tickerloom.queries.inputs_sql import (
+    CLEANED,
+    COMPLETE,
+    FEATURE_LIST,
+    FEATURE_ROW,
+    FORMS,
+    LINEAR_SCORE,
+    MERGED,
+    REQUESTS,
+    STRIP,
+    each,
+    indicators,
+)
+from tickerloom.schemas import BAR_NUMBERS
 
 MODEL_IN_USE = "(FROM linear_models ORDER BY model_id DESC LIMIT 1)"
 RECOMMENDATION = "['Hold', 'Action (Buy/Sell)'][(abs(score) > 0.01)::INT + 1] AS recommendation"
@@ -30,3 +43,29 @@ quotes AS (
 SELECT request_id, symbol, price_id, date, close,
     (requested_at::DATE - date::DATE)::INT AS age_days
 FROM requests ASOF LEFT JOIN quotes ON symbol = quoted AND requested_at >= date"""
+
+_FILLED = "coalesce(CASE WHEN isfinite({0}) THEN {0} END, (SELECT median({0}) FROM prices_raw))"
+_Z_SCORE = "(SELECT (u.{{0}} - favg({{0}})) / nullif(stddev_pop({{0}}), 0) FROM prices_{0})"
+
+# The features behind the refreshed recommendations, as a rebuild from all prices gives them.
+REFRESHED_FEATURES = f"""
+WITH {CLEANED},
+valid AS (
+    SELECT update_id, symbol, date, {each(_FILLED + " AS {0}", BAR_NUMBERS)}
+    FROM price_updates WHERE symbol IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY update_id DESC) = 1),
+patched AS (
+    FROM prices_clean ANTI JOIN valid USING (symbol, date)
+    UNION ALL BY NAME
+    SELECT update_id, symbol, date, {each(_Z_SCORE.format("kept") + " AS {0}", BAR_NUMBERS)}
+    FROM valid u
+    WHERE {each(f"coalesce(abs({_Z_SCORE.format('filled')}) < 3.5, true)", BAR_NUMBERS, " AND ")}),
+merged AS (
+    SELECT p.*, f.*, e.* EXCLUDE (symbol) FROM patched p
+    JOIN fundamentals_clean f ON p.symbol = {STRIP.format("f.ticker_symbol")}
+    JOIN esg_ratings_clean e ON p.symbol = {STRIP.format("e.symbol")}),
+{indicators("series", "merged", "date, price_id, period_ending, report_id, rating_id")}
+SELECT upper(symbol) AS symbol, date, update_id, {FEATURE_LIST}
+FROM series WHERE date IS NOT NULL AND {COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY upper(symbol) ORDER BY date DESC, update_id DESC,
+    price_id DESC, period_ending DESC NULLS FIRST, report_id DESC, rating_id DESC) = 1"""

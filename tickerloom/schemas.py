@@ -76,6 +76,22 @@ SOURCE_HEADERS = {
     "gov_risk": "Governance Risk Score",
 }
 
+# Report headers that are not the column name in title case.
+_REPORT_SPELLINGS = {
+    "research_and_development": "Research and Development",
+    "cash_and_cash_equivalents": "Cash and Cash Equivalents",
+    "short_term_investments": "Short-Term Investments",
+    "long_term_debt": "Long-Term Debt",
+    "net_cash_flow_operating": "Net Cash Flow-Operating",
+}
+
+
+def source_header(table: str, name: str) -> str:
+    """How the raw files of a table spell a column."""
+    if table == "prices":
+        return name
+    return (SOURCE_HEADERS | _REPORT_SPELLINGS).get(name) or name.replace("_", " ").title()
+
 
 def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -14,12 +14,18 @@ from pyspark.sql.types import StructType
 
 SEGMENT_ROWS = "spark.tickerloom.segmentRows"
 BROADCAST_BYTES = "spark.tickerloom.broadcastBytes"
+FILE_ROWS = "spark.tickerloom.fileRows"
+TABLE_BUCKETS = "spark.tickerloom.tableBuckets"
 
 _DEFAULT_SETTINGS = {
     # Rows of one key that a task is given; a key with over twice as many is split.
     SEGMENT_ROWS: 100_000,
     # Largest measured size at which a lookup table is broadcast.
     BROADCAST_BYTES: 32 * 1024 * 1024,
+    # Most rows in one written CSV file.
+    FILE_ROWS: 1_000_000,
+    # Partitions of a table that is kept current; a batch reads only those of its keys.
+    TABLE_BUCKETS: 8,
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

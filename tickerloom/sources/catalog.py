@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.columns import conform, normalize_headers
+from tickerloom.operators.columns import conform, conform_source, normalize_headers
 from tickerloom.schemas import MARKET_SOURCES, TABLES
 from tickerloom.session import concurrently
 
@@ -27,6 +27,16 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_market(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Prices, company reports and risk ratings by table name, all three schemas checked."""
-    tables = concurrently(spark, [partial(load, spark, folder, name) for name in MARKET_SOURCES])
-    return dict(zip(MARKET_SOURCES, tables))
+    """Prices with all their columns, company reports and risk ratings, their schemas checked."""
+
+    def read(name: str) -> DataFrame:
+        return conform_source(load_whole(spark, folder, name), name)
+
+    return dict(zip(MARKET_SOURCES, concurrently(spark, [partial(read, n) for n in MARKET_SOURCES])))
+
+
+def signature(spark: SparkSession, folder: str, name: str) -> tuple[int, int | None]:
+    """A value that changes with the name, size or time of any file of a source table."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(table_path(folder, name))
+    return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

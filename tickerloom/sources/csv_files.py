@@ -1,7 +1,12 @@
-"""CSV files: a lossless dialect for the library's own output and a lenient reader for others'."""
+"""CSV files: a lossless dialect for the library's own output and a lenient reader for others'.
+
+Spark cannot split a file among tasks if its fields may hold line breaks, so that mode is used only
+for files in which one does.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +16,14 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from tickerloom.functions.numbers import is_decimal
 from tickerloom.functions.sqltext import quoted
 from tickerloom.operators.columns import canonical_names, conform, require_columns
+from tickerloom.session import FILE_ROWS, setting
+from tickerloom.sources.filesystem import Location
+from tickerloom.sources.text_files import has_open_quote
 
 # The spellings of a missing value in raw files.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
-_RFC_4180 = {"header": True, "escape": '"', "multiLine": True}
+_RFC_4180 = {"header": True, "escape": '"'}
 _LOSSLESS = {
     **_RFC_4180,
     "lineSep": "\n",
@@ -31,15 +39,39 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, with headers, that :func:`read_csv` reads back exactly."""
     times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
     as_text = rows.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
-    as_text.write.options(**_LOSSLESS).csv(path)
+    file_rows = setting(rows.sparkSession, FILE_ROWS)
+    as_text.write.options(**_LOSSLESS, maxRecordsPerFile=file_rows).csv(path)
+
+
+def publish_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Make ``folder/name`` a plain folder of CSV parts that holds exactly these rows.
+
+    It is written elsewhere and then renamed. Whatever had the name is kept under ``_earlier``.
+    """
+    spark, tag = rows.sparkSession, uuid.uuid4().hex
+    write_csv(rows, f"{folder}/_drafts/{tag}")
+    current = Location(spark, f"{folder}/{name}")
+    if current.exists():
+        current.move_to(f"{folder}/_earlier/{tag}")
+    Location(spark, f"{folder}/_drafts/{tag}").move_to(f"{folder}/{name}")
+
+
+def has_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a quoted field spans lines in any of the files. Nothing is parsed to find out."""
+    return spark.read.text(path).where(has_open_quote(F.col("value"))).count() > 0
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, line_breaks: bool | None = None
+) -> DataFrame:
     """Read well-formed CSV files against a declared schema; a malformed record is an error.
 
-    Columns are found by header, in any order, case or padding. Others are ignored.
+    Columns are found by header, in any order, case or padding. Others are ignored. A caller who
+    knows the answer of :func:`has_line_breaks` saves a pass by giving it.
     """
-    headers = spark.read.options(**_LOSSLESS).csv(path).columns
+    line_breaks = has_line_breaks(spark, path) if line_breaks is None else line_breaks
+    dialect = {**_LOSSLESS, "multiLine": line_breaks}
+    headers = spark.read.options(**dialect).csv(path).columns
     names = canonical_names(headers)
     require_columns(names, schema.names, str(path))
     # Casting text to a timestamp is several times faster than the reader's pattern parser.
@@ -48,7 +80,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
         [StructField(header, kinds.get(name, StringType())) for header, name in zip(headers, names)]
     )
     reader = spark.read.schema(layout).options(
-        **_LOSSLESS, nullValue=_NO_TOKEN, enforceSchema=False, mode="FAILFAST"
+        **dialect, nullValue=_NO_TOKEN, enforceSchema=False, mode="FAILFAST"
     )
     rows = reader.csv(path).withColumnsRenamed(dict(zip(headers, names)))
     return conform(rows, schema, str(path), parse_text=True)
@@ -70,7 +102,8 @@ def read_raw_csv(spark: SparkSession, path: str, dates: Sequence[str] = ()) -> D
 
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share a header as text, under canonical names, with nulls for gaps."""
-    text = spark.read.options(**_RFC_4180, mode="FAILFAST").csv(path)
+    reader = spark.read.options(**_RFC_4180, multiLine=has_line_breaks(spark, path))
+    text = reader.csv(path, mode="FAILFAST")
     text = text.toDF(*canonical_names(text.columns))
     return text.withColumns({name: unless_missing(F.col(quoted(name))) for name in text.columns})
 

@@ -29,11 +29,12 @@ class Location:
     def size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
-    def signature(self) -> list[int]:
-        """File count, total size and modification time: enough to notice changed input."""
-        content = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return [content.getFileCount(), content.getLength(), changed]
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to a path that must not exist yet."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{self._path.toString()} could not be moved to {path}")
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

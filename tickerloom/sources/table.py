@@ -17,15 +17,18 @@ from pyspark.sql.types import StructType
 
 from tickerloom.operators.columns import conform
 from tickerloom.operators.ordering import latest_rows
-from tickerloom.sources.csv_files import read_csv, write_csv
+from tickerloom.session import TABLE_BUCKETS, setting
+from tickerloom.sources.csv_files import has_line_breaks, read_csv, write_csv
 from tickerloom.sources.filesystem import Location
 
-# Upserts are folded into the main data once they outweigh it, or once this many have piled up.
+# Once upserts have made this many patches, the smaller half of them is merged into one. They are
+# folded into the main data only when they outweigh it.
 MAX_PATCHES = 16
 # Once appends have made this many parts, the smaller half of them is merged into one.
 MAX_PARTS = 64
 # The column that tells versions of a row apart: 0 in the main data, then rising.
 PATCH = "_patch"
+_BUCKET = "_bucket"
 
 
 class Versions:
@@ -69,11 +72,16 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A Parquet or CSV table with atomic replace, append and upsert. One writer at a time."""
+    """A table with atomic replace, append and upsert. One writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``bucket_by`` is a SQL expression of the key, such as ``symbol``. The table is then partitioned
+    by its hash, and a reader that names the rows it is ``touched_by`` scans only their partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._bucket_by = bucket_by
         self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -88,18 +96,29 @@ class Table:
         manifest = self._versions.required()
         return [f"{self.path}/{part}" for part in manifest["parts"] + manifest["patches"]]
 
-    def read(self) -> DataFrame:
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._rows(self._versions.required())
+        manifest = self._versions.required()
+        return self._rows(manifest, _buckets_of(touched_by, manifest))
 
-    def read_versions(self) -> DataFrame:
+    def read_versions(self, touched_by: DataFrame | None = None) -> DataFrame:
         """Every stored version of every row, for a reader that picks the newest on its way."""
         manifest = self._versions.required()
-        main = self._scan(manifest, manifest["parts"]).withColumn(PATCH, F.lit(0))
-        return main.unionByName(self._patches(manifest)) if manifest["patches"] else main
+        buckets = _buckets_of(touched_by, manifest)
+        main = self._scan(manifest, manifest["parts"], buckets).withColumn(PATCH, F.lit(0))
+        if not manifest["patches"]:
+            return main
+        return main.unionByName(self._scan(manifest, manifest["patches"], buckets, patched=True))
+
+    def with_stored_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The given rows together with the table's rows for the same keys."""
+        if not self.exists():
+            return rows
+        keys = rows.select(*key).distinct()
+        return rows.unionByName(self.read(touched_by=rows).join(keys, list(key), "left_semi"))
 
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> Table:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, as 'parquet' or, if it will not be added to, as 'csv'."""
         manifest = self._versions.current()
         self._versions.publish(manifest, **self._whole(rows, file_format), batches={})
         return self
@@ -110,10 +129,10 @@ class Table:
         if _applied(manifest, batch):
             return
         if manifest:
-            part = self._write(self._like(rows, manifest), manifest["format"])
-            changes = {"parts": self._consolidated(manifest, [*manifest["parts"], part])}
+            parts = [*manifest["parts"], self._write(self._like(rows, manifest), manifest)]
+            changes = {"parts": self._consolidated(manifest, parts, MAX_PARTS)}
         else:
-            changes = self._whole(rows, "parquet")
+            changes = self._whole(rows)
         self._versions.publish(manifest, **changes, batches=_noting(manifest, batch))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
@@ -126,66 +145,92 @@ class Table:
             return
         if manifest:
             patch = self._like(rows, manifest).withColumn(PATCH, F.lit(manifest["version"]))
-            patches = [*manifest["patches"], self._write(patch, "parquet")]
+            patches = [*manifest["patches"], self._write(patch, manifest)]
             changes = {"patches": patches, "key": list(key)}
-            if len(patches) >= MAX_PATCHES or self._size(patches) > self._size(manifest["parts"]):
-                changes = self._whole(self._rows(manifest | changes), manifest["format"])
+            if self._size(patches) > self._size(manifest["parts"]):
+                changes = self._whole(self._rows(manifest | changes))
+            else:
+                changes["patches"] = self._consolidated(manifest, patches, MAX_PATCHES, True)
         else:
-            changes = self._whole(rows, "parquet")
+            changes = self._whole(rows)
         self._versions.publish(manifest, **changes, batches=_noting(manifest, batch))
 
-    def _whole(self, rows: DataFrame, file_format: str) -> dict[str, Any]:
-        return {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "parts": [self._write(rows, file_format)],
-            "patches": [],
-        }
+    def _whole(self, rows: DataFrame, file_format: str = "parquet") -> dict[str, Any]:
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "bucket": None}
+        if file_format == "csv":
+            part = Versions.new_part()
+            write_csv(rows, f"{self.path}/{part}")
+            layout["line_breaks"] = has_line_breaks(self.spark, f"{self.path}/{part}")
+        elif file_format == "parquet":
+            if self._bucket_by:
+                count = setting(self.spark, TABLE_BUCKETS)
+                layout["bucket"] = f"pmod(hash({self._bucket_by}), {count})"
+            part = self._write(rows, layout)
+        else:
+            raise ValueError(f"a table is stored as 'parquet' or 'csv', not {file_format!r}")
+        return layout | {"parts": [part], "patches": []}
 
-    def _consolidated(self, manifest: dict[str, Any], parts: list[str]) -> list[str]:
-        if len(parts) < MAX_PARTS:
+    def _consolidated(
+        self, manifest: dict[str, Any], parts: list[str], limit: int, patched: bool = False
+    ) -> list[str]:
+        if len(parts) < limit:
             return parts
-        by_size = sorted(parts, key=lambda part: self._size([part]))
-        small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-        return [*large, self._write(self._scan(manifest, small), manifest["format"])]
+        by_size, count = sorted(parts, key=lambda part: self._size([part])), max(limit // 2, 2)
+        small = self._scan(manifest, by_size[:count], patched=patched)
+        return [*by_size[count:], self._write(small, manifest)]
 
     def _like(self, rows: DataFrame, manifest: dict[str, Any]) -> DataFrame:
+        if manifest["format"] != "parquet":
+            raise ValueError(f"{self.path} is stored as {manifest['format']} and can only be replaced")
         return conform(rows, StructType.fromJson(manifest["schema"]), self.path)
 
     def _size(self, parts: Sequence[str]) -> int:
         return sum(Location(self.spark, f"{self.path}/{part}").size() for part in parts)
 
-    def _write(self, rows: DataFrame, file_format: str) -> str:
-        part = Versions.new_part()
-        if file_format == "csv":
-            write_csv(rows, f"{self.path}/{part}")
-        elif file_format == "parquet":
-            rows.write.parquet(f"{self.path}/{part}")
-        else:
-            raise ValueError(f"a table is stored as 'parquet' or 'csv', not {file_format!r}")
+    def _write(self, rows: DataFrame, layout: dict[str, Any]) -> str:
+        part, writer = Versions.new_part(), rows.write
+        if layout.get("bucket"):
+            # Named like a partition, so that one scan can cover several parts.
+            part = f"_part={part}"
+            placed = rows.withColumn(_BUCKET, F.expr(layout["bucket"])).hint("rebalance", _BUCKET)
+            writer = placed.write.partitionBy(_BUCKET)
+        writer.parquet(f"{self.path}/{part}")
         return part
 
-    def _scan(self, manifest: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+    def _scan(
+        self,
+        manifest: dict[str, Any],
+        parts: Sequence[str],
+        buckets: list[int] | None = None,
+        patched: bool = False,
+    ) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
+        schema = schema.add(PATCH, "integer") if patched else schema
         paths = [f"{self.path}/{part}" for part in parts]
         if manifest["format"] == "csv":
-            return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _patches(self, manifest: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"]).add(PATCH, "integer")
-        paths = [f"{self.path}/{part}" for part in manifest["patches"]]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _rows(self, manifest: dict[str, Any]) -> DataFrame:
-        main = self._scan(manifest, manifest["parts"])
+            return read_csv(self.spark, paths, schema, manifest.get("line_breaks"))
+        if not manifest.get("bucket"):
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema.add(_BUCKET, "integer"))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        wanted = rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))
+        return wanted.drop("_part", _BUCKET)
+
+    def _rows(self, manifest: dict[str, Any], buckets: list[int] | None = None) -> DataFrame:
+        main = self._scan(manifest, manifest["parts"], buckets)
         if not manifest["patches"]:
             return main
-        key, patches = manifest["key"], self._patches(manifest)
+        key, patches = manifest["key"], self._scan(manifest, manifest["patches"], buckets, True)
         newest = latest_rows(patches, key, [PATCH]).drop(PATCH)
         return newest.unionByName(main.join(patches.select(*key), key, "left_anti"))
 
 
+def _buckets_of(rows: DataFrame | None, manifest: dict[str, Any]) -> list[int] | None:
+    if rows is None or not manifest.get("bucket"):
+        return None
+    return rows.selectExpr(f"collect_set({manifest['bucket']})").first()[0]
+
+
 def _applied(manifest: dict[str, Any], batch: Batch | None) -> bool:
     return batch is not None and manifest.get("batches", {}).get(batch.feed, -1) >= batch.number
 

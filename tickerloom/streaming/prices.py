@@ -12,31 +12,31 @@ from tickerloom.plans.history import IndicatorTable, MaturedLabels, PriceHistory
 from tickerloom.plans.prices import PRICE_ORDER, placed_bars
 from tickerloom.schemas import BAR_NUMBERS
 from tickerloom.sources.table import Batch, Table
-from tickerloom.streaming.runtime import first_deliveries, start, with_stored_rows
+from tickerloom.streaming.runtime import first_deliveries, start
 
 
 def track_latest_bars(
     updates: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``latest_bars``: each symbol's newest bar and its number of distinct updates."""
-    table = Table(updates.sparkSession, f"{output_dir}/latest_bars")
+    table = Table(updates.sparkSession, f"{output_dir}/latest_bars", bucket_by="symbol")
     bar = ("update_id", "date", *BAR_NUMBERS)
 
     def apply(new: DataFrame, batch: Batch) -> None:
         rows = with_finite(new, BAR_NUMBERS).select("symbol", *bar, F.lit(1).alias("n_updates"))
-        latest = with_stored_rows(rows, table, ["symbol"]).groupBy("symbol").agg(
+        latest = table.with_stored_rows(rows, ["symbol"]).groupBy("symbol").agg(
             F.max_by(F.struct(*bar), F.struct("date", "update_id")).alias("bar"),
             F.sum("n_updates").alias("n_updates"),
         )
         table.upsert(latest.select("symbol", "bar.*", "n_updates"), ["symbol"], batch)
 
     placed = updates.select("symbol", *bar).dropna(subset=["symbol", "date"])
-    return start(first_deliveries(placed), apply, output_dir, every)
+    return start(first_deliveries(placed, "update_id"), apply, output_dir, every)
 
 
 def indicator_table(spark: SparkSession, output_dir: str) -> IndicatorTable:
     """The table that :func:`track_indicators` keeps."""
-    return IndicatorTable(Table(spark, f"{output_dir}/indicators"), PRICE_ORDER)
+    return IndicatorTable(Table(spark, f"{output_dir}/indicators", bucket_by="symbol"), PRICE_ORDER)
 
 
 def track_indicators(
@@ -55,7 +55,7 @@ def label_table(
     spark: SparkSession, output_dir: str, rule: LabelRule = LabelRule()
 ) -> MaturedLabels:
     """The table that :func:`track_labels` keeps."""
-    return MaturedLabels(Table(spark, f"{output_dir}/labels"), rule)
+    return MaturedLabels(Table(spark, f"{output_dir}/labels", bucket_by="symbol"), rule)
 
 
 def track_labels(

@@ -17,7 +17,7 @@ from tickerloom.schemas import TABLES
 from tickerloom.sources.catalog import table_path
 from tickerloom.sources.filesystem import Location
 from tickerloom.sources.scratch import temporary_folder
-from tickerloom.sources.table import Batch, Table
+from tickerloom.sources.table import Batch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,23 +35,14 @@ def read_stream(
     return reader.parquet(path)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it.
+def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """One row per id, in the micro-batch that first brings it. The state holds only ids.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one
-    row does not land on one task. The current timestamp is that of the micro-batch, also in a
-    replay.
+    Copies are first dropped among the rows of each input partition, so a flood of one row does not
+    land on one task.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-
-
-def with_stored_rows(rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
-    """A batch's rows together with the table's rows for the same keys, ready to be aggregated."""
-    if not table.exists():
-        return rows
-    return rows.unionByName(table.read().join(rows.select(*key).distinct(), key, "left_semi"))
+    thinned = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([row_id, "_lane"])
+    return thinned.drop("_lane").dropDuplicates([row_id])
 
 
 def start(

@@ -19,7 +19,7 @@ from tickerloom.schemas import FEATURES
 from tickerloom.session import concurrently
 from tickerloom.sources.scratch import materialize, materialized
 from tickerloom.sources.table import Batch, Table
-from tickerloom.streaming.runtime import first_deliveries, start, with_stored_rows
+from tickerloom.streaming.runtime import first_deliveries, start
 
 
 def answer_stream(
@@ -52,8 +52,10 @@ def count_requests(
     that each hour has seen, and counts one only when it is new there.
     """
     known = priced_symbols(prices)
-    seen = Table(prices.sparkSession, f"{output_dir}/hourly_symbols")
-    counts = Table(prices.sparkSession, f"{output_dir}/hourly_counts")
+    seen, counts = (
+        Table(prices.sparkSession, f"{output_dir}/{name}", bucket_by="date(hour_start)")
+        for name in ("hourly_symbols", "hourly_counts")
+    )
     pair, cell = ["hour_start", "symbol"], ["hour_start", "status"]
 
     def apply(asked: DataFrame, batch: Batch) -> None:
@@ -61,12 +63,12 @@ def count_requests(
         with materialized(with_status(per_symbol, known)) as classed:
             new = classed.where("symbol IS NOT NULL")
             if seen.exists():
-                new = new.join(seen.read(), pair, "left_anti")
+                new = new.join(seen.read(touched_by=classed), pair, "left_anti")
             gains = classed.selectExpr(*cell, "count AS n_requests", "0 AS n_symbols").unionByName(
                 new.selectExpr(*cell, "0 AS n_requests", "1 AS n_symbols")
             )
             # The counts go first: a replay must not find this batch's symbols already seen.
-            counts.upsert(_summed(with_stored_rows(gains, counts, cell), cell), cell, batch)
+            counts.upsert(_summed(counts.with_stored_rows(gains, cell), cell), cell, batch)
             seen.append(new.select(*pair), batch)
 
     return start(_new_requests(requests), apply, output_dir, every)
@@ -84,7 +86,7 @@ def route_forms(forms: DataFrame, output_dir: str, every: str | None = None) ->
     def apply(checked: DataFrame, batch: Batch) -> None:
         dated = checked.withColumn("submit_day", calendar_day("submitted_at"))
         gains = dated.fillna({"bad_field": "none"}).select(*cell, F.lit(1).alias("n_forms"))
-        totals = _summed(with_stored_rows(gains, counts, cell), cell)
+        totals = _summed(counts.with_stored_rows(gains, cell), cell)
         concurrently(
             spark,
             [
@@ -94,12 +96,13 @@ def route_forms(forms: DataFrame, output_dir: str, every: str | None = None) ->
             ],
         )
 
-    return start(validate_fields(first_deliveries(forms), FEATURES), apply, output_dir, every)
+    checked = validate_fields(first_deliveries(forms, "form_id"), FEATURES)
+    return start(checked, apply, output_dir, every)
 
 
 def _new_requests(requests: DataFrame) -> DataFrame:
     symbol = normalize_ticker("ticker").alias("symbol")
-    return first_deliveries(requests.select("request_id", "requested_at", symbol))
+    return first_deliveries(requests.select("request_id", "requested_at", symbol), "request_id")
 
 
 def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
