@@ -33,9 +33,14 @@ def test_the_report_equals_a_plain_scan(spark):
     long_item, chance = prose(1, 25), random.Random(0)
     items = [(1, long_item), (2, long_item), (10, "Élan, VITAL"), (3, "solo"), (4, "w0 " * 12)]
     items += [(5, None), (6, "?!"), (None, "no id here"), (7, prose(2, 11, 2)), (7, "second text")]
-    stretches = (long_item.split()[chance.randrange(12) :][: chance.randint(8, 14)] for _ in range(20))
+    stretches = (
+        long_item.split()[chance.randrange(12) :][: chance.randint(8, 14)] for _ in range(20)
+    )
     texts = [
-        *(f"{prose(n, 30)} {', '.join(words).upper()}. end" for n, words in enumerate(stretches, 50)),
+        *(
+            f"{prose(n, 30)} {', '.join(words).upper()}. end"
+            for n, words in enumerate(stretches, 50)
+        ),
         *(prose(seed, 400, 2) for seed in range(6)),
         *[None, "", "...", "Élan vital", "élan vital", "a solo_b solos", "w0 " * 500, "No id here"],
         *[f"{prose(9, 6000)} {long_item} second\ntext", "w0 " * 9],
@@ -49,9 +54,20 @@ def test_the_report_equals_a_plain_scan(spark):
 
 
 def test_a_stored_index_finds_phrases_with_words_slightly_displaced(spark, tmp_path):
-    texts = ["so a b rare c d", "a b rare x c d", "b a rare c d", "a b rare x y c d", "a b c d", "a b rare c"]
-    PositionalIndex.build(documents(spark, enumerate([*texts, "a b c d " * 5])), f"{tmp_path}/index")
+    texts = [
+        "so a b rare c d",
+        "a b rare x c d",
+        "b a rare c d",
+        "a b rare x y c d",
+        "a b c d",
+        "a b rare c",
+    ]
+    PositionalIndex.build(
+        documents(spark, enumerate([*texts, "a b c d " * 5])), f"{tmp_path}/index"
+    )
     index = PositionalIndex.open(spark, f"{tmp_path}/index")
     phrases = [(1, "a b rare c d".split()), (2, ["absent", "a"])]
-    found = index.search(literal_frame(spark, phrases, "phrase_id long, terms array<string>"), slop=1)
+    found = index.search(
+        literal_frame(spark, phrases, "phrase_id long, terms array<string>"), slop=1
+    )
     assert sorted(found.collect()) == [(1, 0, 1, 5, True), (1, 1, 0, 5, False), (1, 2, 0, 5, False)]

@@ -35,7 +35,9 @@ def test_a_colliding_digest_is_told_apart_by_the_witness_or_else_reported(spark,
     _, length, witness = module._identity()
     weak = F.lit(b"same").alias("digest")
     monkeypatch.setattr(module, "_identity", lambda: [weak, length, witness])
-    assert sorted(exact_duplicates(docs).select("doc_id", "keep_id").collect()) == [(1, 1), (2, 2), (3, 2)]
+    assert sorted(
+        exact_duplicates(docs).select("doc_id", "keep_id").collect()
+    ) == [(1, 1), (2, 2), (3, 2)]
     monkeypatch.setattr(module, "_identity", lambda: [weak, length, F.lit("same").alias("witness")])
     with pytest.raises(DigestCollision):
         exact_duplicates(docs)

@@ -12,7 +12,9 @@ from tickerloom.llm.language_id import fit_languages, keep_identified
 from tickerloom.llm.piece_lattice import PieceTrie, expected_counts, log_likelihoods
 from tickerloom.llm.queries import predicted_languages, read_table
 
-PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b"abab", b" a", "é".encode()]
+PIECES = [bytes([byte]) for byte in range(256)] + [
+    b"ab", b"ba", b"aba", b"abab", b" a", "é".encode()
+]
 WORDS = [" a", "b", "ababab", " abéba", "zzz", "bababa", "é"]
 LABELLED = "doc_id long, text string, lang string"
 
@@ -43,7 +45,9 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability(probabilitie
     for word, repeat in zip(WORDS, repeats):
         cuts = list(segmentations(word.encode()))
         for cut in cuts:
-            np.add.at(expected, cut, repeat * model[cut].prod() / sum(model[c].prod() for c in cuts))
+            np.add.at(
+                expected, cut, repeat * model[cut].prod() / sum(model[c].prod() for c in cuts)
+            )
     found = expected_counts(PieceTrie.of(PIECES), pa.array(WORDS), repeats, np.log(model))
     assert found == pytest.approx(expected)
 
@@ -61,10 +65,21 @@ def test_held_out_documents_get_their_language(spark, small_data):
 
 
 def test_odd_rows_have_defined_answers_and_the_whole_text_counts(spark):
-    english, german = "the house and the garden with their trees ", "das haus und der garten mit bäumen "
+    english = "the house and the garden with their trees "
+    german = "das haus und der garten mit bäumen "
     rows = [
-        *[(1, english, "en"), (1, english, "en"), (2, german, "de"), (3, None, "fr"), (4, "", None)],
-        *[(5, "12 + 3!", "es"), (None, english.upper(), None), (6, english * 300 + german * 900, None)],
+        *[
+            (1, english, "en"),
+            (1, english, "en"),
+            (2, german, "de"),
+            (3, None, "fr"),
+            (4, "", None),
+        ],
+        *[
+            (5, "12 + 3!", "es"),
+            (None, english.upper(), None),
+            (6, english * 300 + german * 900, None),
+        ],
     ]
     docs = documents(spark, rows, LABELLED)
     models = fit_languages(docs)

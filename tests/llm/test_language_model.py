@@ -50,7 +50,9 @@ def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_
     score, counts = plain_scorer(trained, order)
 
     train_on = F.col("doc_id") % 3 > 0
-    found = score_documents(documents(spark, rows), train_on, order, block_bytes=block_bytes).collect()
+    found = score_documents(
+        documents(spark, rows), train_on, order, block_bytes=block_bytes
+    ).collect()
     assert len(found) == len(rows)
     for row in found:
         text = dict(rows)[row.doc_id]

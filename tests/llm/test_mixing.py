@@ -78,4 +78,6 @@ def test_odd_rows_and_named_weights(spark):
     settings = MixSettings({"x": 1, None: 9, "void": 5}, budget=1.2)
     found = fit_mix(documents(spark, rows, SCHEMA), settings, [F.col("quality")]).allocation()
     expected = [(1, 4.0, 1), (1, 4.0, 1), (None, 8.0, 2), (2, 0.0, 0), (3, 0.0, 0), (4, 0.0, 0)]
-    assert in_any_order(found.select("doc_id", "target", "copies").collect()) == in_any_order(expected)
+    assert in_any_order(
+        found.select("doc_id", "target", "copies").collect()
+    ) == in_any_order(expected)

@@ -36,7 +36,12 @@ def plain_roots(nodes, links):
 
 @pytest.mark.parametrize(
     "one, other",
-    [("a", "a a"), ("a " * 5, "a " * 7), ("a " * 900 + "b c", "a " * 600 + "c d"), ("a b c", "b c d e")],
+    [
+        ("a", "a a"),
+        ("a " * 5, "a " * 7),
+        ("a " * 900 + "b c", "a " * 600 + "c d"),
+        ("a b c", "b c d e"),
+    ],
     ids=["one and two", "within a subtree", "heavy", "plain sets"],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(one, other):

@@ -7,12 +7,26 @@ import pytest
 import tiktoken
 
 from tests.llm.support import documents, in_any_order, prose
-from tickerloom.llm.packing import SPLIT_PATTERN, Packing, best_fit_decreasing, pack_documents, position_ids
+from tickerloom.llm.packing import (
+    SPLIT_PATTERN,
+    Packing,
+    best_fit_decreasing,
+    pack_documents,
+    position_ids,
+)
 from tickerloom.llm.vocabulary import read_ranks
 
 END = 50256
 SMALL = Packing(row_tokens=60, shard_bytes=20_000)
-TEXTS = [None, "", " \n\n ", "<|endoftext|>", "héllo 株式 😀\0", prose(0, 5000), *(prose(n, n % 25) for n in range(300))]
+TEXTS = [
+    None,
+    "",
+    " \n\n ",
+    "<|endoftext|>",
+    "héllo 株式 😀\0",
+    prose(0, 5000),
+    *(prose(n, n % 25) for n in range(300)),
+]
 
 
 @pytest.mark.parametrize("seed, capacity", list(enumerate([1, 2, 7, 64, 100])))
@@ -36,11 +50,17 @@ def test_every_text_comes_back_and_only_overlong_ones_are_cut(packed):
     segments = defaultdict(dict)
     for row in packed:
         ids = np.frombuffer(row.input_ids, "<u2")
-        assert len(ids) == 60 and row.cu_seqlens[-1] == row.n_tokens and all(ids[row.n_tokens :] == END)
-        for doc_id, offset, part in zip(row.doc_ids, row.doc_offsets, np.split(ids, row.cu_seqlens[1:])):
+        assert len(ids) == 60 and row.cu_seqlens[-1] == row.n_tokens and all(
+            ids[row.n_tokens :] == END
+        )
+        for doc_id, offset, part in zip(
+            row.doc_ids, row.doc_offsets, np.split(ids, row.cu_seqlens[1:])
+        ):
             segments[doc_id][offset] = part.tolist()
     ranks = read_ranks(None, "byte_bpe_50k.tiktoken")
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     for doc_id, text in enumerate(TEXTS):
         *ids, last = (token for _, part in sorted(segments[doc_id].items()) for token in part)
         assert (encoding.decode(ids), last) == (text or "", END)
@@ -53,8 +73,12 @@ def test_the_files_hold_the_rows_and_positions_restart_with_each_segment(packed)
     assert len(stems) > 1
     for stem in stems:
         rows = [row for row in packed if row.file_stem == stem]
-        assert [ids.tobytes() for ids in np.load(f"{stem}.input_ids.npy")] == [r.input_ids for r in rows]
-        assert np.load(f"{stem}.cu_seqlens.npy").tolist() == [n for row in rows for n in row.cu_seqlens]
+        assert [ids.tobytes() for ids in np.load(f"{stem}.input_ids.npy")] == [
+            r.input_ids for r in rows
+        ]
+        assert np.load(f"{stem}.cu_seqlens.npy").tolist() == [
+            n for row in rows for n in row.cu_seqlens
+        ]
         for row, positions in zip(rows, position_ids(np.load(f"{stem}.position_resets.npy"), 60)):
             expected = [place for length in np.diff(row.cu_seqlens) for place in range(length)]
             assert positions[: row.n_tokens].tolist() == expected
@@ -67,6 +91,8 @@ def test_partitioning_changes_nothing(spark, packed):
 
 def test_a_flood_of_one_row_is_spread_over_all_shards(spark):
     rows = [(1, "the same text " * 5)] * 1000 + [(None, "no id")]
-    found = pack_documents(documents(spark, rows), SMALL).selectExpr("shard", "explode(doc_ids) AS id")
+    found = pack_documents(documents(spark, rows), SMALL).selectExpr(
+        "shard", "explode(doc_ids) AS id"
+    )
     assert in_any_order(found.groupBy("id").count().collect()) == [(1, 1000), (None, 1)]
     assert max(count for _, count in found.groupBy("shard").count().collect()) < 350

@@ -38,7 +38,25 @@ def plain_spans(text):
 
 
 def test_random_texts_have_the_spans_that_plain_patterns_find(spark):
-    parts = ["a@b.c", "@", ".", "-", "_", " ", "+", "(", "1", "0", "25", "256", "10.0.", "x", "é", "😀", "\n"]
+    parts = [
+        "a@b.c",
+        "@",
+        ".",
+        "-",
+        "_",
+        " ",
+        "+",
+        "(",
+        "1",
+        "0",
+        "25",
+        "256",
+        "10.0.",
+        "x",
+        "é",
+        "😀",
+        "\n",
+    ]
     parts += [CARD, "+1 (202) 555-0143", "192.0.2.1", "0000255.1.1.1"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1500)]
@@ -64,11 +82,15 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
         "version 1.2.3.4": [("ip", 0.3)],
     }
     found = by_id(find_personal_data(documents(spark, enumerate(cases))))
-    assert [[(s.kind, s.score) for s in found[n].spans] for n in range(len(cases))] == list(cases.values())
+    assert [
+        [(s.kind, s.score) for s in found[n].spans] for n in range(len(cases))
+    ] == list(cases.values())
 
 
 def test_redaction_covers_overlapping_spans_once(spark):
-    rows = [(1, "é a@1.2.3.4, +1 202 555 0143!"), (1, "é a@1.2.3.4, +1 202 555 0143!"), (None, None)]
+    rows = [
+        (1, "é a@1.2.3.4, +1 202 555 0143!"), (1, "é a@1.2.3.4, +1 202 555 0143!"), (None, None)
+    ]
     redacted = [row.redacted for row in find_personal_data(documents(spark, rows)).collect()]
     assert sorted(redacted) == ["", "é [EMAIL], [PHONE]!", "é [EMAIL], [PHONE]!"]
 

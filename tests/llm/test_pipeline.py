@@ -12,7 +12,9 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 def write_input(spark, folder, rows, items):
     docs = documents(spark, rows, SCHEMA)
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    literal_frame(spark, items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return docs.columns
 
 
@@ -22,7 +24,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     unreadable = [(100, None, "en", "a"), (101, "", None, None), (102, "123 456", "en", "b")]
     copies = [(200, clean[3][1], "en", "b"), (201, edited(clean[4][1], 50), "en", "c"), clean[5]]
     leaks = [(300, f"{prose(300, 80)} {prose(999, 10)}", "en", "a")]
-    columns = write_input(spark, tmp_path, clean + unreadable + copies + leaks, [(1, prose(999, 30))])
+    columns = write_input(
+        spark, tmp_path, clean + unreadable + copies + leaks, [(1, prose(999, 30))]
+    )
 
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
 

@@ -26,20 +26,26 @@ def plain_removal(rows, width):
 
 
 def assert_plain(found, rows, width):
-    results = [(r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in found.collect()]
+    results = [
+        (r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in found.collect()
+    ]
     assert in_any_order(results) == in_any_order(plain_removal(rows, width))
 
 
 def test_the_sample_documents_lose_exactly_their_repeats(spark, small_data):
     passage = prose(0, 200)
     edges = [passage[:400], f"<{passage[:400]}>", passage[500:899] + "!", passage[500:899] + "?"]
-    rows = [*read_table(spark, small_data).select("doc_id", "text").collect(), *enumerate(edges, 900)]
+    rows = [
+        *read_table(spark, small_data).select("doc_id", "text").collect(), *enumerate(edges, 900)
+    ]
     rows.append((999, prose(1, 30_000) + " " + prose(1, 100)))
     assert_plain(remove_repeats(documents(spark, rows)), rows, 400)
 
 
 @pytest.mark.parametrize("batches, max_group, scale", [(4, 20_000, None), (1, 3, "at_scale")])
-def test_odd_and_periodic_texts_lose_exactly_their_repeats(spark, request, batches, max_group, scale):
+def test_odd_and_periodic_texts_lose_exactly_their_repeats(
+    spark, request, batches, max_group, scale
+):
     if scale:
         request.getfixturevalue(scale)
     chance, shared = random.Random(1), prose(2, 12)
@@ -49,7 +55,13 @@ def test_odd_and_periodic_texts_lose_exactly_their_repeats(spark, request, batch
         *[None, "", "z" * 23, "y" * 24, "x" * 25, "né " * 300, "0123456789AB", "CDEFGHIJKLMN"],
         *["0123456789ABCDEFGHIJKLMN", "é" + "ü€" * 5 + "1", "©" + "ü€" * 5 + "2"],
     ]
-    rows = [*enumerate(texts), (500, prose(3, 20)), (500, prose(3, 20)), (None, shared), (None, prose(4, 9))]
+    rows = [
+        *enumerate(texts),
+        (500, prose(3, 20)),
+        (500, prose(3, 20)),
+        (None, shared),
+        (None, prose(4, 9)),
+    ]
     assert_plain(remove_repeats(documents(spark, rows), 24, batches, max_group), rows, 24)
 
 
@@ -69,7 +81,9 @@ def test_levels_follow_a_binary_counter_and_a_saved_index_goes_on(spark, tmp_pat
         stored = sorted(suffixes.collect())
         assert [row.prefix for row in stored] == sorted(row.prefix for row in stored)
         assert all(rows[r.doc][1].encode().startswith(r.prefix, r.start + r.lead) for r in stored)
-        assert {span.doc for span in repeated_spans(index, documents(spark, rows)).collect()} == {0, 3}
+        assert {
+            span.doc for span in repeated_spans(index, documents(spark, rows)).collect()
+        } == {0, 3}
     assert (tmp_path / "level-2").exists()
 
 

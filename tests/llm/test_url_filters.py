@@ -61,9 +61,15 @@ def test_each_capture_gets_the_verdict_of_its_day(spark):
         ("//good.example//private/" + "deep/" * 20_000, at(1), "block"),
         ("http://good.example/privateer?private", at(1), "unlisted"),
         ("http://1.2.3.4/", at(1), "unlisted"),
-        *[(None, at(12), "invalid"), ("", at(12), "invalid"), ("http://bad.example", None, "undated")],
+        *[
+            (None, at(12), "invalid"),
+            ("", at(12), "invalid"),
+            ("http://bad.example", None, "undated"),
+        ],
     ]
-    captures = documents(spark, [(n, url, when) for n, (url, when, _) in enumerate(cases)] * 2, CAPTURES)
+    captures = documents(
+        spark, [(n, url, when) for n, (url, when, _) in enumerate(cases)] * 2, CAPTURES
+    )
     lists = literal_frame(spark, entries, ENTRIES)
     judged = judge_captures(captures, lists).select("capture.page_id", "verdict").collect()
     assert sorted(judged) == sorted([(n, case[2]) for n, case in enumerate(cases)] * 2)
@@ -79,10 +85,14 @@ def test_a_hot_host_with_a_long_history_equals_a_replay(spark):
     days = [chance.randrange(-5, 70) for _ in range(150)] + [30] * 200
     entries = [("list", "hot.example", day(n), actions[action], None) for n, action in history]
     captures = [(page, f"http://hot.example/{page}", at(n)) for page, n in enumerate(days)]
-    judged = judge_captures(documents(spark, captures, CAPTURES), literal_frame(spark, entries, ENTRIES))
+    judged = judge_captures(
+        documents(spark, captures, CAPTURES), literal_frame(spark, entries, ENTRIES)
+    )
 
     def replayed(today):
         action = actions[max((entry for entry in history if entry[0] <= today), default=(0, 0))[1]]
         return "unlisted" if action == "remove" else action
 
-    assert sorted(judged.select("capture.page_id", "verdict").collect()) == list(enumerate(map(replayed, days)))
+    assert sorted(judged.select("capture.page_id", "verdict").collect()) == list(
+        enumerate(map(replayed, days))
+    )
