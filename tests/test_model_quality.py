@@ -50,13 +50,17 @@ def test_the_backtest_beats_chance_and_reports_each_year(spark, dated_examples,
         assert (row.support, row.recall) == (sum(year), pytest.approx(year.balanced_accuracy))
 
 
-def test_the_best_compared_model_is_saved_and_scores_the_same_again(spark, dated_examples, tmp_path):
+def test_the_best_compared_model_is_saved_and_scores_the_same_again(
+    spark, dated_examples, tmp_path
+):
     (best,) = backtests.compare_models(dated_examples, str(tmp_path)).where("is_best").collect()
     test, path = time_split(dated_examples).where(TEST), f"{tmp_path}/model"
     if best.model == "forest":
         scored = Forest.load(spark, path).predict(test)
     else:
-        scored = test.withColumn("prediction", (LinearModel.load(spark, path).score() > 0.5).cast("int"))
+        scored = test.withColumn(
+            "prediction", (LinearModel.load(spark, path).score() > 0.5).cast("int")
+        )
     assert Confusion.of(scored) == (best.tp, best.fn, best.fp, best.tn)
     assert best.balanced_accuracy >= 0.62
 
@@ -75,7 +79,9 @@ def test_the_linear_loss_curve_is_the_error_over_all_examples(spark, odd_data):
     steps = models.linear_train(spark, odd_data).orderBy("step").collect()
     assert [len(step.batch) for step in steps] == [0] + [32] * 100
     last = steps[-1]
-    errors = examples[list(LINEAR_FEATURES)] @ [last[name] for name in LINEAR_WEIGHTS] - examples.label
+    errors = examples[list(LINEAR_FEATURES)] @ [
+        last[name] for name in LINEAR_WEIGHTS
+    ] - examples.label
     total = last.n_train * last.train_mse + last.n_test * last.test_mse
     assert total == pytest.approx((errors**2).sum())
 
@@ -85,7 +91,9 @@ def test_the_logistic_queries_score_every_example_and_rank_ten_features(spark, s
     n, held_out = len(run_sql(LOGISTIC_SET_BUILD, small_data)), Confusion.of(scored.where(TEST))
     assert (scored.count(), sum(held_out)) == (n, math.ceil(n / 5))
     assert held_out.balanced_accuracy > 0.55
-    ranks, names, sizes = zip(*sorted(models.logistic_top_coefficients(spark, small_data).collect()))
+    ranks, names, sizes = zip(
+        *sorted(models.logistic_top_coefficients(spark, small_data).collect())
+    )
     assert ranks == tuple(range(1, 11)) and set(names) < set(LOGISTIC_FEATURES)
     assert list(sizes) == sorted(sizes, reverse=True)
 
@@ -93,7 +101,9 @@ def test_the_logistic_queries_score_every_example_and_rank_ten_features(spark, s
 def test_the_split_and_the_bootstrap_have_their_exact_sizes(spark, odd_data):
     labels = run_sql(ACTION_LABELS, odd_data)["label"].to_numpy()
     assert prices.random_split(spark, odd_data).where(TEST).count() == math.ceil(len(labels) / 5)
-    draws = prices.balanced_bootstrap(spark, odd_data).groupBy("bag", "label").sum("draws").collect()
+    draws = prices.balanced_bootstrap(spark, odd_data).groupBy("bag", "label").sum(
+        "draws"
+    ).collect()
     assert [row[2] for row in draws] == [np.bincount(labels).min()] * 20
 
 

@@ -79,7 +79,9 @@ def test_a_restatement_in_a_later_and_larger_file_gets_the_higher_id(spark, tmp_
     others = "".join(f"x,2020-01-02,B{number},1,1,1,1,1\n" for number in range(200))
     (tmp_path / "raw/2.csv").write_text(f"Label,{HEADER}\nx,2020-01-02,A,1,11,1,1,1\n{others}")
     import_files(spark, f"{tmp_path}/raw", "prices", str(tmp_path))
-    bars = spark.read.parquet(f"{tmp_path}/prices.parquet").where("symbol = 'A'").orderBy("price_id")
+    bars = spark.read.parquet(
+        f"{tmp_path}/prices.parquet"
+    ).where("symbol = 'A'").orderBy("price_id")
     assert bars.select("close", "extra_label").collect() == [(10, "7"), (11, "x")]
 
 
@@ -96,7 +98,9 @@ def test_a_plain_reader_finds_exactly_the_rows_of_the_last_run(spark, raw_files,
 
     cleaned = plain_csv.read_cleaned_files(spark, str(tmp_path))
     assert column(cleaned["prices"], "close", "price_id") == pytest.approx(prices.close.tolist())
-    plain_csv.write_cleaned_files({"prices": cleaned["prices"].where("price_id < 5")}, str(tmp_path))
+    plain_csv.write_cleaned_files(
+        {"prices": cleaned["prices"].where("price_id < 5")}, str(tmp_path)
+    )
     assert len(published("prices")) == 5
 
 

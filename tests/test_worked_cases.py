@@ -22,7 +22,9 @@ def day(number, hour=0):
 
 def bars(*rows):
     """Price rows from ``(symbol, time, close)``, numbered in the given order."""
-    return [(n, symbol, time, 1.0, close, 1.0, 1.0, 1.0) for n, (symbol, time, close) in enumerate(rows)]
+    return [
+        (n, symbol, time, 1.0, close, 1.0, 1.0, 1.0) for n, (symbol, time, close) in enumerate(rows)
+    ]
 
 
 def series(symbol, closes):
@@ -30,11 +32,15 @@ def series(symbol, closes):
 
 
 def reports(*symbols):
-    return [(n, s, date(2019, 1, n + 1), *[1.0] * len(REPORT_MEASURES)) for n, s in enumerate(symbols)]
+    return [
+        (n, s, date(2019, 1, n + 1), *[1.0] * len(REPORT_MEASURES)) for n, s in enumerate(symbols)
+    ]
 
 
 def ratings(*rows):
-    return [(n, symbol, sector, None, *[score] * 5) for n, (symbol, sector, score) in enumerate(rows)]
+    return [
+        (n, symbol, sector, None, *[score] * 5) for n, (symbol, sector, score) in enumerate(rows)
+    ]
 
 
 @pytest.fixture
@@ -58,7 +64,9 @@ def test_the_audit_and_cleaning_agree_on_rows_exactly_at_the_limit(answer, high)
 
 
 def test_the_audit_names_the_column_to_blame(answer):
-    (row,) = answer(cleaning.price_outlier_audit, prices=bars(*series("A", [10] * 16 + [27]))).collect()
+    (row,) = answer(
+        cleaning.price_outlier_audit, prices=bars(*series("A", [10] * 16 + [27]))
+    ).collect()
     assert (row.price_id, row.column_name, row.value, row.z) == (16, "close", 27, pytest.approx(4))
 
 
@@ -69,9 +77,14 @@ def test_daily_movers_rank_the_last_bar_of_each_day(answer):
 
 
 def test_sectors_follow_the_newest_rating_and_count_each_example_once(answer):
-    table = bars(*series("A", [10] * 22 + [12]), *series("B", [10] * 21 + [5]), *series("C", [10] * 22))
-    rated = ratings(("A", "Old", 99.0), ("A ", "Fuels", 10.0), ("B", "Fuels", 40.0), ("c", "Food", 1.0))
-    assert sorted(answer(prices.action_rate_by_sector, prices=table, esg_ratings=rated).collect()) == [
+    table = bars(
+        *series("A", [10] * 22 + [12]), *series("B", [10] * 21 + [5]), *series("C", [10] * 22)
+    )
+    rated = ratings(
+        ("A", "Old", 99.0), ("A ", "Fuels", 10.0), ("B", "Fuels", 40.0), ("c", "Food", 1.0)
+    )
+    found = answer(prices.action_rate_by_sector, prices=table, esg_ratings=rated)
+    assert sorted(found.collect()) == [
         ("Fuels", date(2020, 1, 1), 3, 2, 2, 2 / 3, 20.0),
         ("unknown", date(2020, 1, 1), 1, 1, 0, 0.0, None),
     ]
@@ -79,7 +92,9 @@ def test_sectors_follow_the_newest_rating_and_count_each_example_once(answer):
 
 def test_coverage_counts_spellings_and_the_size_of_the_merge(answer):
     tables = {
-        "prices": bars(*series("A", [1, 2]), *series("a\t", [3]), *series("B.B", [4]), *series(" ", [5])),
+        "prices": bars(
+            *series("A", [1, 2]), *series("a\t", [3]), *series("B.B", [4]), *series(" ", [5])
+        ),
         "fundamentals": reports("A", " A"),
         "esg_ratings": ratings(("A", None, 1.0), ("B-B", None, 1.0)),
     }
@@ -91,9 +106,18 @@ def test_coverage_counts_spellings_and_the_size_of_the_merge(answer):
 
 
 def test_a_replayed_request_meets_the_last_usable_bar_before_it(answer):
-    table = bars(("a", day(1), 10.0), ("A", day(1), 11.0), ("A", day(2), math.nan), ("A", day(5), 12.0))
-    asked = [(0, day(0), "A"), (1, day(1), " a"), (2, day(4, 23), "A"), (2, day(4, 23), "A"), (3, day(9), "")]
-    assert sorted(answer(serving.request_replay_asof, prices=table, ticker_requests=asked).collect()) == [
+    table = bars(
+        ("a", day(1), 10.0), ("A", day(1), 11.0), ("A", day(2), math.nan), ("A", day(5), 12.0)
+    )
+    asked = [
+        (0, day(0), "A"),
+        (1, day(1), " a"),
+        (2, day(4, 23), "A"),
+        (2, day(4, 23), "A"),
+        (3, day(9), ""),
+    ]
+    found = answer(serving.request_replay_asof, prices=table, ticker_requests=asked)
+    assert sorted(found.collect()) == [
         (0, "A", None, None, None, None),
         (1, "A", 1, day(1), 11.0, 0),
         (2, "A", 1, day(1), 11.0, 3),
@@ -120,18 +144,24 @@ def test_the_audits_account_for_every_row_and_every_distorted_label(answer):
         ("unlabelled", 10, 1, 20),
     ]
     # Bars 0 to 8 have a true label, Hold, so rows 5 to 17 are paired.
-    assert answer(features.label_distortion_audit, **tables).collect() == [("A", 13, 7, 7, 0, 7 / 13)]
+    assert answer(features.label_distortion_audit, **tables).collect() == [
+        ("A", 13, 7, 7, 0, 7 / 13)
+    ]
 
 
 def test_daily_bars_roll_up_restate_and_fill(answer):
     table = bars(
         *[("a ", day(0, 9), 10.0), ("A", day(0, 16), 11.0), ("A", day(0, 16), 12.0)],
-        *[("A", day(0, 17), math.nan), ("B", day(2), None), ("A", day(5), None), (" ", day(3), 1.0)],
+        *[
+            ("A", day(0, 17), math.nan),
+            ("B", day(2), None),
+            ("A", day(5), None),
+            (" ", day(3), 1.0),
+        ],
     )
     found = answer(prices.daily_bars_build, prices=table)
-    assert found.selectExpr("symbol", "day(trade_day)", "n_bars", "close", "volume", "close_filled").orderBy(
-        "symbol", "trade_day"
-    ).collect() == [
+    columns = "symbol", "day(trade_day)", "n_bars", "close", "volume", "close_filled"
+    assert sorted(found.selectExpr(*columns).collect()) == [
         ("A", 1, 3, 12.0, 3.0, False),
         ("A", 3, 0, 12.0, None, True),
         ("A", 6, 1, 12.0, 1.0, True),
@@ -140,7 +170,9 @@ def test_daily_bars_roll_up_restate_and_fill(answer):
 
 
 def test_drift_compares_a_month_with_the_deciles_of_the_base(spark):
-    rows = [(day(-1), float(n)) for n in range(1, 11)] + [(day(3), 1.0), (day(4), 99.0), (None, 5.0)]
+    rows = [(day(-1), float(n)) for n in range(1, 11)] + [
+        (day(3), 1.0), (day(4), 99.0), (None, 5.0)
+    ]
     frame = literal_frame(spark, rows, "date timestamp_ntz, x double")
     (row,) = monthly_drift(frame, ["x"], day(0)).collect()
     assert (row.base_counts, row.month_counts) == ([1] * 10, [1] + [0] * 8 + [1])

@@ -71,7 +71,9 @@ def clean_csv(spark: SparkSession, args: Namespace) -> None:
 
 def export_cleaned(spark: SparkSession, args: Namespace) -> None:
     """Publish the cleaned tables as three plain CSV tables for other tools."""
-    plain_csv.write_cleaned_files(cleaning.read_cleaned(spark, _cleaned(args)), f"{args.output}/csv")
+    plain_csv.write_cleaned_files(
+        cleaning.read_cleaned(spark, _cleaned(args)), f"{args.output}/csv"
+    )
 
 
 def daily_bars(spark: SparkSession, args: Namespace) -> None:
@@ -205,7 +207,9 @@ _FOREST = {
     "--max-bins": {"type": int},
     "--seed": {"type": int},
 }
-_CLEANED_CSV = {"--cleaned-csv": {"metavar": "FOLDER", "help": "start from plain cleaned CSV tables"}}
+_CLEANED_CSV = {
+    "--cleaned-csv": {"metavar": "FOLDER", "help": "start from plain cleaned CSV tables"}
+}
 _CUT_DATE = {"--cut-date": {"type": datetime.fromisoformat, "default": DEFAULT_CUT}}
 _DESCENT = {
     "--max-draws": {"type": int},

@@ -26,7 +26,8 @@ _TAKEN = frozenset().union(
     *(TABLES[name].names for name in MARKET_SOURCES),
     FEATURES,
     LOGISTIC_FEATURES,
-    ("update_id", "is_outlier", "forward_return", "label_date", "label", "split", "p_action", "prediction"),
+    ("update_id", "is_outlier", "forward_return", "label_date", "label"),
+    ("split", "p_action", "prediction"),
 )
 
 
@@ -90,7 +91,9 @@ def conform_source(rows: DataFrame, table: str) -> DataFrame:
     schema = StructType([*TABLES[table]])
     further = [f for f in rows.schema if f.name not in schema.names] if table == "prices" else []
     for field in further:
-        schema.add(field.name, "double" if isinstance(field.dataType, NumericType) else field.dataType)
+        schema.add(
+            field.name, "double" if isinstance(field.dataType, NumericType) else field.dataType
+        )
     taken = [f.name for f in further if f.name in _TAKEN or f.name.startswith("_")]
     return conform(rows, schema, table).withColumnsRenamed({n: f"extra_{n}" for n in taken})
 

@@ -78,7 +78,9 @@ def _pasts(
         return pa.table([*kept.columns, *marks], schema.names)
 
     def summarize(rows: pa.Table) -> pa.Table:
-        return condense(rows.sort_by(in_order), rows[FIRST_SEGMENT][0].as_py(), rows[SEGMENT][0].as_py())
+        return condense(
+            rows.sort_by(in_order), rows[FIRST_SEGMENT][0].as_py(), rows[SEGMENT][0].as_py()
+        )
 
     def hand_on(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by([(SEGMENT, "ascending"), (_RECALLED, "ascending")])

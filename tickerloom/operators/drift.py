@@ -20,7 +20,7 @@ _MARGIN = 1e-9
 def monthly_drift(
     rows: DataFrame, names: Sequence[str], base_end: datetime, n_bins: int = 10
 ) -> DataFrame:
-    """The population stability index, ``psi``, of each ``feature`` in each ``month`` after the base.
+    """The population stability index, ``psi``, per ``feature`` and ``month`` after the base.
 
     The base is the rows dated before ``base_end``; without any, the result is empty. Bins lie
     between its exact quantiles, and each gets half a count extra on both sides. As a rule of
@@ -32,14 +32,18 @@ def monthly_drift(
         return [(k * n - 1) // n_bins for k in range(1, n_bins)]
 
     sizes, found = values_at_ranks(
-        stack_numbers(rows.where(in_base), names), lambda counts: {c: ranks(n) for c, n in counts.items()}
+        stack_numbers(rows.where(in_base), names), lambda counts: {
+            c: ranks(n) for c, n in counts.items()
+        }
     )
     edges = literal_frame(
         rows.sparkSession,
         [(c, names[c], [found[c, rank] for rank in ranks(n)]) for c, n in sizes.items()],
         "column int, feature string, edges array<double>",
     )
-    dated = rows.where("date IS NOT NULL").withColumn("month", F.when(~in_base, month_start("date")))
+    dated = rows.where("date IS NOT NULL").withColumn(
+        "month", F.when(~in_base, month_start("date"))
+    )
     values = stack_numbers(dated, names, ["month"]).where("value IS NOT NULL")
     passed = " + ".join(f"int(value - edges[{k}] > {_MARGIN})" for k in range(n_bins - 1))
     binned = values.join(F.broadcast(edges), "column").withColumn("bin", F.expr(passed))
@@ -62,5 +66,7 @@ def monthly_drift(
         now = (count + 0.5) / (F.col("n") + n_bins / 2)
         return (now - before) * F.log(now / before)
 
-    psi = F.aggregate(F.zip_with("base_counts", "month_counts", term), F.lit(0.0), lambda a, b: a + b)
+    psi = F.aggregate(
+        F.zip_with("base_counts", "month_counts", term), F.lit(0.0), lambda a, b: a + b
+    )
     return compared.where("month IS NOT NULL").withColumn("psi", psi)

@@ -62,11 +62,13 @@ def merge_sources(cleaned: Market) -> DataFrame:
     """Every price with each report and each rating of its symbol; unmatched sides are null."""
     reports, ratings = keyed_reports(cleaned["fundamentals"]), keyed_ratings(cleaned["esg_ratings"])
     reported = reports.select("symbol", F.lit(True).alias("_reported")).distinct()
-    only_rated = lookup_join(ratings, reported, "symbol").where("_reported IS NULL").drop("_reported")
+    only_rated = lookup_join(ratings, reported, "symbol").where("_reported IS NULL")
     # The two small sides are combined first, so that the prices meet a single join.
-    companies = lookup_join(reports, ratings, "symbol").unionByName(only_rated, allowMissingColumns=True)
+    companies = lookup_join(reports, ratings, "symbol").unionByName(
+        only_rated.drop("_reported"), allowMissingColumns=True
+    )
     merged = lookup_join(cleaned["prices"], materialize(companies), "symbol")
-    return merged.select(*ROW_KEYS, *(quoted(name) for name in merged.columns if name not in ROW_KEYS))
+    return merged.select(*ROW_KEYS, *(quoted(n) for n in merged.columns if n not in ROW_KEYS))
 
 
 def merged_features(cleaned: Market, rule: LabelRule | None = None) -> DataFrame:
@@ -158,7 +160,8 @@ def next_row_examples(cleaned: Market, reports: DataFrame, rule: LabelRule) -> D
     # An equality would make the date a key of the join, which would then need a shuffle of its own.
     on_last_day = F.expr("date >= _end AND date <= _end")
     series = Series.of(cleaned["prices"], "symbol", PRICE_ORDER, joined=ratings)
-    series = series.join(ends, "left", ["report_id"], on_last_day).join(ratings, "left", ["rating_id"])
+    series = series.join(ends, "left", ["report_id"], on_last_day)
+    series = series.join(ratings, "left", ["rating_id"])
     lags = {f"_lag_{n}": ("close", n) for n in range(1, WINDOW)}
     rows = series.shift(lags, rule.look_ahead()).rows
     returns = (relative_change("close", "_lag_1"), relative_change("close", "_lag_3"))

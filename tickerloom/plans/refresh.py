@@ -35,7 +35,7 @@ class LiveRecommendations:
         self.answers = Table(spark, f"{live}/answers", bucket_by="symbol")
 
     def read(self) -> DataFrame:
-        """The current answers, with the ``previous`` one of ``run_all`` and whether it ``changed``."""
+        """Each current answer, the ``previous`` one of ``run_all``, and whether it ``changed``."""
         current = self.answers.read() if self.answers.exists() else self._first_answers()
         previous = self._initial.read().selectExpr("symbol", "recommendation AS previous")
         answers = current.where("p_action IS NOT NULL").join(previous, "symbol", "left")

@@ -48,9 +48,12 @@ cells AS (
     FROM point_in_time),
 deciles AS (
     SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT feature, list_sort(list(value)) AS sorted FROM cells WHERE month IS NULL GROUP BY 1)),
+    FROM (
+        SELECT feature, list_sort(list(value)) AS sorted
+        FROM cells WHERE month IS NULL GROUP BY 1)),
 counts AS (
-    SELECT feature, month, count(*) AS n, [{each("count(*) FILTER (bin = {0})", "0123456789")}] AS bins
+    SELECT feature, month, count(*) AS n,
+        [{each("count(*) FILTER (bin = {0})", "0123456789")}] AS bins
     FROM (
         SELECT *, len([e FOR e IN edges IF value - e > 1e-9]) AS bin
         FROM cells JOIN deciles USING (feature))

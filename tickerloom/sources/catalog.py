@@ -32,11 +32,14 @@ def load_market(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     def read(name: str) -> DataFrame:
         return conform_source(load_whole(spark, folder, name), name)
 
-    return dict(zip(MARKET_SOURCES, concurrently(spark, [partial(read, n) for n in MARKET_SOURCES])))
+    return dict(
+        zip(MARKET_SOURCES, concurrently(spark, [partial(read, n) for n in MARKET_SOURCES]))
+    )
 
 
 def signature(spark: SparkSession, folder: str, name: str) -> tuple[int, int | None]:
     """A value that changes with the name, size or time of any file of a source table."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(table_path(folder, name))
-    return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return tuple(files.selectExpr("count(*)", digest).first())

@@ -181,7 +181,9 @@ class Table:
 
     def _like(self, rows: DataFrame, manifest: dict[str, Any]) -> DataFrame:
         if manifest["format"] != "parquet":
-            raise ValueError(f"{self.path} is stored as {manifest['format']} and can only be replaced")
+            raise ValueError(
+                f"{self.path} is stored as {manifest['format']} and can only be replaced"
+            )
         return conform(rows, StructType.fromJson(manifest["schema"]), self.path)
 
     def _size(self, parts: Sequence[str]) -> int:

@@ -32,14 +32,17 @@ def in_file_order(rows: DataFrame, sort_key: Callable[[str], Any] = str) -> Data
     splits = stamped.groupBy("file_name", "_split").agg(F.min("_serial"), F.count("*")).collect()
     splits.sort(key=lambda split: (sort_key(unquote(split[0])), split[1]))
     starts = accumulate((size for *_, size in splits), initial=0)
-    shifts = [(file, split, start - first) for (file, split, first, _), start in zip(splits, starts)]
+    shifts = [
+        (file, split, start - first) for (file, split, first, _), start in zip(splits, starts)
+    ]
     table = literal_frame(rows.sparkSession, shifts, "file_name string, _split long, _shift long")
     shifted = lookup_join(stamped, table, ["file_name", "_split"])
-    return shifted.withColumn("position", F.expr("_serial + _shift")).drop("_split", "_serial", "_shift")
+    numbered = shifted.withColumn("position", F.expr("_serial + _shift"))
+    return numbered.drop("_split", "_serial", "_shift")
 
 
 def has_open_quote(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, so that a quoted field crosses one of its ends."""
+    """Whether a line has an odd number of quotes, so that a quoted field goes beyond it."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
