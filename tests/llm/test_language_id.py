@@ -94,3 +94,10 @@ def test_odd_rows_have_defined_answers_and_the_whole_text_counts(spark):
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, [(1, "some words", None)], LABELLED)
     assert docs.select(fit_languages(docs).identify(F.col("text"))).first()[0] == ("und", 0)
+
+
+def test_a_very_long_text_without_white_space_is_learned_and_scored_whole(spark):
+    rows = [(1, "株式会社" * 200_000, "ja"), (2, "abcde" * 200_000, "en")]
+    docs = documents(spark, [*rows, (3, "abcde" * 1000 + "株式会社" * 9000, None)], LABELLED)
+    found = docs.select("doc_id", fit_languages(docs).identify(F.col("text"))["lang"])
+    assert dict(found.collect()) == {1: "ja", 2: "en", 3: "ja"}

@@ -77,7 +77,7 @@ def test_without_training_rows_or_any_rows_nothing_fails(spark):
     assert score_documents(docs.where("false"), F.lit(True)).collect() == []
 
 
-def test_the_model_beats_unigrams_on_held_out_documents(spark, small_data):
-    scores = language_model_scores(spark, small_data.replace("sf0.001", "sf0.01"))
+def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_data):
+    scores = language_model_scores(spark, medium_data)
     model, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base < model < 0

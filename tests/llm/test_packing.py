@@ -64,6 +64,7 @@ def test_every_text_comes_back_and_only_overlong_ones_are_cut(packed):
     for doc_id, text in enumerate(TEXTS):
         *ids, last = (token for _, part in sorted(segments[doc_id].items()) for token in part)
         assert (encoding.decode(ids), last) == (text or "", END)
+        assert " " not in (text or "") or ids == encoding.encode_ordinary(text)
         assert sorted(segments[doc_id]) == list(range(0, len(ids) + 1, 60))
     assert sum(row.n_tokens for row in packed) > 0.95 * 60 * len(packed)
 
@@ -96,3 +97,10 @@ def test_a_flood_of_one_row_is_spread_over_all_shards(spark):
     )
     assert in_any_order(found.groupBy("id").count().collect()) == [(1, 1000), (None, 1)]
     assert max(count for _, count in found.groupBy("shard").count().collect()) < 350
+
+
+def test_very_long_unbroken_runs_are_packed_whole(spark):
+    rows = [(1, "a" * 400_000), (2, "\t" * 1_100_000)]
+    found = pack_documents(documents(spark, rows)).agg({"n_tokens": "sum"}).first()[0]
+    # This vocabulary has a piece for four a's, and none for two tabs.
+    assert found == 100_000 + 1_100_000 + 2

@@ -38,7 +38,8 @@ def test_the_sample_documents_lose_exactly_their_repeats(spark, small_data):
     rows = [
         *read_table(spark, small_data).select("doc_id", "text").collect(), *enumerate(edges, 900)
     ]
-    rows.append((999, prose(1, 30_000) + " " + prose(1, 100)))
+    rows += [(997, prose(1, 30_000) + " " + prose(1, 100)), (998, "ab" * 150_000)]
+    rows += [(1000, prose(2, 30_000)), (1001, prose(2, 29_000))]
     assert_plain(remove_repeats(documents(spark, rows)), rows, 400)
 
 

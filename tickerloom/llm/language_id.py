@@ -3,7 +3,8 @@
 Each language has its own probability for every piece, fitted by expectation-maximisation. A
 text's likelihood is the sum over all the ways to cut it into pieces. Texts are lower-cased and
 read as words that each begin with a blank; no piece spans two words, so that sum is a product
-over words, and a task runs the forward algorithm once for each distinct word it meets.
+over words, and a task runs the forward algorithm once for each distinct word it meets. A run of
+over 256 characters without white space is read as several words.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tickerloom.session import literal_frame
 UNDETERMINED = "und"
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _LETTER = r"\p{L}"
+_WORD_CHARS = 256
 _CHUNK_BYTES = 8 * 1024 * 1024
 # Shares of each language's distribution that come from all languages, and from no data at all.
 # They make a piece that no language has shown cost the same in every language.
@@ -117,7 +119,11 @@ def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float =
 
 
 def _words(texts: pa.Array) -> arrays.Words:
-    words = arrays.split_words(pc.utf8_lower(texts))
+    lowered = pc.utf8_lower(texts)
+    words = arrays.split_words(lowered)
+    if (pc.max(pc.binary_length(words.distinct)).as_py() or 0) > _WORD_CHARS:
+        run = rf"[^ \t-\r]{{{_WORD_CHARS}}}"
+        words = arrays.split_words(pc.replace_substring_regex(lowered, run, r"\0 "))
     return words._replace(distinct=pc.utf8_replace_slice(words.distinct, 0, 0, " "))
 
 

@@ -7,6 +7,7 @@ to shards by a seeded hash, which also shuffles the corpus, and each shard is pa
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -30,6 +31,9 @@ _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the public byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK_BYTES = 4 * 1024 * 1024
+# Merging the bytes of one unbroken run takes quadratic time, so texts are encoded in stretches.
+_STRETCH_CHARS = 4096
+_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
 _SEGMENTS = "shard long, lot long, doc_id long, offset long, ids binary"
 _ROWS = (
     "shard long, row int, n_tokens int, doc_ids array<long>, doc_offsets array<long>, "
@@ -142,6 +146,17 @@ def position_ids(position_resets: np.ndarray, row_tokens: int) -> np.ndarray:
     return places - np.maximum.accumulate(resets * places, axis=-1)
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Cut at the ends of words, which changes no token; only a longer run is cut inside."""
+    start = 0
+    while len(text) - start > _STRETCH_CHARS:
+        words = _UP_TO_LAST_WORD_END.match(text, start, start + _STRETCH_CHARS)
+        end = words.end() if words else start + _STRETCH_CHARS
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def _segments(
     vocabulary: Broadcast,
     end_token: np.ndarray,
@@ -152,28 +167,29 @@ def _segments(
     encoding = tiktoken.Encoding(
         "packing", pat_str=packing.split_pattern, mergeable_ranks=vocabulary.value, special_tokens={}
     )
+    encode = partial(encoding.encode_to_numpy, disallowed_special=())
     met: Counter[int] = Counter()
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         parts, repeats = [], []
         for text, lot in zip(chunk["text"].to_pylist(), chunk["lot"].to_pylist()):
-            parts += [encoding.encode_to_numpy(text, disallowed_special=()), end_token]
+            encoded = [*map(encode, _stretches(text)), end_token]
+            parts.append(np.concatenate(encoded, dtype=end_token.dtype))
             repeats.append(met[lot])
             met[lot] += 1
-        lengths = np.array([len(part) + 1 for part in parts[::2]])
+        lengths = np.array(list(map(len, parts)))
         pieces = -(-lengths // packing.row_tokens)
         owners = np.repeat(np.arange(len(chunk)), pieces)
         offsets = arrays.ranks_within(pieces) * packing.row_tokens
         lots = arrays.extend_hash(chunk["lot"].to_numpy().view(np.uint64), np.uint64(repeats))
         lots = (arrays.extend_hash(lots[owners], offsets.view(np.uint64)) >> 1).view(np.int64)
         sizes = np.minimum(lengths[owners] - offsets, packing.row_tokens)
-        ids = np.concatenate(parts, dtype=end_token.dtype, casting="unsafe")
         yield pa.record_batch(
             {
                 "shard": lots % shards,
                 "lot": lots,
                 "doc_id": chunk["doc_id"].take(owners),
                 "offset": offsets,
-                "ids": arrays.binary_rows(ids, arrays.offsets_of(sizes)),
+                "ids": arrays.binary_rows(np.concatenate(parts), arrays.offsets_of(sizes)),
             }
         )
 

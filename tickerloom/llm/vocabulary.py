@@ -11,7 +11,7 @@ def read_ranks(path: str | None, default_name: str) -> dict[bytes, int]:
     """The pieces of a ``.tiktoken`` rank file and their ids.
 
     Without a ``path``, the file is ``default_name`` in the folder that ``TOKENIZER_DIR`` names.
-    Only the driver reads it. It must hold every single byte, so that any text can be cut up.
+    Executors do not need it. It must hold every single byte, so that any text can be cut up.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
     lines = map(bytes.split, file.read_bytes().splitlines())
