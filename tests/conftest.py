@@ -29,6 +29,11 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     """A folder of small made-up source tables with a hot symbol and every kind of dirt."""

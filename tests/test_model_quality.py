@@ -1,7 +1,6 @@
 """The model queries on the sample tables: quality on unseen rows, and what the jobs store."""
 
 import math
-import os
 
 import numpy as np
 import pytest
@@ -23,11 +22,6 @@ from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import Table
 
 
-@pytest.fixture(scope="module")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="module")
 def dated_examples(spark, medium_data):
     return materialize(point_in_time_examples(load_market(spark, medium_data)))
