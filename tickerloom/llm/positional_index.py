@@ -12,16 +12,17 @@ from tickerloom.llm.corpus import keyed_texts
 from tickerloom.llm.staging import Workspace, broadcast_if_small, settle, write_table
 from tickerloom.operators.joins import lookup_join
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks up single characters in a table, while it tests
+# ranges one after another, which is several times slower.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _CANDIDATE = ["phrase_id", "doc", "start", "length"]
 # Lists are joined on cells of this many positions, so a term that fills a document pairs up little.
 _CELL = 32
 
 
 def split_words(text: Column) -> Column:
-    """The words of a text in their own spelling."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """The runs of ASCII letters, digits and anything beyond ASCII, in their own spelling."""
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
 def as_term(word: Column) -> Column:
@@ -34,8 +35,8 @@ def as_term(word: Column) -> Column:
 class PositionalIndex:
     """A stored table of postings ``(term, doc, position)``.
 
-    Each file covers the documents of one input partition and is sorted by term. Building needs no
-    shuffle, and the list of a very frequent term is spread over all files.
+    Each file covers the documents of one input partition and holds them list by list. Building
+    needs no shuffle, and the list of a very frequent term is spread over all files.
     """
 
     postings: DataFrame
@@ -52,7 +53,7 @@ class PositionalIndex:
         postings = occurrences.select(as_term(F.col("word")).alias("term"), "doc", "position")
         if terms is not None:
             postings = lookup_join(postings, terms, "term", "inner")
-        return cls(write_table(postings.sortWithinPartitions("term"), path))
+        return cls(write_table(postings.sortWithinPartitions(F.hash("term")), path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
@@ -67,7 +68,8 @@ class PositionalIndex:
         lies within ``slop`` positions of its place, and is exact if all are in their places.
         """
         with Workspace(phrases.sparkSession) as work:
-            ranked = work.store(self._rank_terms(phrases))
+            frequencies = work.store(self.postings.groupBy("term").count())
+            ranked = work.store(_rank_terms(phrases, frequencies))
             rarest = lookup_join(self.postings, ranked.where("rank = 1"), "term", "inner")
             starts = rarest.withColumn("start", F.col("position") - F.col("offset"))
             candidates = work.store(starts.select(*_CANDIDATE, F.lit(True).alias("exact")))
@@ -79,14 +81,15 @@ class PositionalIndex:
             postings = self.postings.join(suspects, "doc", "left_semi")
             return settle(_intersect(candidates, ranked.where("rank > 2"), postings, 2, slop))
 
-    def _rank_terms(self, phrases: DataFrame) -> DataFrame:
-        """One row per term of a phrase, with its ``rank`` from the rarest."""
-        length, terms = F.size("terms"), F.posexplode("terms").alias("offset", "term")
-        placed = phrases.select("phrase_id", length.alias("length"), terms)
-        counted = placed.join(self.postings.groupBy("term").count(), "term", "left")
-        by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = counted.withColumn("rank", F.row_number().over(by_rarity)).drop("count")
-        return ranked.withColumn("needed", F.expr("if(rank > 2, length - 2, 1)"))
+
+def _rank_terms(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """One row per term of a phrase, with its ``rank`` from the rarest."""
+    length, terms = F.size("terms"), F.posexplode("terms").alias("offset", "term")
+    placed = phrases.select("phrase_id", length.alias("length"), terms)
+    counted = lookup_join(placed, frequencies, "term")
+    by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
+    ranked = counted.withColumn("rank", F.row_number().over(by_rarity)).drop("count")
+    return ranked.withColumn("needed", F.expr("if(rank > 2, length - 2, 1)"))
 
 
 def _intersect(
