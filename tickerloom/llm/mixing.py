@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.corpus import word_count
@@ -34,7 +34,8 @@ _SATURATED = 1000.0
 _RIDGE = 0.02
 _TOLERANCE = 1e-7
 _MAX_EVALUATIONS = 200
-_PRIORITY_BANDS = 1 << 16
+_PRIORITY_BANDS = 128
+_SEARCHES = "place int, low double, high double, room double"
 
 
 @dataclass(frozen=True)
@@ -238,35 +239,37 @@ def _balance(mix: Mix, free: np.ndarray) -> Mix:
 def _round(mix: Mix) -> Mix:
     """Find the priority at which each source's words come nearest to its target.
 
-    Sums over narrow bands of priority find the band in which the target is crossed. Only that
-    band's documents are then put in order, so no task sees the whole of a large source.
+    Sums over bands of priority show the band in which a target is crossed, and that band is cut up
+    again until one priority is left in it. The documents themselves are never sorted or shuffled.
     """
-    rows = mix._allot(mix.measured).select(
-        "place",
-        "target",
-        "priority",
-        F.floor(F.col("priority") * _PRIORITY_BANDS).alias("band"),
-        (F.col("size") * F.floor("rate")).alias("sure"),
-        F.when(F.col("priority") < 1, F.col("size")).otherwise(0).alias("optional"),
-    )
-    source = Window.partitionBy("place")
-    bands = rows.groupBy("place", "target", "band").agg(
-        F.sum("sure").alias("sure"), F.sum("optional").alias("optional")
-    )
-    used = F.sum("sure").over(source) + F.sum("optional").over(source.orderBy("band"))
-    bands = bands.withColumn("room", F.col("target") - used + F.col("optional"))
-    crossings = (
-        bands.where("room < optional")
-        .groupBy("place")
-        .agg(F.min("band").alias("band"), F.max("room").alias("room"))
-    )
-    ties = rows.join(F.broadcast(crossings), ["place", "band"])
-    ties = ties.groupBy("place", "band", "room", "priority").agg(F.sum("optional").alias("words"))
-    midpoint = F.sum("words").over(source.orderBy("priority")) - F.col("words") / 2
-    band_end = (F.col("band") + 1) / _PRIORITY_BANDS
-    refused_from = F.when(midpoint > F.col("room"), F.col("priority")).otherwise(band_end)
-    found = ties.select("place", refused_from.alias("cutoff")).groupBy("place").min("cutoff")
+    rows = mix._allot(mix.measured)
+    sure = rows.groupBy("place").agg(F.sum(F.col("size") * F.floor("rate"))).collect()
+    searches = [(place, 0.0, 1.0, float(mix.targets[place] - words)) for place, words in sure]
     cutoffs = np.ones(len(mix.sources))
-    for place, cutoff in found.collect():
-        cutoffs[place] = min(cutoff, 1.0)
+    while searches:
+        crossings, searches = _crossings(rows, searches), []
+        for place, (low, high, room, words) in crossings:
+            if low < high:
+                searches.append((place, low, high, room))
+            else:
+                cutoffs[place] = math.nextafter(low, 1) if words / 2 <= room else low
     return replace(mix, cutoffs=cutoffs)
+
+
+def _crossings(rows: DataFrame, searches: Sequence[tuple[int, float, float, float]]) -> list[Row]:
+    """In each source's range of priorities, the first band whose words exceed the room left."""
+    ranges = literal_frame(rows.sparkSession, searches, _SEARCHES)
+    inside = rows.join(F.broadcast(ranges), "place")
+    band = F.floor(F.expr("(priority - low) / (high - low)") * _PRIORITY_BANDS)
+    bands = (
+        inside.where("priority BETWEEN low AND high AND priority < 1")
+        .groupBy("place", "room", band)
+        .agg(
+            F.min("priority").alias("low"),
+            F.max("priority").alias("high"),
+            F.sum("size").alias("words"),
+        )
+    )
+    before = F.sum("words").over(Window.partitionBy("place").orderBy("low")) - F.col("words")
+    over = bands.withColumn("room", F.col("room") - before).where("room < words")
+    return over.groupBy("place").agg(F.min(F.struct("low", "high", "room", "words"))).collect()
