@@ -1,4 +1,4 @@
-"""Connected components by alternating large and small stars (Kiveris and others, 2014)."""
+"""Connected components by hooking and contracting, in the manner of Boruvka's algorithm."""
 
 from __future__ import annotations
 
@@ -9,43 +9,42 @@ from tickerloom.llm.staging import Workspace
 from tickerloom.operators.joins import lookup_join
 
 
-def smallest_members(links: DataFrame, work: Workspace) -> DataFrame:
+def smallest_members(
+    links: DataFrame, work: Workspace, roots: DataFrame | None = None
+) -> DataFrame:
     """For links between columns ``a`` and ``b``: each ``node`` and its component's least, ``root``.
 
-    Roots themselves have no row. Rounds grow with the logarithm of a component's size, and each
-    ends in a stored table. A node's neighbours are aggregated or salted, never gathered.
-    """
-    ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = work.store(ordered.where("node != root").distinct())
-    while not _are_stars(edges):
-        edges = _small_stars(_large_stars(edges, work), work)
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points AND degree > 1").count() == 0
-
-
-def _least_neighbours(edges: DataFrame, work: Workspace) -> DataFrame:
-    return work.store(edges.groupBy("node").agg(F.min("root").alias("least")))
+    Roots themselves have no row. ``roots`` may be an earlier result, whose roots the links connect.
 
-
-def _large_stars(edges: DataFrame, work: Workspace) -> DataFrame:
-    """Hand each node's larger neighbours over to its least neighbour."""
-    least = _least_neighbours(edges, work)
-    joined = lookup_join(edges, least.withColumnRenamed("node", "root"), "root")
-    moved = work.store(joined.select("node", F.coalesce("least", "root").alias("root")).distinct())
-    work.discard(edges, least)
-    return moved
-
-
-def _small_stars(edges: DataFrame, work: Workspace) -> DataFrame:
-    """Attach each node and its smaller neighbours to the least of them."""
-    least = _least_neighbours(edges, work)
-    joined = lookup_join(edges, least, "node")
-    moved = work.store(joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
-    work.discard(edges, least)
-    return moved
+    In each round every component hooks onto its least neighbour, and the links inside components
+    go, so rounds grow with the logarithm of a component's size. Each step ends in a stored table.
+    A node's neighbours are aggregated or salted, never gathered.
+    """
+    edges = work.store(_between_components(links.selectExpr("a", "b", "a AS node", "b AS root")))
+    roots = edges.select("node", "root").limit(0) if roots is None else roots
+    while edges.count():
+        hooks = edges.groupBy("node").agg(F.min("root").alias("root"))
+        roots = _flattened(work.store(roots.union(hooks)), work)
+        moved = _to_roots(_to_roots(edges, "node", roots), "root", roots)
+        edges, finished = work.store(_between_components(moved)), edges
+        work.discard(finished)
+    return roots
+
+
+def _between_components(edges: DataFrame) -> DataFrame:
+    ends = {"node": F.greatest("node", "root"), "root": F.least("node", "root")}
+    return edges.where("node != root").withColumns(ends)
+
+
+def _to_roots(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+    """Move the nodes in one column a step up, where they have a parent."""
+    joined = lookup_join(rows, parents.toDF(name, "parent"), name)
+    return joined.withColumn(name, F.coalesce("parent", name)).select(*rows.columns)
+
+
+def _flattened(parents: DataFrame, work: Workspace) -> DataFrame:
+    """Halve the depth of all trees until each node points straight at its root."""
+    while lookup_join(parents, parents.toDF("root", "parent"), "root", "inner").count():
+        parents, deeper = work.store(_to_roots(parents, "root", parents)), parents
+        work.discard(deeper)
+    return parents

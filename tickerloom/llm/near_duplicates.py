@@ -68,29 +68,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         sketches = work.store(texts.mapInArrow(partial(_sketch, similarity), schema))
         distinct = work.store(
             sketches.groupBy("digest").agg(
-                F.min("doc").alias("doc"), F.count("*").alias("rows"), F.first("buckets").alias("buckets")
+                F.min("doc").alias("doc"),
+                F.count("*").alias("rows"),
+                F.first("buckets").alias("buckets"),
             )
         )
-        members = _bucket_members(distinct, work)
-        bags = work.store(_bags(docs, work.store(members.select("doc").distinct()), similarity))
-        roots = smallest_members(_links_to_pivots(members, bags, similarity.threshold), work)
-        undecided = _undecided(members, roots, bags, similarity.threshold, work)
-        if undecided is not None:
-            links = _links_in_tiles(undecided, bags, similarity, work)
-            roots = smallest_members(links.union(roots), work)
-
-        classed = work.store(_with_class(distinct.drop("buckets"), roots))
+        classed = _with_class(distinct.drop("buckets"), _roots(docs, distinct, similarity, work))
         sizes = classed.groupBy("class_id").agg(F.sum("rows").alias("class_size"))
-        shared = lookup_join(classed, work.store(sizes.where("class_size > 1")), "class_id", "inner")
-        shared = work.store(shared.select("digest", "class_id", "class_size"))
-        class_id = F.coalesce("class_id", "doc")
+        moved = classed.where("rows > 1 OR class_id != doc").select("digest", "class_id")
+        rows = lookup_join(sketches.drop("buckets"), work.store(moved), "digest")
+        rows = rows.withColumn("class_id", F.coalesce("class_id", "doc"))
         return settle(
-            lookup_join(sketches.drop("buckets"), shared, "digest").select(
+            lookup_join(rows, work.store(sizes.where("class_size > 1")), "class_id").select(
                 "doc_id",
                 "n_shingles",
-                class_id.alias("class_id"),
+                "class_id",
                 F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                (class_id == F.col("doc")).alias("kept"),
+                (F.col("class_id") == F.col("doc")).alias("kept"),
                 "doc",
             )
         )
@@ -126,19 +120,36 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _bucket_members(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """``bucket``, ``doc`` and ``pivot`` for every bucket of two or more.
+def _roots(
+    docs: DataFrame, distinct: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """Steps 2 to 4: the ``root`` of each ``node`` among the distinct bags that has a smaller one."""
+    crowded = _crowded_buckets(distinct, work)
+    bags = work.store(_bags(docs, crowded.where("is_first").select("doc"), similarity))
+    # The member whose buckets are fullest tends to be the text that the others were derived from.
+    pivot = F.max_by("doc", F.struct("company", "doc")).alias("pivot")
+    pivots = work.store(crowded.groupBy("bucket").agg(pivot))
+    members = lookup_join(crowded.select("bucket", "doc"), pivots, "bucket", "inner")
+    roots = smallest_members(_links_to_pivots(members, bags, similarity.threshold), work)
+    undecided = _undecided(members, roots, bags, similarity.threshold, work)
+    if undecided is None:
+        return roots
+    return smallest_members(_links_in_tiles(undecided, bags, similarity, work), work, roots)
 
-    The pivot is the member whose buckets are fullest, which tends to be the text that the others
-    were derived from.
-    """
+
+def _crowded_buckets(distinct: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``doc`` of each ``bucket`` of two or more, with the ``company`` it has in all of them."""
     postings = distinct.select("doc", F.explode("buckets").alias("bucket"))
     crowds = work.store(postings.groupBy("bucket").count().where("count > 1"))
-    company = F.sum("count").over(Window.partitionBy("doc")).alias("company")
-    members = work.store(lookup_join(postings, crowds, "bucket", "inner").select("bucket", "doc", company))
-    pivot = F.max_by("doc", F.struct("company", "doc")).alias("pivot")
-    pivots = work.store(members.groupBy("bucket").agg(pivot))
-    return lookup_join(members.drop("company"), pivots, "bucket", "inner")
+    own = Window.partitionBy("doc")
+    return work.store(
+        lookup_join(postings, crowds, "bucket", "inner").select(
+            "bucket",
+            "doc",
+            F.sum("count").over(own).alias("company"),
+            (F.col("bucket") == F.min("bucket").over(own)).alias("is_first"),
+        )
+    )
 
 
 def _bags(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,29 +187,29 @@ def _in_several_classes(rows: DataFrame, key: str, work: Workspace) -> DataFrame
 def _undecided(
     members: DataFrame, roots: DataFrame, bags: DataFrame, threshold: float, work: Workspace
 ) -> DataFrame | None:
-    """The ``bucket``, ``doc`` and ``class_id`` of members that may yet link two classes, if any."""
+    """The members that may yet link two classes, if any, with their class and bag ``size``."""
     others = _with_class(members.where("doc != pivot").drop("pivot"), roots)
     mixed = work.store(_in_several_classes(others, "bucket", work))
-    if mixed.isEmpty():
+    if not mixed.count():
         return None
-    involved = broadcast_if_small(work.store(mixed.select("doc", "class_id").distinct()))
-    shingles = bags.join(involved, "doc").select(
+    involved = bags.join(broadcast_if_small(mixed.select("doc")), "doc", "left_semi")
+    shingles = work.store(_with_class(involved, roots)).select(
         "doc", "class_id", F.size("bag").alias("size"), F.explode("bag").alias("shingle")
     )
     shared = _in_several_classes(shingles, "shingle", work).groupBy("doc", "size").count()
     # The overlap of similar bags is at least the threshold times the size of either.
-    able = work.store(shared.where(F.col("count") >= _SLACK * threshold * F.col("size")).select("doc"))
-    return None if able.isEmpty() else mixed.join(broadcast_if_small(able), "doc")
+    able = work.store(shared.where(F.col("count") >= _SLACK * threshold * F.col("size")))
+    return mixed.join(broadcast_if_small(able.drop("count")), "doc") if able.count() else None
 
 
 def _links_in_tiles(
     undecided: DataFrame, bags: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """Cut each bucket into strips, and compare every two that are not both of its largest class."""
-    sizes = work.store(bags.select("doc", F.size("bag").alias("size")))
     load = F.greatest(F.lit(1 / similarity.tile_rows), F.col("size") / _TILE_SHINGLES)
-    classes = undecided.join(broadcast_if_small(sizes), "doc").groupBy("bucket", "class_id")
-    classes = classes.agg(F.sum(load).alias("load"), F.bit_xor(F.xxhash64("doc")).alias("members"))
+    classes = undecided.groupBy("bucket", "class_id").agg(
+        F.sum(load).alias("load"), F.bit_xor(F.xxhash64("doc")).alias("members")
+    )
     buckets = classes.groupBy("bucket").agg(
         F.max_by("class_id", F.struct("load", "class_id")).alias("largest"),
         F.ceil(F.sum("load") - F.max("load")).alias("minor_strips"),
