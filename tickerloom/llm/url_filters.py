@@ -37,7 +37,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     action = F.lower(F.trim("action"))
     dated = entries.select(
         "list_name",
-        _address(*_parts(F.col("pattern"))).alias("pattern"),
+        F.explode(F.array(_address(*_parts(F.col("pattern"))))).alias("pattern"),
         F.col("listed_on").cast("date").alias("valid_from"),
         F.struct(
             F.array_position(F.lit(list(_ACTIONS)), action).alias("strength"),
@@ -67,18 +67,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         intervals = work.store(validity_intervals(entries))
         depths = intervals.select(*(F.max(F.size(part)) for part in _parts(F.col("pattern"))))
         max_labels, max_steps = depths.first()
-        labels, steps = _parts(F.col("url"))
-        rows = captures.select(
-            F.struct("*").alias("capture"),
-            labels.alias("labels"),
-            F.slice(steps, 1, max_steps or 0).alias("steps"),
-            _fetch_day(captures).alias("day"),
-        )
-        # No entry can tell apart URLs that differ only beyond the deepest pattern.
-        depth = F.least(F.size("labels"), F.lit(max_labels or 1))
-        rows = rows.withColumn("site", _address(F.slice("labels", -depth, depth), F.col("steps")))
-        visits = work.store(rows.select("site", "day").dropna().distinct())
-        probes = visits.withColumn("pattern", F.explode(_covering_patterns(F.col("site"))))
+        rows = _sites(captures, max_labels or 1, max_steps or 0)
+        visits = work.store(rows.select("site", "day", "labels", "steps").dropna().distinct())
+        probes = visits.select("site", "day", F.inline(_covering_patterns()))
         active = work.store(_as_of(probes.select("pattern", "day").distinct(), intervals))
         rulings = settle(_decide(lookup_join(probes, active, ["pattern", "day"], "inner")))
     verdict = (
@@ -88,7 +79,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     return lookup_join(rows, rulings, ["site", "day"]).select(
         "capture",
-        F.array_join("labels", ".").alias("host"),
+        "host",
         verdict.alias("verdict"),
         F.coalesce("n_active", F.lit(0)).alias("n_active"),
         "rule",
@@ -112,16 +103,31 @@ def _address(labels: Column, steps: Column) -> Column:
     return F.concat(F.array_join(labels, "."), F.array_join(F.array_prepend(steps, ""), "/"))
 
 
-def _covering_patterns(site: Column) -> Column:
+def _sites(captures: DataFrame, max_labels: int, max_steps: int) -> DataFrame:
+    """Each capture's ``day`` and ``site``: as much of its URL as any pattern can tell apart."""
+    labels, steps = _parts(F.col("url"))
+    parts = F.struct(labels.alias("labels"), F.slice(steps, 1, max_steps).alias("steps"))
+    day = _fetch_day(captures).alias("day")
+    # A generator is evaluated once per row, while Catalyst may inline a plain column many times.
+    rows = captures.select(F.struct("*").alias("capture"), day, F.inline(F.array(parts)))
+    depth = F.least(F.size("labels"), F.lit(max_labels))
+    rows = rows.withColumns(
+        {"host": F.array_join("labels", "."), "labels": F.slice("labels", -depth, depth)}
+    )
+    return rows.withColumn("site", _address(F.col("labels"), F.col("steps")))
+
+
+def _covering_patterns() -> Column:
     """Every parent domain of a site, combined with every beginning of its path."""
-    labels, steps = _parts(site)
 
-    def under(count: Column) -> Column:
-        lengths = F.sequence(F.lit(0), F.size(steps))
-        domain = F.slice(labels, -count, count)
-        return F.transform(lengths, lambda length: _address(domain, F.slice(steps, 1, length)))
+    def pattern(n_labels: Column, n_steps: Column) -> Column:
+        text = _address(F.slice("labels", -n_labels, n_labels), F.slice("steps", 1, n_steps))
+        return F.struct(text.alias("pattern"), n_labels.alias("n_labels"), n_steps.alias("n_steps"))
+
+    def under(n_labels: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size("steps")), lambda n: pattern(n_labels, n))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(labels)), under))
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size("labels")), under))
 
 
 def _fetch_day(captures: DataFrame) -> Column:
@@ -148,8 +154,7 @@ def _as_of(questions: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _decide(matches: DataFrame) -> DataFrame:
-    labels, steps = _parts(F.col("pattern"))
-    rank = F.struct(F.size(labels), F.size(steps), F.col("rule.action") == "block", "rule.list_name")
+    rank = F.struct("n_labels", "n_steps", F.col("rule.action") == "block", "rule.list_name")
     return matches.groupBy("site", "day").agg(
         F.max_by("rule", rank).alias("rule"), F.count("*").alias("n_active")
     )
