@@ -1,6 +1,7 @@
 """The model queries on the sample tables: quality on unseen rows, and what the jobs store."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import run_sql
 from tickerloom.models.forest import Forest
 from tickerloom.models.linear import LinearModel
+from tickerloom.models.settings import ForestSettings
 from tickerloom.operators.metrics import Confusion
 from tickerloom.operators.splits import TEST, time_split
 from tickerloom.plans import backtests
 from tickerloom.plans.features import point_in_time_examples
+from tickerloom.plans.serving import score_forms
 from tickerloom.queries import cleaning, ingest, models, prices, serving
 from tickerloom.queries.features_sql import LOGISTIC_SET_BUILD, TRAINING_SET_BUILD
 from tickerloom.queries.prices_sql import ACTION_LABELS
@@ -21,21 +24,29 @@ from tickerloom.sources.catalog import load, load_market
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import Table
 
+# A smaller forest than the default one, so that the default has room to spare.
+LIGHT = ForestSettings(n_trees=40, trees_per_grove=10, max_train_rows=3000)
+
+
+@pytest.fixture(scope="module")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
 
 @pytest.fixture(scope="module")
-def dated_examples(spark, medium_data):
-    return materialize(point_in_time_examples(load_market(spark, medium_data)))
+def dated_examples(spark, large_data):
+    return materialize(point_in_time_examples(load_market(spark, large_data)))
 
 
-def test_the_best_searched_setting_is_marked_and_beats_chance(spark, small_data):
-    rows = models.forest_search(spark, small_data).orderBy("candidate").collect()
+def test_the_best_searched_setting_is_marked_and_beats_chance(spark, odd_data):
+    rows = models.forest_search(spark, odd_data).orderBy("candidate").collect()
     best = max(rows, key=lambda row: row.mean_score)
     assert len({row[1:4] for row in rows}) == 10 and [r for r in rows if r.is_best] == [best]
     assert best.mean_score == pytest.approx(sum(best.fold_scores) / 3) and best.mean_score >= 0.6
 
 
 def test_the_backtest_beats_chance_and_reports_each_year(spark, dated_examples, tmp_path):
-    scored = backtests.walk_forward(dated_examples, str(tmp_path))
+    scored = backtests.walk_forward(dated_examples, str(tmp_path), LIGHT)
     assert Confusion.of(scored).balanced_accuracy >= 0.62
     totals = Table(spark, f"{tmp_path}/reports").read().where("entry = 'macro avg'").collect()
     assert sorted(row.test_year for row in totals) == [2019, 2020]
@@ -47,7 +58,8 @@ def test_the_backtest_beats_chance_and_reports_each_year(spark, dated_examples,
 def test_the_best_compared_model_is_saved_and_scores_the_same_again(
     spark, dated_examples, tmp_path
 ):
-    (best,) = backtests.compare_models(dated_examples, str(tmp_path)).where("is_best").collect()
+    compared = backtests.compare_models(dated_examples, str(tmp_path), settings=LIGHT)
+    (best,) = compared.where("is_best").collect()
     test, path = time_split(dated_examples).where(TEST), f"{tmp_path}/model"
     if best.model == "forest":
         scored = Forest.load(spark, path).predict(test)
@@ -59,9 +71,11 @@ def test_the_best_compared_model_is_saved_and_scores_the_same_again(
     assert best.balanced_accuracy >= 0.62
 
 
-def test_forms_with_more_volatile_prices_get_higher_probabilities(spark, medium_data):
-    forms = serving.validate_feature_forms(spark, medium_data).where("status = 'ok'")
-    scored = serving.score_feature_forms(spark, medium_data).join(forms, "form_id")
+def test_volatile_forms_get_higher_probabilities(spark, dated_examples, large_data, tmp_path):
+    Forest.fit(dated_examples, FEATURES, ["price_id"], LIGHT).save(spark, f"{tmp_path}/model")
+    forms = load(spark, large_data, "feature_forms")
+    valid = serving.validate_feature_forms(spark, large_data).where("status = 'ok'")
+    scored = score_forms(forms, f"{tmp_path}/model", f"{tmp_path}/failed").join(valid, "form_id")
     volatility = F.try_divide(*(F.get("features", FEATURES.index(n)) for n in ("vol_5d", "close")))
     table = scored.select(volatility.alias("volatility"), "p_action").toPandas()
     calm, restless = table.groupby(table.volatility > table.volatility.median()).p_action.mean()

@@ -97,7 +97,8 @@ def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
     folder, settings = f"{args.output}/forest", _settings(ForestSettings, args)
     examples, holdout = _examples(spark, args), _settings(Holdout, args)
     if args.search:
-        training.tune_forest(examples, folder, draw_candidates(settings, args.search), holdout)
+        candidates = draw_candidates(settings, args.search)
+        training.tune_forest(examples, folder, candidates, holdout, args.max_fold_rows)
     else:
         training.train_forest(examples, folder, settings, holdout, score_train_rows=False)
     return Table(spark, f"{folder}/report").read()
@@ -210,6 +211,10 @@ _FOREST = {
 _CLEANED_CSV = {
     "--cleaned-csv": {"metavar": "FOLDER", "help": "start from plain cleaned CSV tables"}
 }
+_SEARCH = {
+    "--search": {"type": int, "metavar": "N", "help": "try so many settings first"},
+    "--max-fold-rows": {"type": int, "default": training.MAX_FOLD_ROWS, "help": "0 for all"},
+}
 _CUT_DATE = {"--cut-date": {"type": datetime.fromisoformat, "default": DEFAULT_CUT}}
 _DESCENT = {
     "--max-draws": {"type": int},
@@ -230,7 +235,7 @@ _COMMANDS: dict[Any, dict[str, dict[str, Any]]] = {
     daily_bars: {},
     profile: {},
     build_features: _CLEANED_CSV,
-    train_forest: _CLEANED_CSV | _LABELS | _HOLDOUT | _FOREST | {"--search": {"type": int}},
+    train_forest: _CLEANED_CSV | _LABELS | _HOLDOUT | _FOREST | _SEARCH,
     train_linear: _CLEANED_CSV | _LABELS | _HOLDOUT | _DESCENT,
     train_logistic: _CLEANED_CSV | _HOLDOUT,
     recommend: {"tickers": {"nargs": "*"}},
