@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_any_order, prose
 from tickerloom.llm import exact_duplicates as module
-from tickerloom.llm.exact_duplicates import DigestCollision, exact_duplicates
+from tickerloom.llm.exact_duplicates import DigestCollision, drop_exact_duplicates, exact_duplicates
 
 
 @pytest.mark.usefixtures("either_scale")
@@ -27,7 +27,7 @@ def test_groups_do_not_depend_on_the_shape_of_the_tree(spark, fan_in, partitions
         digest = hashlib.sha256(text.encode()).digest()
         expected += [(doc_id, keeper, len(ids), doc_id == keeper, digest) for doc_id in ids]
     found = exact_duplicates(documents(spark, rows, partitions=partitions), fan_in)
-    assert in_any_order(found.collect()) == in_any_order(expected)
+    assert in_any_order(found.drop("doc").collect()) == in_any_order(expected)
 
 
 def test_a_colliding_digest_is_told_apart_by_the_witness_or_else_reported(spark, monkeypatch):
@@ -43,5 +43,12 @@ def test_a_colliding_digest_is_told_apart_by_the_witness_or_else_reported(spark,
         exact_duplicates(docs)
 
 
+def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
+    docs = documents(spark, [(3, "a b"), (2, "a\nb"), (2, "a\nb"), (None, "c"), (5, None), (6, "")])
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert in_any_order(row[:2] for row in kept.collect()) == [(2, "a\nb"), (5, None), (None, "c")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []

@@ -76,7 +76,7 @@ class Automaton:
         unigram_probabilities: np.ndarray,
         smoothing: Smoothing,
     ) -> Automaton:
-        """Build from the corpus counts of the stream's distinct 1-grams, 2-grams, ... in key order."""
+        """Build from corpus counts of the stream's distinct 1-grams, 2-grams, ... in key order."""
         bounds = offsets_of(np.array([len(level) for level in counts]))
         count = np.concatenate(counts, dtype=float)
         prior = smoothing.prior(count)

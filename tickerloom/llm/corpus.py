@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.staging import broadcast_if_small
+from tickerloom.llm.staging import broadcast_if_small, settle
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,7 +40,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """``doc``, the :func:`document_key`, and ``row``, a struct that no added column can clash with."""
+    """``doc``, the :func:`document_key`, and the ``row`` as a struct, safe from name clashes."""
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
@@ -48,3 +48,13 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the ``doc`` column of the stored table ``unwanted``."""
     keys = broadcast_if_small(unwanted.select("doc"))
     return boxed(docs).join(keys, "doc", "left_anti").select("row.*")
+
+
+def one_of_each(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Leave one row of each group. ``grouped`` has ``doc`` and ``kept`` for every row in one."""
+    surplus = settle(grouped.groupBy("doc", "kept").count().where("NOT kept OR count > 1"))
+    singles, repeated = without(docs, surplus), surplus.where("kept").select("doc")
+    if not repeated.count():
+        return singles
+    copies = boxed(docs).join(broadcast_if_small(repeated), "doc", "left_semi")
+    return singles.union(copies.groupBy("doc").agg(F.first("row").alias("row")).select("row.*"))

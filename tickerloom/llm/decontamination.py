@@ -25,8 +25,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: in
     windows = settle(_windows(benchmark, window))
     with temporary_folder(docs.sparkSession) as folder:
         terms = windows.select(F.explode("terms").alias("term")).distinct()
-        index = PositionalIndex.build(docs, f"{folder}/index", write_table(terms, f"{folder}/terms"))
-        matches = index.search(windows, slop)
+        terms = write_table(terms, f"{folder}/terms")
+        matches = PositionalIndex.build(docs, f"{folder}/index", terms).search(windows, slop)
     owners = windows.select("phrase_id", "item_ids")
     return lookup_join(matches, owners, "phrase_id").drop("phrase_id")
 
@@ -72,7 +72,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows as ``terms``, with the ``item_ids`` that hold them and a ``phrase_id``."""
+    """The distinct windows as ``terms``, with their ``item_ids`` and a ``phrase_id``."""
     words = F.transform(split_words(whole_text()), as_term)
     items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))

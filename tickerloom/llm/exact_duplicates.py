@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.corpus import document_key, whole_text
+from tickerloom.llm.corpus import document_key, one_of_each, whole_text
 from tickerloom.llm.staging import Workspace, broadcast_if_small, settle
 from tickerloom.operators.joins import lookup_join
 
@@ -32,8 +32,8 @@ def normalized_text() -> Column:
 def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) -> DataFrame:
     """Group documents whose texts are equal but for white space; the smallest ``doc_id`` stays.
 
-    Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
-    ``digest``, the SHA-256 of the :func:`normalized_text`.
+    Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``
+    (the SHA-256 of the :func:`normalized_text`) and the document key, ``doc``.
 
     At every level two entries merge only if their length and a second, independent hash confirm
     the digest. With ``compare_texts`` the members of each final group are also compared byte for
@@ -45,7 +45,9 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = Tru
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     texts = docs.select("doc_id", document_key().alias("doc"), normalized_text().alias("text"))
-    leaves = settle(texts.select("doc_id", "doc", *_identity(), F.spark_partition_id().alias("run")))
+    leaves = settle(
+        texts.select("doc_id", "doc", *_identity(), F.spark_partition_id().alias("run"))
+    )
     groups = settle(_merge_runs(leaves, fan_in).where("group_size > 1"))
     members = lookup_join(leaves, groups, _IDENTITY)
     if compare_texts:
@@ -57,9 +59,16 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = Tru
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "digest",
+        "doc",
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
+    """The rows, unchanged, that :func:`exact_duplicates` keeps; a repeated row stays once."""
+    groups = exact_duplicates(docs, compare_texts=compare_texts)
+    return one_of_each(docs, groups.where("group_size > 1"))
+
+
 def _identity() -> list[Column]:
     parts = F.unhex(F.sha2("text", 256)), F.octet_length("text"), F.xxhash64("text")
     return [part.alias(name) for part, name in zip(parts, _IDENTITY)]

@@ -88,7 +88,7 @@ def fit_languages(
     """
     spark = labelled.sparkSession
     trie = PieceTrie.of(list(read_ranks(vocabulary_path, _DEFAULT_VOCABULARY)))
-    usable = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
     sizes = dict(usable.groupBy("lang").count().orderBy("lang").head(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than max_languages={max_languages} labels")
@@ -96,10 +96,14 @@ def fit_languages(
     if not sizes:
         return LanguageModels((), trie, log_probs, np.zeros(0))
 
-    rates = [(i, lang, (max_docs_per_language or n) / n) for i, (lang, n) in enumerate(sizes.items())]
+    rates = [
+        (number, lang, (max_docs_per_language or size) / size)
+        for number, (lang, size) in enumerate(sizes.items())
+    ]
     plan = F.broadcast(literal_frame(spark, rates, "language int, lang string, rate double"))
-    sample = usable.join(plan, "lang").where(F.pmod(F.xxhash64("text"), 2**40) < F.col("rate") * 2**40)
-    tallies = sample.select("language", "text").mapInArrow(_tally, "language int, word string, n long")
+    draw = F.pmod(F.xxhash64("text"), 2**40) / 2**40
+    sample = usable.join(plan, "lang").where(draw < F.col("rate")).select("language", "text")
+    tallies = sample.mapInArrow(_tally, "language int, word string, n long")
     shared_trie = spark.sparkContext.broadcast(trie)
     with Workspace(spark) as work:
         words = work.store(tallies.groupBy("language", "word").agg(F.sum("n").alias("n")))
@@ -133,7 +137,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.repeat(chunk["language"].to_numpy().astype(np.int64), words.lengths)
         pairs, repeats = np.unique(languages << 32 | words.codes, return_counts=True)
         spelled = words.distinct.take(pairs & 0xFFFFFFFF)
-        yield pa.record_batch([(pairs >> 32).astype(np.int32), spelled, repeats], ["language", "word", "n"])
+        yield pa.record_batch(
+            [(pairs >> 32).astype(np.int32), spelled, repeats], ["language", "word", "n"]
+        )
 
 
 def _expected_counts(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -> np.ndarray:
@@ -145,7 +151,9 @@ def _expected_counts(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -
             for language in pc.unique(batch["language"]).to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
                 model = np.ascontiguousarray(log_probs[:, language])
-                counts[:, language] += expected_counts(trie.value, own["word"], own["n"].to_numpy(), model)
+                counts[:, language] += expected_counts(
+                    trie.value, own["word"], own["n"].to_numpy(), model
+                )
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
@@ -157,5 +165,6 @@ def _expected_counts(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     own = counts / np.maximum(counts.sum(0), 1)
-    mixed = (1 - _POOLED - _UNIFORM) * own + _POOLED * own.mean(1, keepdims=True) + _UNIFORM / len(own)
+    common = _POOLED * own.mean(1, keepdims=True) + _UNIFORM / len(own)
+    mixed = (1 - _POOLED - _UNIFORM) * own + common
     return np.log(mixed / mixed.sum(0))

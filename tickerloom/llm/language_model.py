@@ -32,7 +32,9 @@ _BLOCKS = (
 )
 _TALLIES = "shard long, block long, keys binary, counts binary"
 _TOTALS = "shard long, block long, n int, n_distinct long, counts binary"
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 def score_documents(

@@ -44,8 +44,8 @@ class MixSettings:
 
     ``weights`` maps sources to weights, with 0 for any it leaves out, or is a sequence that is
     dealt round to the sources in order of code points, the null source last. The mix holds
-    ``budget`` times the corpus's words, and a document at most ``max_copies`` times. The model has
-    a few numbers per source on the driver, so more than ``max_sources`` sources are refused.
+    ``budget`` times the corpus's words, and a document at most ``max_copies`` times. The model is
+    a few numbers per source and is broadcast, so more than ``max_sources`` sources are refused.
     """
 
     weights: Weights
@@ -85,7 +85,7 @@ class Mix:
     cutoffs: np.ndarray
 
     def allocation(self) -> DataFrame:
-        """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies``."""
+        """Per row: its id, source and size, its source's size and target, its rate and copies."""
         names = "doc_id", "source", "size", "source_size", "target", "rate", "copies"
         return self._allot(self.measured).select(*names)
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm import arrays
 from tickerloom.llm.bagminhash import band_keys, shingle_bags, signatures
 from tickerloom.llm.components import smallest_members
-from tickerloom.llm.corpus import boxed, document_key, keyed_texts, whole_text, without
+from tickerloom.llm.corpus import document_key, keyed_texts, one_of_each, whole_text
 from tickerloom.llm.staging import Workspace, broadcast_if_small, settle
 from tickerloom.operators.joins import lookup_join
 
@@ -92,14 +92,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each class of :func:`near_duplicate_classes`."""
-    classes = near_duplicate_classes(docs, similarity)
-    shared = classes.where("class_size > 1").groupBy("doc", "kept").count()
-    surplus = settle(shared.where("NOT kept OR count > 1"))
-    singles, repeated = without(docs, surplus), surplus.where("kept").select("doc")
-    if repeated.isEmpty():
-        return singles
-    copies = boxed(docs).join(broadcast_if_small(repeated), "doc", "left_semi")
-    return singles.union(copies.groupBy("doc").agg(F.first("row").alias("row")).select("row.*"))
+    return one_of_each(docs, near_duplicate_classes(docs, similarity).where("class_size > 1"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +116,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _roots(
     docs: DataFrame, distinct: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
-    """Steps 2 to 4: the ``root`` of each ``node`` among the distinct bags that has a smaller one."""
+    """Steps 2 to 4: the ``root`` of each distinct bag, or ``node``, that has a smaller one."""
     crowded = _crowded_buckets(distinct, work)
     bags = work.store(_bags(docs, crowded.where("is_first").select("doc"), similarity))
     # The member whose buckets are fullest tends to be the text that the others were derived from.
@@ -138,7 +131,7 @@ def _roots(
 
 
 def _crowded_buckets(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """Each ``doc`` of each ``bucket`` of two or more, with the ``company`` it has in all of them."""
+    """Each ``doc`` of each ``bucket`` of two or more, with its ``company`` in all of them."""
     postings = distinct.select("doc", F.explode("buckets").alias("bucket"))
     crowds = work.store(postings.groupBy("bucket").count().where("count > 1"))
     own = Window.partitionBy("doc")
@@ -225,7 +218,8 @@ def _links_in_tiles(
         "class_id != largest AS minor",
         "if(class_id != largest, pmod(xxhash64(doc), minor_strips),"
         " minor_strips + pmod(xxhash64(doc), major_strips)) AS strip",
-        "explode(sequence(0, minor_strips + if(class_id != largest, major_strips, 0) - 1)) AS facing",
+        "explode(sequence(0, minor_strips + if(class_id != largest, major_strips, 0) - 1))"
+        " AS facing",
     )
     tiles = strips.where("strip != facing").withColumn(
         "tile", F.xxhash64("bucket", F.least("strip", "facing"), F.greatest("strip", "facing"))
@@ -251,7 +245,8 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     for first in range(0, len(repeats), _TILE_COLUMNS):
         part = repeats[first : first + _TILE_COLUMNS]
         holds = np.zeros((len(tile), len(part)), np.float32)
-        holds[rows[bounds[first] : bounds[first + len(part)]], np.repeat(np.arange(len(part)), part)] = 1
+        columns = np.repeat(np.arange(len(part)), part)
+        holds[rows[bounds[first] : bounds[first + len(part)]], columns] = 1
         overlap += (holds[minor] @ holds.T).astype(np.int32)
 
     needed = _SLACK * threshold / (1 + threshold) * sizes

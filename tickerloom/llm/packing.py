@@ -121,7 +121,7 @@ def pack_documents(
         folder is a path or URI that PyArrow can write to on every executor.
 
     A null or empty text is its end token alone. Repeated rows are packed once each, in unrelated
-    places. Strings that spell special tokens are plain text. Partitioning does not change the result.
+    places. Strings that spell special tokens are plain text. Partitioning changes nothing.
     """
     ranks = read_ranks(packing.vocabulary_path, _DEFAULT_VOCABULARY)
     end = max(ranks.values()) + 1
@@ -165,7 +165,10 @@ def _segments(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding(
-        "packing", pat_str=packing.split_pattern, mergeable_ranks=vocabulary.value, special_tokens={}
+        "packing",
+        pat_str=packing.split_pattern,
+        mergeable_ranks=vocabulary.value,
+        special_tokens={},
     )
     encode = partial(encoding.encode_to_numpy, disallowed_special=())
     met: Counter[int] = Counter()
@@ -194,7 +197,9 @@ def _segments(
         )
 
 
-def _pack_shard(segments: pa.Table, end_token: np.ndarray, width: int, folder: str | None) -> pa.Table:
+def _pack_shard(
+    segments: pa.Table, end_token: np.ndarray, width: int, folder: str | None
+) -> pa.Table:
     def ids_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.flat_bytes(table["ids"].combine_chunks())
         return data.view(end_token.dtype), offsets // end_token.itemsize

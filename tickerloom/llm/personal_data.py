@@ -104,7 +104,8 @@ RECOGNIZERS = (
     Recognizer(
         kind="email",
         trigger="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+        r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         confirm=_accept,
         score=0.7,
         context=("contact", "correo", "courriel", "email", "mail", "write"),

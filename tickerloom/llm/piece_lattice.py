@@ -52,7 +52,7 @@ class PieceTrie:
         return cls(masks, before, pieces, len(vocabulary), max(map(len, vocabulary)))
 
     def lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[list[Edges]]]]:
-        """Groups of words, as indexes from the longest down, each with its edges offset by offset."""
+        """Groups of words, as indexes from the longest down, with their edges offset by offset."""
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
         by_length = np.argsort(-lengths, kind="stable")
@@ -73,8 +73,8 @@ class PieceTrie:
                 alive = np.flatnonzero(up_to_byte.view(np.int64) < 0)
                 if not len(alive):
                     break
-                words = words.take(alive)
-                nodes = self.before.take(slots.take(alive)) + np.bitwise_count(up_to_byte.take(alive))
+                words, slots = words.take(alive), slots.take(alive)
+                nodes = self.before.take(slots) + np.bitwise_count(up_to_byte.take(alive))
                 pieces = self.pieces.take(nodes)
                 complete = np.flatnonzero(pieces >= 0)
                 edges.append(Edges(length, words.take(complete), pieces.take(complete)))
@@ -98,7 +98,7 @@ def _forward(
 
 
 def log_likelihoods(trie: PieceTrie, words: pa.Array, log_probs: np.ndarray) -> np.ndarray:
-    """Each word's log probability, over all its segmentations, under each column of ``log_probs``."""
+    """Each word's log probability, over all segmentations, under each column of ``log_probs``."""
     totals = np.zeros((len(words), log_probs.shape[1]))
     for group, lattice in trie.lattices(words):
         finished = np.zeros((len(group), log_probs.shape[1]))

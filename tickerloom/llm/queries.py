@@ -64,7 +64,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     report = contamination_report(read_table(spark, folder), read_table(spark, folder, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
@@ -92,7 +92,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with its text, and how many they are."""
     groups = exact_duplicates(read_table(spark, folder))
-    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest", "doc")
 
 
 def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds personal data, with counts of the kinds that are always reported."""
+    """Where each document holds personal data, with counts of the four basic kinds."""
     kinds = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.always]
 
     def of_kind(*wanted: str) -> Column:

@@ -21,10 +21,12 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), windows AS (
-    SELECT id AS item_id, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+    SELECT id AS item_id,
+           unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
     FROM split WHERE kind = 'item' AND len(words) > 0
 ), runs AS (
-    SELECT id, unnest([{'start': i, 'run': words[i:i + n - 1]} FOR i IN range(1, len(words) - n + 2)]) AS found
+    SELECT id, unnest([{'start': i, 'run': words[i:i + n - 1]}
+                       FOR i IN range(1, len(words) - n + 2)]) AS found
     FROM split, (SELECT DISTINCT len(run) AS n FROM windows) WHERE kind = 'document'
 ), hits AS (
     SELECT id, item_id, unnest(range(found.start, found.start + len(run))) AS place

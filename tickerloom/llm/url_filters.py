@@ -16,7 +16,11 @@ from tickerloom.operators.joins import lookup_join
 
 # Among entries of one list, pattern and day, the later action here prevails.
 _ACTIONS = ("remove", "allow", "block")
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*)"
+# An optional scheme and user, and then the host, any port, and the path.
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*)"
+)
 _HOST = r"^(\[[0-9a-f:.]+\]|[\p{L}\p{N}_.-]+)$"
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 
