@@ -104,7 +104,8 @@ def fit_languages(
     draw = F.pmod(F.xxhash64("text"), 2**40) / 2**40
     sample = usable.join(plan, "lang").where(draw < F.col("rate")).select("language", "text")
     tallies = sample.mapInArrow(_tally, "language int, word string, n long")
-    shared_trie = spark.sparkContext.broadcast(trie)
+    # A broadcast cannot carry a class that executors lack, so it holds the fields.
+    shared_trie = spark.sparkContext.broadcast(vars(trie))
     with Workspace(spark) as work:
         words = work.store(tallies.groupBy("language", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
@@ -142,17 +143,17 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _expected_counts(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -> np.ndarray:
+def _expected_counts(words: DataFrame, fields: Broadcast, log_probs: np.ndarray) -> np.ndarray:
     """One expectation step over the table of word counts. Its result has the model's size."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(log_probs.shape)
+        trie, counts = PieceTrie(**fields.value), np.zeros(log_probs.shape)
         for batch in batches:
             for language in pc.unique(batch["language"]).to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
                 model = np.ascontiguousarray(log_probs[:, language])
                 counts[:, language] += expected_counts(
-                    trie.value, own["word"], own["n"].to_numpy(), model
+                    trie, own["word"], own["n"].to_numpy(), model
                 )
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
