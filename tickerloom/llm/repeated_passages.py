@@ -44,8 +44,11 @@ def remove_repeats(
         for batch in range(batches):
             index.add(docs.where(F.pmod(F.xxhash64("doc_id"), batches) == batch))
         spans = repeated_spans(index, docs, max_group)
-        listed = settle(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return _with_bytes(docs, listed, "left").select("doc_id", "text", "spans").mapInArrow(_cut, _CUT)
+        listed = settle(
+            spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        )
+    marked = _as_bytes(docs).join(listed, "doc", "left")
+    return marked.select("doc_id", "text", "spans").mapInArrow(_cut, _CUT)
 
 
 def repeated_spans(index: SuffixIndex, docs: DataFrame, max_group: int = 20_000) -> DataFrame:
@@ -55,7 +58,7 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame, max_group: int = 20_000)
     are counted one by one instead, over all tasks.
     """
     work, min_bytes, depth = index.work, index.min_bytes, index.depth
-    matched = work.store(index.matched_suffixes().withColumn("prefix", F.xxhash64("prefix")))
+    matched = work.store(index.matched_suffixes())
     contexts = work.store(
         matched.groupBy("prefix", "digest").agg(
             F.min(F.struct("doc", "start", "length", "lead")).alias("place"),
@@ -65,7 +68,9 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame, max_group: int = 20_000)
     twins = contexts.where("repeated").select("prefix", "digest")
     whole = lookup_join(matched, twins, ["prefix", "digest"], "inner")
 
-    groups = contexts.groupBy("prefix").agg(F.count("*").alias("size"), F.min("repeated").alias("done"))
+    groups = contexts.groupBy("prefix").agg(
+        F.count("*").alias("size"), F.min("repeated").alias("done")
+    )
     groups = work.store(groups.where("NOT done").drop("done"))
     n_contexts, largest = groups.agg(F.sum("size"), F.max("size")).first()
     spans = whole.selectExpr("doc", "start", "start + cover AS end")
@@ -79,17 +84,18 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame, max_group: int = 20_000)
 
     ordinary = _fetch(differing.where(F.col("size") <= max_group), docs, work)
     ordinary = ordinary.select(shard, "doc", "start", "lead", "context")
-    spans = spans.union(ordinary.groupBy("shard").applyInArrow(extend, "doc long, start long, end long"))
+    spans = spans.union(
+        ordinary.groupBy("shard").applyInArrow(extend, "doc long, start long, end long")
+    )
     if largest > max_group:
         crowded = _fetch(differing.where(F.col("size") > max_group), docs, work)
         spans = spans.union(_count_windows(work.store(crowded), min_bytes, work))
     return spans
 
 
-def _with_bytes(docs: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+def _as_bytes(docs: DataFrame) -> DataFrame:
     text = whole_text().cast("binary").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("doc"), text)
-    return texts.join(broadcast_if_small(per_document), "doc", how)
+    return docs.select(F.col("doc_id").cast("long"), document_key().alias("doc"), text)
 
 
 def _fetch(places: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
@@ -98,8 +104,9 @@ def _fetch(places: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
     fetched = F.transform(
         "places", lambda p: p.withField("context", F.substr("text", p["start"] + 1, p["length"]))
     )
-    joined = _with_bytes(docs, work.store(places.groupBy("doc").agg(listed)), "inner")
-    return joined.select("doc", F.inline_outer(fetched))
+    wanted = work.store(places.groupBy("doc").agg(listed))
+    texts = _as_bytes(docs).join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi")
+    return texts.join(wanted, "doc").select("doc", F.inline_outer(fetched))
 
 
 def _count_windows(contexts: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
@@ -149,11 +156,15 @@ def _extend(shard: pa.Table, min_bytes: int, depth: int) -> pa.Table:
             continue
         left_class = np.cumsum(left_common < left)[left_rank[rows]]
         right_class = np.cumsum(right_common < right)[right_rank[rows]]
-        _, window, copies = np.unique(left_class << 32 | right_class, return_inverse=True, return_counts=True)
+        _, window, copies = np.unique(
+            left_class << 32 | right_class, return_inverse=True, return_counts=True
+        )
         rows = rows[copies[window] > 1]
         before[rows], after[rows] = left, np.maximum(after[rows], right)
     suffix = shard["start"].to_numpy() + lead
-    return pa.table({"doc": shard["doc"], "start": suffix - before, "end": suffix + after}).filter(after > 0)
+    return pa.table(
+        {"doc": shard["doc"], "start": suffix - before, "end": suffix + after}
+    ).filter(after > 0)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +173,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths().fill_null(0))
         # A gap of one byte after each text keeps the spans of different texts from touching.
         shifts = bounds[:-1] + np.arange(len(chunk))
-        starts, ends = (np.sort(a.to_numpy() + shifts[owners]) for a in chunk["spans"].flatten().flatten())
+        starts, ends = (
+            np.sort(a.to_numpy() + shifts[owners]) for a in chunk["spans"].flatten().flatten()
+        )
         opens = np.append(True, starts[1:] > ends[:-1])[: len(starts)]
         owners = owners[opens]
         starts, ends = starts[opens] - shifts[owners], ends[np.roll(opens, -1)] - shifts[owners]

@@ -40,8 +40,11 @@ from tickerloom.llm.staging import Workspace, write_table
 from tickerloom.operators.joins import lookup_join
 from tickerloom.session import literal_frame
 
-_SUFFIXES = "prefix binary, digest long, doc long, start long, length long, lead long, copies long, cover long"
-_STRETCH_BYTES = 64 * 1024
+_SUFFIXES = (
+    "prefix binary, digest long, doc long, start long, length long, lead long, "
+    "copies long, cover long"
+)
+_STRETCH_BYTES = 128 * 1024
 _CHUNK_BYTES = 4 * 1024 * 1024
 
 
@@ -76,9 +79,11 @@ class SuffixIndex:
         self.levels[batches] = self._merged(carried) if batches > 1 else array
 
     def matched_suffixes(self) -> DataFrame:
-        """The suffixes of all batches that share their prefix with another."""
+        """The suffixes of all batches that share their ``prefix``, here its hash, with another."""
         prefixes = self.work.store(reduce(DataFrame.union, self.shared).distinct())
-        return lookup_join(reduce(DataFrame.union, self.levels.values()), prefixes, "prefix", "inner")
+        suffixes = reduce(DataFrame.union, self.levels.values())
+        hashed = suffixes.withColumn("prefix", F.xxhash64("prefix"))
+        return lookup_join(hashed, prefixes, "prefix", "inner")
 
     def save(self, folder: str) -> None:
         """Write the index, after at least one batch, to a new folder for a later run to add to."""
@@ -86,7 +91,10 @@ class SuffixIndex:
             write_table(array, f"{folder}/level-{batches}")
         write_table(reduce(DataFrame.union, self.shared).distinct(), f"{folder}/shared")
         layout = [(self.min_bytes, list(self.levels))]
-        write_table(literal_frame(self.work.spark, layout, "min_bytes int, levels array<long>"), f"{folder}/layout")
+        write_table(
+            literal_frame(self.work.spark, layout, "min_bytes int, levels array<long>"),
+            f"{folder}/layout",
+        )
 
     @classmethod
     def open(cls, work: Workspace, folder: str) -> SuffixIndex:
@@ -103,67 +111,71 @@ class SuffixIndex:
         return array
 
     def _merge_scan(self, array: DataFrame) -> DataFrame:
-        """The distinct prefixes that repeat in a new array or also occur in any level."""
+        """Hashes of the prefixes that repeat in a new array or also occur in any level."""
         prefixes = array.groupBy("prefix").agg(F.sum("copies").alias("copies"))
         for level in self.levels.values():
             known = level.groupBy("prefix").agg(F.sum("copies").alias("known")).hint("merge")
             prefixes = prefixes.join(known, "prefix", "left")
             prefixes = prefixes.selectExpr("prefix", "copies + coalesce(known, 0) AS copies")
-        return prefixes.where("copies > 1").select("prefix")
+        return prefixes.where("copies > 1").select(F.xxhash64("prefix").alias("prefix"))
 
 
-def _elect(min_bytes: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _elect(
+    min_bytes: int, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Texts are joined and read in stretches, which keeps memory bounded however long one is."""
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         data, bounds = arrays.flat_bytes(chunk["text"])
-        if np.diff(bounds).max() < min_bytes:
-            continue
-        # Windows elect across the joined texts; those that span two texts are cut out afterwards.
-        firsts, suffixes = _elections(data, min_bytes, depth)
-        stops = np.append(firsts[1:], len(data) - min_bytes + 1)
-        owners = np.searchsorted(bounds, suffixes, "right") - 1
-        starts = np.maximum(firsts, bounds[owners])
-        ends = np.minimum(stops - 1 + min_bytes, bounds[owners + 1])
-        inside = ends - starts >= min_bytes
-        owners, suffixes, starts, ends = (a[inside] for a in (owners, suffixes, starts, ends))
-
-        view = memoryview(data)
-        contexts = map(view.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contexts), np.uint64, len(starts))
-        runs = arrays.run_offsets(digests, owners)
-        first, last = runs[:-1], runs[1:] - 1
-        prefixes = sliding_window_view(data, depth)[suffixes[first]]
-        yield pa.record_batch(
-            {
-                "prefix": arrays.binary_rows(prefixes, depth * np.arange(len(runs))),
-                "digest": digests[first].view(np.int64),
-                "doc": chunk["doc"].take(owners[first]),
-                "start": (starts - bounds[owners])[first],
-                "length": (ends - starts)[first],
-                "lead": (suffixes - starts)[first],
-                "copies": np.diff(runs),
-                "cover": ends[last] - starts[first],
-            }
-        )
+        found = []
+        for begin in range(0, len(data) - min_bytes + 1, _STRETCH_BYTES):
+            stretch = data[begin : begin + _STRETCH_BYTES + min_bytes - 1]
+            found.append(_suffix_rows(stretch, bounds - begin, chunk["doc"], min_bytes, depth))
+        if found:
+            yield pa.concat_batches(found)
+
+
+def _suffix_rows(
+    data: np.ndarray, bounds: np.ndarray, docs: pa.Array, min_bytes: int, depth: int
+) -> pa.RecordBatch:
+    """The suffixes elected in ``data``, in which the texts of ``docs`` begin at ``bounds``."""
+    windows, suffixes = _elections(data, min_bytes, depth)
+    owners = np.searchsorted(bounds, suffixes, "right") - 1
+    # Windows that span two texts do not count.
+    starts = np.maximum(windows[:-1], bounds[owners])
+    ends = np.minimum(windows[1:] - 1 + min_bytes, bounds[owners + 1])
+    inside = ends - starts >= min_bytes
+    owners, suffixes, starts, ends = (a[inside] for a in (owners, suffixes, starts, ends))
+
+    contexts = map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contexts), np.uint64, len(starts))
+    runs = arrays.run_offsets(digests, owners)
+    first, last = runs[:-1], runs[1:] - 1
+    prefixes = sliding_window_view(data, depth)[suffixes[first]]
+    return pa.record_batch(
+        {
+            "prefix": arrays.binary_rows(prefixes, depth * np.arange(len(runs))),
+            "digest": digests[first].view(np.int64),
+            "doc": docs.take(owners[first]),
+            "start": (starts - bounds[owners])[first],
+            "length": (ends - starts)[first],
+            "lead": (suffixes - starts)[first],
+            "copies": np.diff(runs),
+            "cover": ends[last] - starts[first],
+        }
+    )
 
 
 def _elections(data: np.ndarray, min_bytes: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first window to elect each elected suffix, and where that suffix begins.
+    """The offsets of the runs of windows that elect one suffix, and where each such suffix begins.
 
     Of its suffixes with at least ``depth`` bytes, a window elects the first whose leading eight
     bytes have the least hash.
     """
-    candidates, firsts, suffixes = min_bytes - depth + 1, [], []
-    for begin in range(0, len(data) - min_bytes + 1, _STRETCH_BYTES):
-        stretch = data[begin : begin + _STRETCH_BYTES + min_bytes - 1]
-        heads = np.ndarray(len(stretch) - depth + 1, "<u8", stretch, strides=1)
-        least = (heads * arrays.GOLDEN >> 32 << 32) | np.arange(len(heads), dtype=np.uint64)
-        covered = 1
-        while covered < candidates:
-            shift = min(covered, candidates - covered)
-            least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
-        changes = arrays.run_offsets(least)[:-1]
-        firsts.append(begin + changes)
-        suffixes.append(begin + (least[changes] & 0xFFFFFFFF).view(np.int64))
-    firsts, suffixes = np.concatenate(firsts), np.concatenate(suffixes)
-    changes = arrays.run_offsets(suffixes)[:-1]
-    return firsts[changes], suffixes[changes]
+    heads = np.ndarray(len(data) - depth + 1, "<u8", data, strides=1)
+    least = (heads * arrays.GOLDEN >> 32 << 32) | np.arange(len(heads), dtype=np.uint64)
+    candidates, covered = min_bytes - depth + 1, 1
+    while covered < candidates:
+        shift = min(covered, candidates - covered)
+        least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
+    windows = arrays.run_offsets(least)
+    return windows, (least[windows[:-1]] & 0xFFFFFFFF).view(np.int64)
