@@ -41,6 +41,8 @@ def text_chunks(
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for rows in cuts(sizes, max_bytes, max_rows):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would let them keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

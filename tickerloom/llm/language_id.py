@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _LETTER = r"\p{L}"
 _WORD_CHARS = 256
-_CHUNK_BYTES = 8 * 1024 * 1024
+_CHUNK_BYTES = 2 * 1024 * 1024
 # Shares of each language's distribution that come from all languages, and from no data at all.
 # They make a piece that no language has shown cost the same in every language.
 _POOLED, _UNIFORM = 0.01, 0.001

@@ -30,7 +30,7 @@ from tickerloom.llm.vocabulary import read_ranks
 _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the public byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CHUNK_BYTES = 4 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
 # Merging the bytes of one unbroken run takes quadratic time, so texts are encoded in stretches.
 _STRETCH_CHARS = 4096
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
