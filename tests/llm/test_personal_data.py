@@ -37,26 +37,17 @@ def plain_spans(text):
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
+def plain_redaction(text, spans):
+    parts, covered = [], 0
+    for kind, start, end, _ in spans:
+        if start >= covered:
+            parts += [text[covered:start], f"[{kind.upper()}]"]
+        covered = max(covered, end)
+    return "".join(parts) + text[covered:]
+
+
 def test_random_texts_have_the_spans_that_plain_patterns_find(spark):
-    parts = [
-        "a@b.c",
-        "@",
-        ".",
-        "-",
-        "_",
-        " ",
-        "+",
-        "(",
-        "1",
-        "0",
-        "25",
-        "256",
-        "10.0.",
-        "x",
-        "é",
-        "😀",
-        "\n",
-    ]
+    parts = ["a@b.c", *"@.-_ +(10", "25", "256", "10.0.", *"xé😀\n"]
     parts += [CARD, "+1 (202) 555-0143", "192.0.2.1", "0000255.1.1.1"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1500)]
@@ -65,6 +56,14 @@ def test_random_texts_have_the_spans_that_plain_patterns_find(spark):
     for doc_id, text in enumerate(texts):
         spans = [span[:3] for span in found[doc_id].spans if span.kind in PLAIN]
         assert spans == plain_spans(text), text
+        assert found[doc_id].redacted == plain_redaction(text or "", found[doc_id].spans), text
+
+
+def test_a_very_long_text_full_of_spans_is_redacted_whole(spark):
+    gaps = ["é😀\n" * (n % 200) + " " for n in range(10_000)]
+    texts = ["a@b.c".join(gaps), "é" * 251 + "a@b.c", "é" * 256 + "a@b.c!"]
+    found = by_id(find_personal_data(documents(spark, enumerate(texts))))
+    assert [found[n].redacted for n in range(3)] == [t.replace("a@b.c", "[EMAIL]") for t in texts]
 
 
 def test_checksums_and_context_decide_on_further_kinds(spark):
@@ -82,15 +81,12 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
         "version 1.2.3.4": [("ip", 0.3)],
     }
     found = by_id(find_personal_data(documents(spark, enumerate(cases))))
-    assert [
-        [(s.kind, s.score) for s in found[n].spans] for n in range(len(cases))
-    ] == list(cases.values())
+    scored = [[(span.kind, span.score) for span in found[n].spans] for n in range(len(cases))]
+    assert scored == list(cases.values())
 
 
 def test_redaction_covers_overlapping_spans_once(spark):
-    rows = [
-        (1, "é a@1.2.3.4, +1 202 555 0143!"), (1, "é a@1.2.3.4, +1 202 555 0143!"), (None, None)
-    ]
+    rows = [(1, "é a@1.2.3.4, +1 202 555 0143!")] * 2 + [(None, None)]
     redacted = [row.redacted for row in find_personal_data(documents(spark, rows)).collect()]
     assert sorted(redacted) == ["", "é [EMAIL], [PHONE]!", "é [EMAIL], [PHONE]!"]
 

@@ -20,6 +20,8 @@ _CONTEXT_WEIGHT = 0.3
 _DECOY_WORDS = ("build", "invoice", "isbn", "order", "release", "serial", "sku", "version")
 # Appending to an array copies it, so the spans of a long text are gathered in batches.
 _BATCH = 512
+# Spark finds a character by scanning from the start of its string, so long texts are cut up first.
+_BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -204,21 +206,33 @@ def personal_spans(
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share the first's tag."""
+    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share the first's tag.
 
-    def state(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.alias("at"))
+    ``spans`` are in order of their starts. The work grows with the text plus its spans, not with
+    their product: the text is cut into blocks, and each stretch is copied from its own blocks.
+    """
+
+    def rewrite(blocks: Column, ends: Column) -> Column:
+        # A span overlaps no earlier one if as many have ended before it as have begun.
+        def tagged(span: Column, begun: Column) -> Column:
+            plain = _stretch(blocks, ends[begun], span["start"])
+            tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= ends[begun], F.concat(plain, tag))
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, tagged), ""), rest)
 
-    def cover(so_far: Column, span: Column) -> Column:
-        plain = F.substr(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        tagged = F.concat(so_far["done"], plain, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        done = F.when(span["start"] >= so_far["at"], tagged).otherwise(so_far["done"])
-        return state(done, F.greatest(so_far["at"], span["end"]))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    rewritten = _let(blocks, lambda cut: _let(ends, lambda ordered: rewrite(cut, ordered)))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(text, so_far["at"] + 1))
 
-    return F.aggregate(spans, state(F.lit(""), F.lit(0)), cover, finish)
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text that is given as its blocks."""
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    touched = F.transform(F.sequence(first, last), lambda number: F.get(blocks, number))
+    return F.substr(F.array_join(touched, ""), start % _BLOCK_CHARS + 1, end - start)
 
 
 def _no_spans() -> Column:
