@@ -68,18 +68,14 @@ def test_odd_rows_have_defined_answers_and_the_whole_text_counts(spark):
     english = "the house and the garden with their trees "
     german = "das haus und der garten mit bäumen "
     rows = [
-        *[
-            (1, english, "en"),
-            (1, english, "en"),
-            (2, german, "de"),
-            (3, None, "fr"),
-            (4, "", None),
-        ],
-        *[
-            (5, "12 + 3!", "es"),
-            (None, english.upper(), None),
-            (6, english * 300 + german * 900, None),
-        ],
+        (1, english, "en"),
+        (1, english, "en"),
+        (2, german, "de"),
+        (3, None, "fr"),
+        (4, "", None),
+        (5, "12 + 3!", "es"),
+        (None, english.upper(), None),
+        (6, english * 300 + german * 900, None),
     ]
     docs = documents(spark, rows, LABELLED)
     models = fit_languages(docs)

@@ -120,8 +120,9 @@ def pack_documents(
         end to end. Files appear whole and are named by content, so retries are harmless. The
         folder is a path or URI that PyArrow can write to on every executor.
 
-    A null or empty text is its end token alone. Repeated rows are packed once each, in unrelated
-    places. Strings that spell special tokens are plain text. Partitioning changes nothing.
+    A null or empty text is its end token alone. Strings that spell special tokens are plain text.
+    Repeated rows are packed once each: those of one input partition go to unrelated places, while
+    those of different partitions may share a shard. Otherwise partitioning changes nothing.
     """
     ranks = read_ranks(packing.vocabulary_path, _DEFAULT_VOCABULARY)
     end = max(ranks.values()) + 1
