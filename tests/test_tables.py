@@ -6,8 +6,8 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import plan_of
-from tickerloom.session import literal_frame
+from tests.support import configured, plan_of
+from tickerloom.session import BROADCAST_BYTES, literal_frame
 from tickerloom.sources.scratch import materialized, shared_folder, temporary_folder
 from tickerloom.sources.table import Batch, Table, Versions
 
@@ -101,3 +101,23 @@ def test_scratch_data_lies_in_the_shared_folder_and_only_it_is_removed(spark):
             file = rows.inputFiles()[0].removeprefix("file://")
             assert file.startswith(shared) and os.path.exists(file)
         assert not os.path.exists(file) and os.path.exists(neighbour.removeprefix("file:"))
+
+
+@pytest.mark.parametrize("limit", ["1000000", "150"], ids=["one lookup", "one per version"])
+def test_replaced_tails_are_dropped_without_shuffling_rows(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("tickerloom.sources.table.MAX_PATCHES", 3)
+    table, expected = Table(spark, str(tmp_path), bucket_by="name"), {}
+    for number, starts in enumerate([{"a": 0, "b": 0}, {"a": 90}, {"a": 40, "b": 7}, {"a": 95}]):
+        tails = {(n, t): number for n, start in starts.items() for t in range(start, 100 + number)}
+        rows = [(*key, value) for key, value in tails.items()]
+        frame = literal_frame(spark, rows, "name string, time int, value int").coalesce(1)
+        table.upsert(frame, ["name", "time"], tails=True)
+        expected |= tails
+    with configured(spark, {BROADCAST_BYTES: limit}):
+        current = table.read()
+    assert not re.search(r"\bExchange", plan_of(current)) and len(table.folders()) == 3
+    assert sorted(current.collect()) == sorted((*key, value) for key, value in expected.items())
+
+    table.upsert(literal_frame(spark, [("a", 1, 9)], frame.schema), ["name", "time"])
+    expected["a", 1] = 9
+    assert sorted(table.read().collect()) == sorted((*key, n) for key, n in expected.items())
