@@ -1,12 +1,13 @@
 """With no table small enough to broadcast, the prices are still shuffled only once."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of
 from tickerloom.operators import segments
 from tickerloom.operators.labels import LabelRule
 from tickerloom.plans.companies import keyed_reports
-from tickerloom.plans.features import merge_sources, next_row_examples
+from tickerloom.plans.features import merge_sources, merged_features, next_row_examples
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
 from tickerloom.sources.catalog import load_market
 
@@ -45,3 +46,28 @@ def test_the_logistic_set_samples_bare_prices_and_joins_within_their_shuffle(mar
     examples = next_row_examples(market, keyed_reports(market["fundamentals"]), LabelRule(1))
     assert shuffles_above_prices(examples) == 1
     assert len(sampled) == 1 and "Join" not in sampled[0]
+
+
+@pytest.fixture
+def multiplied(spark, odd_data):
+    """Made-up prices that each meet five reports, many times the 500 rows meant for one task."""
+    n = 100 * spark.sparkContext.defaultParallelism
+    market = {name: rows.limit(1) for name, rows in load_market(spark, odd_data).items()}
+
+    def repeated(name, times, key, **columns):
+        rows = spark.range(n * times).crossJoin(market[name])
+        columns = {c: "1d" for c, kind in rows.dtypes if kind == "double"} | columns
+        columns |= {market[name].columns[0]: "id", key: f"concat('S', id % {n})"}
+        return rows.withColumns({c: F.expr(text) for c, text in columns.items()}).drop("id")
+
+    with configured(spark, {SEGMENT_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield {
+            "prices": repeated("prices", 10, "symbol", close="2 + sin(id)"),
+            "fundamentals": repeated("fundamentals", 5, "ticker_symbol"),
+            "esg_ratings": repeated("esg_ratings", 1, "symbol"),
+        }
+
+
+def test_tasks_are_sized_by_the_rows_after_the_join(multiplied):
+    sizes = merged_features(multiplied).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 1500
