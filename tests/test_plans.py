@@ -1,11 +1,14 @@
 """With no table small enough to broadcast, the prices are still shuffled only once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of
 from tickerloom.operators import segments
 from tickerloom.operators.labels import LabelRule
+from tickerloom.plans.audits import row_attrition
 from tickerloom.plans.companies import keyed_reports
 from tickerloom.plans.features import merge_sources, merged_features, next_row_examples
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
@@ -71,3 +74,8 @@ def multiplied(spark, odd_data):
 def test_tasks_are_sized_by_the_rows_after_the_join(multiplied):
     sizes = merged_features(multiplied).groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 1500
+
+
+def test_attrition_matches_prices_in_as_many_tasks_as_their_number_needs(spark, multiplied):
+    counts = re.findall(r"partitioning\(price_id#\w+, (\d+)\)", plan_of(row_attrition(multiplied)))
+    assert list(map(int, counts)) == [max(2 * spark.sparkContext.defaultParallelism, 8)] * 2
