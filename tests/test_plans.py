@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, plan_of
+from tests.support import assert_same_rows, configured, plan_of, records
 from tickerloom.operators import segments
 from tickerloom.operators.labels import LabelRule
 from tickerloom.plans.audits import row_attrition
@@ -79,3 +79,23 @@ def test_tasks_are_sized_by_the_rows_after_the_join(multiplied):
 def test_attrition_matches_prices_in_as_many_tasks_as_their_number_needs(spark, multiplied):
     counts = re.findall(r"partitioning\(price_id#\w+, (\d+)\)", plan_of(row_attrition(multiplied)))
     assert list(map(int, counts)) == [max(2 * spark.sparkContext.defaultParallelism, 8)] * 2
+
+
+def test_ordered_features_come_from_one_shuffle_with_spellings_interleaved(market):
+    def in_both_cases(rows, key):
+        row_id = rows.columns[0]
+        return rows.union(rows.withColumns({key: F.lower(key), row_id: -1 - F.col(row_id)}))
+
+    spelled = F.expr("IF(price_id % 9 = 0, lower(symbol), symbol)")
+    market = {
+        "prices": market["prices"].dropna(subset=["date"]).where("close BETWEEN 0 AND 1e9"),
+        "fundamentals": in_both_cases(market["fundamentals"], "ticker_symbol"),
+        "esg_ratings": in_both_cases(market["esg_ratings"], "symbol"),
+    }
+    market["prices"] = market["prices"].withColumn("symbol", spelled)
+    ordered = merged_features(market, ordered=True)
+    assert shuffles_above_prices(ordered) == 1
+    rows = records(ordered)
+    keys = [(row["symbol"], row["date"], row["price_id"]) for row in rows]
+    assert keys and keys == sorted(keys)
+    assert_same_rows(rows, records(merged_features(market)))
