@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import run_sql
 from tickerloom.models.linear import Descent, LinearModel, fit_balanced_regression
-from tickerloom.models.logistic import fit_logistic
+from tickerloom.models.logistic import _pack, fit_logistic
 from tickerloom.operators.cleaning import column_moments, standardize
 from tickerloom.plans.linear import cut_sweep, full_batch_curve, least_squares_fits, train_linear
 from tickerloom.plans.training import top_coefficients, train_logistic
@@ -137,3 +137,9 @@ def test_a_model_of_standardised_features_can_be_restated_in_raw_units(spark):
     expected = design @ np.linalg.lstsq(design.mul(scale, axis=0), rows.label * scale)[0]
     scores = [row[0] for row in frame.select(model.score()).collect()]
     assert scores == pytest.approx(list(expected))
+
+
+def test_filled_columns_take_next_to_no_room_in_the_cached_blocks(spark):
+    filled = (f"{n}.5d AS filled_{n}" for n in range(22))
+    blocks = _pack(spark.range(20_000).selectExpr("sin(id)", *filled))
+    assert blocks.selectExpr("sum(length(block))").first()[0] < 2 * 8 * 20_000
