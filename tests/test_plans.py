@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, configured, plan_of, records
 from tickerloom.operators import segments
 from tickerloom.operators.labels import LabelRule
+from tickerloom.operators.ordering import latest_rows
 from tickerloom.plans.audits import row_attrition
 from tickerloom.plans.companies import keyed_reports
-from tickerloom.plans.features import merge_sources, merged_features, next_row_examples
+from tickerloom.plans.features import (
+    latest_features,
+    merge_sources,
+    merged_features,
+    next_row_examples,
+)
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
 from tickerloom.sources.catalog import load_market
+from tickerloom.sources.scratch import materialize
 
 
 def shuffles_above_prices(frame):
@@ -99,3 +106,16 @@ def test_ordered_features_come_from_one_shuffle_with_spellings_interleaved(marke
     keys = [(row["symbol"], row["date"], row["price_id"]) for row in rows]
     assert keys and keys == sorted(keys)
     assert_same_rows(rows, records(merged_features(market)))
+
+
+def test_only_the_rows_of_last_dates_are_sorted_for_the_latest(spark, odd_data, monkeypatch):
+    features = materialize(merged_features(load_market(spark, odd_data)))
+    expected, sorted_dates = records(latest_features(features, single_pass=True)), []
+
+    def spy(rows, *arguments):
+        sorted_dates.append(rows.select("symbol", "date").distinct().count())
+        return latest_rows(rows, *arguments)
+
+    monkeypatch.setattr("tickerloom.plans.features.latest_rows", spy)
+    assert_same_rows(records(latest_features(features)), expected)
+    assert expected and sorted_dates == [len(expected)]
