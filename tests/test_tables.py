@@ -121,3 +121,9 @@ def test_replaced_tails_are_dropped_without_shuffling_rows(spark, tmp_path, monk
     table.upsert(literal_frame(spark, [("a", 1, 9)], frame.schema), ["name", "time"])
     expected["a", 1] = 9
     assert sorted(table.read().collect()) == sorted((*key, n) for key, n in expected.items())
+
+
+def test_tables_and_scratch_copies_are_tightly_compressed(spark, tmp_path):
+    with materialized(spark.range(100)) as copy:
+        files = copy.inputFiles() + Table(spark, str(tmp_path)).replace(copy).read().inputFiles()
+    assert {name.split(".")[-2] for name in files} == {"zstd"}
