@@ -1,6 +1,7 @@
 """With no table small enough to broadcast, the prices are still shuffled only once."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,16 @@ def test_only_the_rows_of_last_dates_are_sorted_for_the_latest(spark, odd_data,
     monkeypatch.setattr("tickerloom.plans.features.latest_rows", spy)
     assert_same_rows(records(latest_features(features)), expected)
     assert expected and sorted_dates == [len(expected)]
+
+
+@pytest.mark.parametrize("kept", ["id NOT IN (0, 70, 71, 500)", "id % 3 = 1", "id > 900", "false"])
+def test_renumbering_closes_every_gap(spark, kept):
+    lines = spark.range(1000).where(kept).withColumn("line", F.col("id")).repartition(3)
+    rows = sorted(segments.renumbered(lines, "id").collect())
+    assert rows == list(enumerate(sorted(row.line for row in lines.collect())))
+
+
+def test_renumbering_leaves_the_rows_far_from_a_gap_in_their_tasks(spark):
+    lines = spark.range(1000, numPartitions=4).where("id != 500")
+    rows = segments.renumbered(lines, "id").select("id", F.spark_partition_id()).collect()
+    assert sorted(Counter(task for _, task in rows).values()) == [31, 230, 238, 250, 250]
