@@ -13,10 +13,14 @@ from tickerloom.operators.ordering import latest_rows
 from tickerloom.plans.audits import row_attrition
 from tickerloom.plans.companies import keyed_reports
 from tickerloom.plans.features import (
+    FEATURE_COLUMNS,
     latest_features,
     merge_sources,
     merged_features,
     next_row_examples,
+    store_merged_features,
+    stored_training_set,
+    training_set,
 )
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
 from tickerloom.sources.catalog import load_market
@@ -133,3 +137,14 @@ def test_renumbering_leaves_the_rows_far_from_a_gap_in_their_tasks(spark):
     lines = spark.range(1000, numPartitions=4).where("id != 500")
     rows = segments.renumbered(lines, "id").select("id", F.spark_partition_id()).collect()
     assert sorted(Counter(task for _, task in rows).values()) == [31, 230, 238, 250, 250]
+
+
+def test_the_feature_table_serves_as_the_training_set_of_its_own_rule(spark, market, tmp_path):
+    market = market | {"prices": market["prices"].where("close BETWEEN 0 AND 1e9")}
+    stored = store_merged_features(market, str(tmp_path), LabelRule())
+    assert stored.columns == [*FEATURE_COLUMNS, "period_ending"]
+    for rule, is_shared in ((LabelRule(), True), (LabelRule(threshold=0.05), False)):
+        with stored_training_set(market, str(tmp_path), rule) as examples:
+            assert (set(examples.inputFiles()) == set(stored.inputFiles())) == is_shared
+            expected = sorted(map(repr, training_set(market, rule).collect()))
+            assert expected and sorted(map(repr, examples.collect())) == expected

@@ -127,3 +127,11 @@ def test_tables_and_scratch_copies_are_tightly_compressed(spark, tmp_path):
     with materialized(spark.range(100)) as copy:
         files = copy.inputFiles() + Table(spark, str(tmp_path)).replace(copy).read().inputFiles()
     assert {name.split(".")[-2] for name in files} == {"zstd"}
+
+
+def test_a_column_set_aside_is_shown_only_on_request_and_until_the_table_changes(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).replace_with(spark.sql("SELECT 1 id, 7 note"), "note")
+    assert table.read().collect() == [(1,)] and table.read_with("note").collect() == [(1, 7)]
+    assert table.read_with("other") is None
+    table.append(spark.sql("SELECT 2 id"))
+    assert sorted(table.read().collect()) == [(1,), (2,)] and table.read_with("note") is None
