@@ -24,6 +24,7 @@ from tickerloom.plans.features import (
 )
 from tickerloom.session import BROADCAST_BYTES, SEGMENT_ROWS
 from tickerloom.sources.catalog import load_market
+from tickerloom.sources.csv_records import header_layouts
 from tickerloom.sources.scratch import materialize
 
 
@@ -148,3 +149,9 @@ def test_the_feature_table_serves_as_the_training_set_of_its_own_rule(spark, mar
             assert (set(examples.inputFiles()) == set(stored.inputFiles())) == is_shared
             expected = sorted(map(repr, training_set(market, rule).collect()))
             assert expected and sorted(map(repr, examples.collect())) == expected
+
+
+def test_headers_are_found_without_the_text_of_other_lines(spark):
+    text = "IF(id % 100 = 0, concat('Date,Note ', id), raise_error('not a header')) AS line"
+    lines = spark.range(200).selectExpr("id AS line_id", "string(id div 100) AS file_name", text)
+    assert header_layouts(lines) == {"0": ["date", "note_0"], "1": ["date", "note_100"]}
