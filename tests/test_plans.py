@@ -89,6 +89,27 @@ def test_tasks_are_sized_by_the_rows_after_the_join(multiplied):
     assert max(size for _, size in sizes) < 1500
 
 
+def test_a_symbol_with_many_reports_is_ordered_in_several_tasks(spark, multiplied):
+    def with_more(name, count, **columns):
+        rows = multiplied[name]
+        more = spark.range(count).crossJoin(rows.where(F.col(rows.columns[0]) == 0))
+        columns |= {rows.columns[0]: -1 - F.col("id")}
+        return materialize(rows.union(more.withColumns(columns).drop("id")))
+
+    # One made-up symbol has few of the prices, but 60,000 of the joined rows.
+    market = multiplied | {
+        "prices": with_more("prices", 590, close=2 + F.sin("id")),
+        "fundamentals": with_more("fundamentals", 95),
+    }
+    with configured(spark, {SEGMENT_ROWS: "1000"}):
+        ordered = merged_features(market, ordered=True)
+        rows = records(ordered.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in rows).values()) < 15_000
+    keys = [(row["symbol"], row["price_id"], row["report_id"]) for row in rows]
+    assert len(keys) > 60_000 and keys == sorted(keys)
+    assert_same_rows(rows, records(merged_features(market)))
+
+
 def test_attrition_matches_prices_in_as_many_tasks_as_their_number_needs(spark, multiplied):
     counts = re.findall(r"partitioning\(price_id#\w+, (\d+)\)", plan_of(row_attrition(multiplied)))
     assert list(map(int, counts)) == [max(2 * spark.sparkContext.defaultParallelism, 8)] * 2
