@@ -3,11 +3,12 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 from tests.llm.support import documents, in_any_order, prose
-from tickerloom.llm.queries import read_table
+from tickerloom.llm.queries import read_table, repeated_passage_removal
 from tickerloom.llm.repeated_passages import remove_repeats, repeated_spans
 from tickerloom.llm.staging import Workspace
 from tickerloom.llm.suffix_index import SuffixIndex
@@ -90,3 +91,20 @@ def test_levels_follow_a_binary_counter_and_a_saved_index_goes_on(spark, tmp_pat
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, []), batches=1).collect() == []
+
+
+def test_the_report_gives_input_lengths_and_cuts_by_bytes_not_words(spark, tmp_path):
+    many_words = " ".join(f"w{n:03}" for n in range(80))
+    few_words = " ".join(f"é{n:037}" for n in range(10)) + "."
+    assert [len(passage.encode()) for passage in (many_words, few_words)] == [399, 400]
+    texts = [f"<{many_words}>", f"[{many_words}]", f"<{few_words}>", f"[{few_words}]", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passage_removal(spark, str(tmp_path))
+    found = report.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert in_any_order(found) == [
+        (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest()),
+        (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest()),
+        (2, 402, 400, 1, sha256(b"<>").hexdigest()),
+        (3, 402, 400, 1, sha256(b"[]").hexdigest()),
+        (4, 0, 0, 0, sha256(b"").hexdigest()),
+    ]
